@@ -32,7 +32,7 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def _typed(c: Column, source: T.DataType, target: str) -> Column:
+def contract_cast(c: Column, source: T.DataType, target: str) -> Column:
     """Cast one column to the contract type without ever raising.
 
     Text uses the strict parsers (plain decimals, the three sale-date layouts,
@@ -59,7 +59,7 @@ def cast_columns(df: DataFrame, contract: Mapping[str, str]) -> DataFrame:
         if target is None or fields[name].simpleString() == target:
             out.append(quoted(name))
         else:
-            out.append(_typed(quoted(name), fields[name], target).alias(name))
+            out.append(contract_cast(quoted(name), fields[name], target).alias(name))
     return df.select(*out)
 
 

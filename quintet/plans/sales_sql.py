@@ -254,3 +254,17 @@ t AS (SELECT sum(revenue) AS T FROM p)
 SELECT cliente, revenue, position, cum / T AS cumulative_share
 FROM p, t
 WHERE position <= (SELECT min(position) FROM p, t WHERE cum >= 0.8 * T)""")
+
+# Monthly revenue of the five sales countries in US dollars; the rate table is
+# given by ``usd_rates_sql`` (month text, currency code, rate).
+SALES_IN_USD_TEMPLATE = """
+, m AS ({monthly}),
+c AS (SELECT * FROM (VALUES ('brasil', 'BRL'), ('argentina', 'ARS'), ('uruguai', 'UYU'), ('chile', 'CLP'), ('eua', 'USD'))
+      v(country, currency)),
+u AS ({usd_rates_sql})
+SELECT m.month, m.country, c.currency, m.revenue AS revenue_local,
+       CASE WHEN c.currency = 'USD' THEN 1.0 ELSE u.taxa END AS rate,
+       CASE WHEN (CASE WHEN c.currency = 'USD' THEN 1.0 ELSE u.taxa END) <> 0
+            THEN m.revenue / (CASE WHEN c.currency = 'USD' THEN 1.0 ELSE u.taxa END) END AS revenue_usd
+FROM m JOIN c ON m.country = c.country
+LEFT JOIN u ON u.data = m.month || '-01' AND u.moeda = c.currency"""

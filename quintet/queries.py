@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quintet.plans import metrics
+from quintet.plans import fx, metrics, quality
+from quintet.plans.sales import dedup_sales
+from quintet.plans.sales import sales_for_period as _sales_for_period
+from quintet.sources.tables import read_raw
 from quintet.plans.sales import cleaned_sales
 
 
@@ -141,3 +144,118 @@ def customer_pareto_set(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_trend_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.revenue_trend_by_country(_sales(spark, folder))
+
+
+# --- cleaning and data quality ------------------------------------------------------
+
+
+
+def _raw_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return read_raw(spark, folder, "billing_raw")
+
+
+def sales_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.sales_null_profile(_raw_sales(spark, folder))
+
+
+def cast_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.cast_loss_report(_raw_sales(spark, folder))
+
+
+def negative_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.negative_value_report(_sales(spark, folder))
+
+
+def violation_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.violation_sample(_sales(spark, folder))
+
+
+def amount_identity_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.amount_identity_check(_sales(spark, folder))
+
+
+def date_label_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.date_label_mismatch(_sales(spark, folder))
+
+
+def out_of_period_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.out_of_period_sales(_sales(spark, folder))
+
+
+def duplicate_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_sales_rows(_raw_sales(spark, folder))
+
+
+def label_variant_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.label_variant_report(_raw_sales(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_arrival_report(_sales(spark, folder))
+
+
+def batch_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.batch_load_audit(_sales(spark, folder))
+
+
+def sales_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup_sales(_raw_sales(spark, folder))
+
+
+def sales_for_period(spark: SparkSession, folder: str) -> DataFrame:
+    return _sales_for_period(_sales(spark, folder))
+
+
+# --- exchange rates -------------------------------------------------------------------
+
+
+def _responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_raw(spark, folder, "fx_responses")
+
+
+def _current_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.fx_rates_upsert(_responses(spark, folder))
+
+
+def fx_response_triage(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.response_triage(_responses(spark, folder))
+
+
+def build_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.build_fx_rates(_responses(spark, folder))
+
+
+def clean_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.clean_fx_rates(_responses(spark, folder)).table
+
+
+def fx_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.month_coverage(spark, _responses(spark, folder))
+
+
+def fx_rates_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return _current_rates(spark, folder)
+
+
+def fx_monthly_rates_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.monthly_rates_wide(_current_rates(spark, folder))
+
+
+def fx_month_over_month_change(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.month_over_month_change(_current_rates(spark, folder))
+
+
+def fx_cross_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.cross_rates(_current_rates(spark, folder))
+
+
+def fx_rate_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.rate_revisions(_responses(spark, folder))
+
+
+def fx_rate_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.rate_gap_fill(spark, _current_rates(spark, folder))
+
+
+def sales_in_usd(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.sales_in_usd(_sales(spark, folder), _current_rates(spark, folder))
