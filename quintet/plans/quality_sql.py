@@ -55,7 +55,7 @@ SALES_VALIDATION_QUARANTINE_SQL = over_sales("""
                 OR lucro IS NULL THEN 'bad_amount' END,
       CASE WHEN data IS NULL THEN 'bad_date' END,
       CASE WHEN pais IS NULL OR pais = '' THEN 'missing_country' END,
-      CASE WHEN produto IS NULL OR produto = '' THEN 'missing_product' END], x -> x IS NOT NULL) AS reasons
+      CASE WHEN produto IS NULL OR produto = '' THEN 'missing_product' END], lambda x: x IS NOT NULL) AS reasons
   FROM s)
 SELECT * FROM t WHERE len(reasons) > 0""")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quintet.plans import fx, metrics, quality
+from quintet.plans import fx, geo, indicators, metrics, quality
 from quintet.plans.sales import dedup_sales
 from quintet.plans.sales import sales_for_period as _sales_for_period
 from quintet.sources.tables import read_raw
@@ -259,3 +259,72 @@ def fx_rate_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_in_usd(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.sales_in_usd(_sales(spark, folder), _current_rates(spark, folder))
+
+
+# --- countries, currencies and indicators --------------------------------------
+
+
+def _catalog(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_raw(spark, folder, name)
+
+
+def _dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.build_country_currency(
+        _catalog(spark, folder, "country_catalog"),
+        _catalog(spark, folder, "currency_catalog"),
+        _catalog(spark, folder, "currency_lists"),
+    )
+
+
+def build_country_currency(spark: SparkSession, folder: str) -> DataFrame:
+    return _dimension(spark, folder)
+
+
+def clean_country_currency(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.clean_country_currency(_dimension(spark, folder), _catalog(spark, folder, "territory_names")).table
+
+
+def countries_without_currency(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.countries_without_currency(_dimension(spark, folder))
+
+
+def currency_shared_by_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.currency_shared_by_countries(_dimension(spark, folder))
+
+
+def _obs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_raw(spark, folder, "indicator_obs")
+
+
+def build_indicator_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.build_indicator_panel(_obs(spark, folder))
+
+
+def _clean_indicators(spark: SparkSession, folder: str):
+    return indicators.clean_indicators(
+        indicators.build_indicator_panel(_obs(spark, folder)),
+        _catalog(spark, folder, "country_catalog"),
+        _catalog(spark, folder, "territory_names"),
+    )
+
+
+def clean_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    return _clean_indicators(spark, folder).table
+
+
+def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.indicator_coverage(_obs(spark, folder))
+
+
+def indicator_yoy_change(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.indicator_yoy_change(_clean_indicators(spark, folder).table)
+
+
+def indicator_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.indicator_conflicts(_obs(spark, folder))
+
+
+def unresolved_indicator_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.unresolved_countries(
+        _obs(spark, folder), _catalog(spark, folder, "country_catalog"), _catalog(spark, folder, "territory_names")
+    )
