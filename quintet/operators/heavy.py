@@ -9,39 +9,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest
-    count from all and drop the ones that reach zero."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(df: DataFrame, column: str, capacity: int = 1000) -> DataFrame:
     """Candidate frequent values of ``column`` with under-estimated counts.
 
-    Each partition builds a Misra-Gries summary of at most ``capacity`` counters
-    (pandas, Arrow batches); summaries are merged by summing per value. The
-    merged ``estimated`` count of a value is at most its true count and at least
-    true count − N/(capacity+1), where N is the number of non-NULL values; any
-    value occurring more than N/(capacity+1) times is present. Output:
-    ``value`` (NULL on the one row per partition that carries the partition's
-    row count in ``estimated``), ``estimated``, ``is_total``.
+    Each partition builds a Misra–Gries summary of at most ``capacity`` counters
+    over its Arrow batches; the summaries are merged by summing per value. A
+    merged ``estimated`` count is at most the true count and at least the true
+    count minus N/(capacity+1), N being the number of rows; any value occurring
+    more than N/(capacity+1) times is present. One extra row per partition with
+    ``is_total`` true carries that partition's row count (NULLs included) in
+    ``estimated``, so N comes from the same scan.
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Self-contained so executors need nothing but pandas to run it.
+        def shrink(counts: pd.Series) -> pd.Series:
+            # Misra-Gries step: subtract the (capacity+1)-th largest count from
+            # all counters and drop those that reach zero.
+            if len(counts) <= capacity:
+                return counts
+            cut = counts.nlargest(capacity + 1).iloc[-1]
+            kept = counts - cut
+            return kept[kept > 0]
+
         summary = pd.Series(dtype="int64")
         total = 0
         for batch in batches:
+            total += len(batch)
             values = batch[column].dropna()
-            total += len(values)
             if values.empty:
                 continue
             summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
-            summary = _misra_gries(summary, capacity)
-        out = pd.DataFrame({"value": summary.index.astype(object), "estimated": summary.values.astype("int64")})
+            summary = shrink(summary)
+        out = pd.DataFrame({"value": summary.index.astype(object), "estimated": summary.to_numpy(dtype="int64")})
         out["is_total"] = False
         tail = pd.DataFrame({"value": [None], "estimated": [total], "is_total": [True]})
         yield pd.concat([out, tail], ignore_index=True)

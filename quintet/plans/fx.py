@@ -13,7 +13,7 @@ same table, and all runs can be merged in one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quintet.contracts import FX_CONTRACT, FX_FIRST_MONTH, FX_LAST_MONTH, SALES_CURRENCIES
@@ -178,7 +178,7 @@ def monthly_rates_wide(current: DataFrame) -> DataFrame:
     return usd.groupBy(F.col("data").alias("month")).agg(*cols)
 
 
-def _previous_month(month_text) -> F.Column:
+def _previous_month(month_text) -> Column:
     return F.date_format(F.add_months(F.to_date(month_text), -1), "yyyy-MM-dd")
 
 

@@ -39,7 +39,7 @@ def clean_sales_job(spark: SparkSession, folder: str, store: TableStore) -> tupl
     profile = Observation("sales_null_profile")
     cleaned = clean_table(read_raw(spark, folder, "billing_raw"), SALES_CONTRACT, observation=profile)
     store.write(cleaned.table, "sales", partition_by=["ano"])
-    written = store.read("sales").select(*SALES_COLUMNS)
+    written = store.read("sales", schema=cleaned.table.schema).select(*SALES_COLUMNS)
     return written, profile.get
 
 

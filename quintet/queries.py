@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quintet.plans import fx, geo, indicators, metrics, quality
-from quintet.plans.sales import dedup_sales
+from quintet.plans import approx, fx, geo, indicators, loads, metrics, models, quality
+from quintet.plans.sales import clean_sales_job, dedup_sales
 from quintet.plans.sales import sales_for_period as _sales_for_period
+from quintet.sources.store import TableStore
 from quintet.sources.tables import read_raw
+from quintet.streaming import fx_stream, sales_stream
 from quintet.plans.sales import cleaned_sales
 
 
@@ -328,3 +330,98 @@ def unresolved_indicator_countries(spark: SparkSession, folder: str) -> DataFram
     return indicators.unresolved_countries(
         _obs(spark, folder), _catalog(spark, folder, "country_catalog"), _catalog(spark, folder, "territory_names")
     )
+
+
+# --- writing jobs -------------------------------------------------------------------
+
+
+def _store(spark: SparkSession) -> TableStore:
+    return TableStore(spark)
+
+
+def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the export and write the sales table partitioned by ano; returns the
+    written table."""
+    return clean_sales_job(spark, folder, _store(spark))[0]
+
+
+def sales_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.sales_validation_quarantine(_sales(spark, folder), _store(spark))
+
+
+def export_sales_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.export_sales_partitions(_sales(spark, folder), _store(spark))
+
+
+def incremental_sales_load(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark)
+    return loads.incremental_sales_load(spark, _raw_sales(spark, folder), store.path(f"incremental_sales/{store.run_id}"))
+
+
+def refresh_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.refresh_all_tables(spark, folder, _store(spark))[0]
+
+
+def cleaned_tables_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.cleaned_tables_null_profile(spark, folder)
+
+
+# --- approximate answers, samples and models --------------------------------------
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_country(_sales(spark, folder))
+
+
+def approx_net_amount_quantiles_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_net_amount_quantiles_by_product(_sales(spark, folder))
+
+
+def approx_heavy_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_heavy_customers(_sales(spark, folder))
+
+
+def stratified_sales_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.stratified_sales_sample(_sales(spark, folder))
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.monthly_revenue_forecast(_sales(spark, folder))
+
+
+def customer_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_value_clusters(_sales(spark, folder))
+
+
+# --- streaming ------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    store = _store(spark)
+    base = store.path(f"{job}/{store.run_id}")
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def stream_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "stream_clean_sales")
+    sales_stream.run_clean_sales(spark, folder, sink, checkpoint)
+    return sales_stream.read_clean_sales_sink(spark, sink)
+
+
+def stream_monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    results, checkpoint = _stream_dirs(spark, "stream_monthly_revenue_by_country")
+    sales_stream.run_monthly_revenue_by_country(spark, folder, results, checkpoint)
+    return sales_stream.read_monthly_results(spark, results)
+
+
+def stream_negative_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "stream_negative_alerts")
+    sales_stream.run_negative_alerts(spark, folder, sink, checkpoint)
+    return sales_stream.read_alerts_sink(spark, sink)
+
+
+def stream_fx_latest_rates(spark: SparkSession, folder: str) -> DataFrame:
+    rates, checkpoint = _stream_dirs(spark, "stream_fx_latest_rates")
+    rejects = f"{rates}-rejects"
+    fx_stream.run_fx_latest_rates(spark, folder, rates, rejects, checkpoint)
+    return fx_stream.read_rates(spark, rates)

@@ -76,11 +76,16 @@ class TableStore:
                 return f"{self.table_dir(table)}/{name}"
         return None
 
-    def read(self, table: str, fmt: str = "parquet") -> DataFrame:
+    def read(self, table: str, schema=None, fmt: str = "parquet") -> DataFrame:
+        """The current version of ``table``; pass ``schema`` to pin column types
+        (partition columns included) instead of inferring them."""
         path = self.current(table)
         if path is None:
             raise FileNotFoundError(f"table {table!r} has no committed version under {self.table_dir(table)}")
-        return self.spark.read.format(fmt).option("basePath", path).load(path)
+        reader = self.spark.read.format(fmt).option("basePath", path)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(path)
 
     def path(self, table: str) -> str:
         """A plain folder under the store for state that manages itself (streaming
