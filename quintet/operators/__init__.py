@@ -5,7 +5,7 @@ relational operators; none collects data to the driver.
 """
 
 from quintet.operators.audit import negative_rows, smallest_per_rule
-from quintet.operators.calendar import month_spine
+from quintet.operators.calendar import month_spine, months_covering
 from quintet.operators.columns import cast_columns, normalize_columns, tidy_strings
 from quintet.operators.heavy import heavy_hitters
 from quintet.operators.joins import join_on_keys
@@ -18,6 +18,7 @@ __all__ = [
     "heavy_hitters",
     "join_on_keys",
     "month_spine",
+    "months_covering",
     "negative_rows",
     "normalize_columns",
     "null_profile",

@@ -259,3 +259,45 @@ def rate_gap_fill(spark: SparkSession, current: DataFrame, currencies=("BRL", "A
         F.coalesce(F.col("own"), carried).alias("rate"),
         (F.col("own").isNull() & carried.isNotNull()).alias("filled"),
     )
+
+
+# --- the quote table's single steps --------------------------------------------
+
+
+def scan_responses(spark: SparkSession, responses: DataFrame) -> DataFrame:
+    """Every month of the collector's calendar with the responses landed for it;
+    a month without any keeps one row with NULL status and body."""
+    spine = month_spine(spark, FX_FIRST_MONTH, FX_LAST_MONTH, name="request_date")
+    return spine.join(responses.select("request_id", "request_date", "status", "body", "fetched_at"), "request_date", "left")
+
+
+def parse_envelope(responses: DataFrame) -> DataFrame:
+    """request_id, source (default 'USD') and quotes (pair to rate text, default
+    empty) of every response body."""
+    t = triage_responses(responses)
+    return t.select(
+        "request_id",
+        F.coalesce(F.col("__source"), F.lit("USD")).alias("source"),
+        F.coalesce(F.col("__quotes"), F.create_map().cast("map<string,string>")).alias("quotes"),
+    )
+
+
+def explode_quotes(responses: DataFrame) -> DataFrame:
+    """One row per quote of each accepted response, dated with the requested date:
+    request_id, Data, pair, Taxa (NULL for a null or non-numeric rate)."""
+    accepted = triage_responses(responses).where(F.col("outcome") == "ok")
+    return accepted.select("request_id", F.col("request_date").alias("Data"), F.explode("__quotes").alias("pair", "v")).select(
+        "request_id", "Data", "pair", parse_numeric_text(F.col("v")).alias("Taxa")
+    )
+
+
+def quote_currencies(responses: DataFrame) -> DataFrame:
+    """Every (base, pair) seen in accepted responses and the currency derived from
+    the pair: one leading copy of the base removed ('USDUSD' gives 'USD')."""
+    accepted = triage_responses(responses).where(F.col("outcome") == "ok")
+    pairs = accepted.select(
+        F.coalesce(F.col("__source"), F.lit("USD")).alias("base"), F.explode(F.map_keys("__quotes")).alias("pair")
+    ).distinct()
+    pair, base = F.col("pair"), F.col("base")
+    currency = F.when(pair.startswith(base), pair.substr(F.length(base) + 1, F.length(pair))).otherwise(pair)
+    return pairs.select("base", "pair", currency.alias("currency"))

@@ -97,3 +97,61 @@ def unresolved_countries(obs: DataFrame, countries: DataFrame, territory: DataFr
         .where(F.col("pais_ptbr").isNull())
         .select("country", "observations")
     )
+
+
+# --- the panel's single steps, and the join-based form of the merge -----------------
+
+
+def label_observations(obs: DataFrame) -> DataFrame:
+    """The requested series only, each row labelled with its panel column name."""
+    labels = F.create_map(*[F.lit(x) for kv in INDICATORS.items() for x in kv])
+    return obs.where(F.col("code").isin(list(INDICATORS))).withColumn("label", F.try_element_at(labels, F.col("code")))
+
+
+def with_parsed_date(obs: DataFrame) -> DataFrame:
+    """``date``: the observation date parsed leniently (a bare year is January 1st);
+    unreadable text gives NULL."""
+    return obs.withColumn("date", F.to_date(F.try_to_timestamp(F.col("obs_date"))))
+
+
+def observations_in_years(obs: DataFrame, years=PANEL_YEARS) -> DataFrame:
+    """Observations whose date falls in one of ``years``; unreadable dates drop out."""
+    return with_parsed_date(obs).where(F.year("date").isin(list(years))).withColumn("year", F.year("date"))
+
+
+def drop_missing(obs: DataFrame) -> DataFrame:
+    """Keep country, code, year and value, dropping rows where country or value is
+    NULL or NaN."""
+    return obs.select("country", "code", "year", "value").where(
+        F.col("country").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value")
+    )
+
+
+def stack_years(per_year: dict[int, DataFrame]) -> DataFrame:
+    """Tag each yearly table with its year in ``Ano`` and union by column name; a
+    column missing in one year is filled with NULL."""
+    out = None
+    for year, table in per_year.items():
+        tagged = table.withColumn("Ano", F.lit(year).cast("int"))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
+
+
+def panel_by_joins(obs: DataFrame, years=PANEL_YEARS) -> DataFrame:
+    """The panel as the chain of full outer joins on country, one per series and
+    year, then stacked. Each series is first reduced to one value per country
+    (the larger on conflict), so it equals :func:`build_indicator_panel`; that
+    aggregate form needs one shuffle where this needs one per join."""
+    clean = drop_missing(observations_in_years(label_observations(obs), years))
+    per_year = {}
+    for year in years:
+        merged = None
+        for code, label in INDICATORS.items():
+            series = (
+                clean.where((F.col("year") == year) & (F.col("code") == code))
+                .groupBy("country")
+                .agg(F.max("value").alias(label))
+            )
+            merged = series if merged is None else merged.join(series, "country", "full")
+        per_year[year] = merged
+    return stack_years(per_year)

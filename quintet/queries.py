@@ -8,6 +8,10 @@ at the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quintet.contracts import SALES_CONTRACT
+from quintet.operators import calendar, columns
 
 from quintet.plans import approx, fx, geo, indicators, loads, metrics, models, quality
 from quintet.plans.sales import clean_sales_job, dedup_sales
@@ -425,3 +429,112 @@ def stream_fx_latest_rates(spark: SparkSession, folder: str) -> DataFrame:
     rejects = f"{rates}-rejects"
     fx_stream.run_fx_latest_rates(spark, folder, rates, rejects, checkpoint)
     return fx_stream.read_rates(spark, rates)
+
+
+# --- single pipeline steps, each run over the landed tables ----------------------
+
+
+def month_spine(spark: SparkSession, folder: str) -> DataFrame:
+    """Month starts spanning the dated sales of the export."""
+    return calendar.months_covering(_sales(spark, folder), "data")
+
+
+def fx_response_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.scan_responses(spark, _responses(spark, folder))
+
+
+def indicator_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.label_observations(_obs(spark, folder))
+
+
+def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries (alpha-2, name) and currencies (code, name) as one table."""
+    countries = _catalog(spark, folder, "country_catalog").select(
+        F.lit("country").alias("kind"), F.col("alpha_2").alias("code"), "name", F.lit(None).cast("int").alias("ordinal")
+    )
+    currencies = _catalog(spark, folder, "currency_catalog").select(F.lit("currency").alias("kind"), "code", "name", "ordinal")
+    return countries.unionByName(currencies)
+
+
+def sales_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return _sales_for_period(_sales(spark, folder))
+
+
+def table_export(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.export_sales_partitions(_sales(spark, folder), _store(spark))
+
+
+def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return columns.normalize_columns(_raw_sales(spark, folder))
+
+
+def cast_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return columns.cast_columns(columns.normalize_columns(_raw_sales(spark, folder)), SALES_CONTRACT)
+
+
+def normalize_strings(spark: SparkSession, folder: str) -> DataFrame:
+    return columns.tidy_strings(_raw_sales(spark, folder))
+
+
+def negative_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.negative_value_report(_sales(spark, folder))
+
+
+def filter_year(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.observations_in_years(_obs(spark, folder))
+
+
+def drop_missing(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.drop_missing(indicators.observations_in_years(_obs(spark, folder)))
+
+
+def indicator_outer_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.panel_by_joins(_obs(spark, folder))
+
+
+def stack_years(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.panel_by_joins(_obs(spark, folder))
+
+
+def country_first_currency(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.first_currency_by_country(_catalog(spark, folder, "currency_catalog"))
+
+
+def currency_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.listed_currency_by_country(_catalog(spark, folder, "country_catalog"), _catalog(spark, folder, "currency_lists"))
+
+
+def currency_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.currency_names(_catalog(spark, folder, "currency_catalog"))
+
+
+def localize_by_iso(spark: SparkSession, folder: str) -> DataFrame:
+    countries = _catalog(spark, folder, "country_catalog").select("alpha_2", "name")
+    return geo.localize_by_iso(countries, "alpha_2", _catalog(spark, folder, "territory_names"))
+
+
+def localize_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    names = _obs(spark, folder).select("country").distinct()
+    return geo.localize_by_name(
+        names, "country", _catalog(spark, folder, "country_catalog"), _catalog(spark, folder, "territory_names")
+    )
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.sales_null_profile(_raw_sales(spark, folder))
+
+
+def fx_parse_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.parse_envelope(_responses(spark, folder))
+
+
+def fx_explode_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.explode_quotes(_responses(spark, folder))
+
+
+def fx_quote_currency(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.quote_currencies(_responses(spark, folder))
+
+
+def parse_date_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.with_parsed_date(_obs(spark, folder).select("obs_date").distinct())
