@@ -23,6 +23,8 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
         c = quoted(k).eqNullSafe(F.col(f"__r_{k}"))
         cond = c if cond is None else cond & c
     joined = left.join(renamed, cond, how)
+    if how in ("left_semi", "semi", "left_anti", "anti"):
+        return joined
     if how in ("left", "inner", "left_outer"):
         return joined.drop(*[f"__r_{k}" for k in keys])
     out = joined

@@ -1,6 +1,6 @@
 """Country/currency dimension and country-name translation, as joins.
 
-The catalogues are small reference tables; every lookup is a left join on a
+The catalogues are small lookup tables; every lookup is a left join on a
 key that is made unique first, so no lookup ever changes the row count of the
 table it enriches. Spark broadcasts a catalogue side only when its measured
 size is under ``spark.sql.autoBroadcastJoinThreshold``; otherwise it plans a

@@ -12,6 +12,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, float) and v.is_integer() and abs(v) < 2**53:
+        return int(v)
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -21,12 +23,16 @@ def _norm(v):
     return v
 
 
+def _is_number(x) -> bool:
+    return isinstance(x, (int, float)) and not isinstance(x, bool)
+
+
 def _sort_key(row: tuple) -> tuple:
-    """Order by the exact columns first and by floats (coarsely) last, so rows that
-    differ only by float rounding line up."""
-    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
-    approx = tuple(f"{x:.4g}" for x in row if isinstance(x, float))
-    return exact + approx
+    """Column by column: NULLs first, numbers by six significant digits, the rest as
+    text, so rows that differ only by float rounding line up."""
+    return tuple(
+        (0, "") if x is None else (1, f"{float(x):.6g}") if _is_number(x) else (2, str(x)) for x in row
+    )
 
 
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
@@ -35,7 +41,7 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
+    if _is_number(a) and _is_number(b):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
