@@ -48,7 +48,8 @@ def top_n_per_group(
 def top_ties(df: DataFrame, measure: str) -> DataFrame:
     """Rows whose ``measure`` equals the largest non-NULL value, all ties included.
 
-    The maximum is a scalar subquery over ``df``, so ``df`` is expected to be an
-    aggregated result; no window over the whole input is needed."""
-    best = df.agg(F.max(quoted(measure))).scalar()
-    return df.where(quoted(measure) == best)
+    ``df`` must be an aggregated result with a bounded number of groups (countries,
+    segments, months): the maximum is a window over all of its rows, computed in
+    the same pass as the aggregate instead of a second scan of the input."""
+    best = F.max(quoted(measure)).over(Window.partitionBy())
+    return df.withColumn("__best", best).where(quoted(measure) == F.col("__best")).drop("__best")

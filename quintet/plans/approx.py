@@ -40,7 +40,10 @@ def approx_heavy_customers(sales: DataFrame, share: float = 0.02, capacity: int
     half of it (capacity must be at least 4/share)."""
     if capacity + 1 < 4 / share:
         raise ValueError("capacity must be at least 4/share for the output guarantee")
-    summary = heavy_hitters(sales, "cliente", capacity)
+    # The merged summary is small (at most ``capacity`` rows per input partition);
+    # a reliable checkpoint materializes it once in the shared checkpoint folder so
+    # taking N from it and filtering it do not rescan the sales.
+    summary = heavy_hitters(sales, "cliente", capacity).checkpoint(eager=True)
     total = summary.where(F.col("is_total")).agg(F.sum("estimated")).scalar()
     return (
         summary.where(~F.col("is_total") & (F.col("estimated") >= F.lit(0.75 * share) * total))

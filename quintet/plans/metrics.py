@@ -216,15 +216,16 @@ def cumulative_revenue_by_month(sales: DataFrame) -> DataFrame:
 
 
 def revenue_share_by_country_month(sales: DataFrame) -> DataFrame:
+    """Each country's share of the month's revenue; the month total is a window
+    over that month's aggregated country rows."""
     monthly = monthly_revenue_by_country(sales).select("month", "country", "revenue")
-    totals = monthly.groupBy("month").agg(F.sum("revenue").alias("month_revenue"))
-    joined = monthly.join(totals, "month")
-    return joined.select(
+    month_revenue = F.sum("revenue").over(Window.partitionBy("month"))
+    return monthly.select(
         "month",
         "country",
         "revenue",
-        "month_revenue",
-        safe_ratio(F.col("revenue"), F.col("month_revenue")).alias("share"),
+        month_revenue.alias("month_revenue"),
+        safe_ratio(F.col("revenue"), month_revenue).alias("share"),
     )
 
 
@@ -296,10 +297,11 @@ def top_three_products_per_country(sales: DataFrame) -> DataFrame:
 # --- decision scorecards --------------------------------------------------------
 
 
-def _company_total(per_group: DataFrame, column: str) -> Column:
-    """Company total of ``column`` as a scalar subquery over the per-group sums
-    (the sum of group sums equals the sum over all rows, NULLs skipped)."""
-    return per_group.agg(F.sum(column)).scalar()
+def _company_total(column: str) -> Column:
+    """Company total of ``column``: the sum of the per-group sums (equal to the sum
+    over all rows, NULLs skipped), as a window over the aggregated group rows so
+    the input is scanned once."""
+    return F.sum(column).over(Window.partitionBy())
 
 
 def country_exit_scorecard(sales: DataFrame) -> DataFrame:
@@ -308,7 +310,7 @@ def country_exit_scorecard(sales: DataFrame) -> DataFrame:
     per = sales.groupBy(F.col("pais").alias("country")).agg(
         F.sum(NET).alias("revenue"), F.sum(COST).alias("cost"), F.sum(PROFIT).alias("profit")
     )
-    R, C, P = (_company_total(per, c) for c in ("revenue", "cost", "profit"))
+    R, C, P = (_company_total(c) for c in ("revenue", "cost", "profit"))
     return per.select(
         "country",
         "revenue",
@@ -323,23 +325,23 @@ def country_exit_scorecard(sales: DataFrame) -> DataFrame:
 
 def product_retire_scorecard(sales: DataFrame) -> DataFrame:
     """Evidence for withdrawing a product: totals, margin, months whose summed
-    profit is negative, and the company margin without it."""
-    per = sales.groupBy(F.col("produto").alias("product")).agg(F.sum(NET).alias("revenue"), F.sum(PROFIT).alias("profit"))
-    loss = (
-        _dated(sales)
-        .groupBy(F.col("produto").alias("product"), "month")
-        .agg(F.sum(PROFIT).alias("p"))
-        .groupBy("product")
-        .agg(F.count_if(F.col("p") < 0).alias("loss_months"))
-    )
-    R, P = (_company_total(per, c) for c in ("revenue", "profit"))
-    joined = join_on_keys(per, loss, ["product"], "left")
-    return joined.select(
+    profit is negative, and the company margin without it. One aggregation at
+    (product, month) grain (undated rows under a NULL month) feeds everything."""
+    monthly = sales.groupBy(F.col("produto").alias("product"), month_key(F.col("data")).alias("month")).agg(
+        F.sum(NET).alias("r"), F.sum(PROFIT).alias("p")
+    )
+    per = monthly.groupBy("product").agg(
+        F.sum("r").alias("revenue"),
+        F.sum("p").alias("profit"),
+        F.count_if(F.col("month").isNotNull() & (F.col("p") < 0)).alias("loss_months"),
+    )
+    R, P = (_company_total(c) for c in ("revenue", "profit"))
+    return per.select(
         "product",
         "revenue",
         "profit",
         safe_ratio(F.col("profit"), F.col("revenue")).alias("margin"),
-        F.coalesce(F.col("loss_months"), F.lit(0)).cast("bigint").alias("loss_months"),
+        F.col("loss_months").cast("bigint").alias("loss_months"),
         safe_ratio(P - F.col("profit"), R - F.col("revenue")).alias("margin_without"),
         F.coalesce(F.col("profit") < 0, F.lit(False)).alias("retire_candidate"),
     )
@@ -351,22 +353,19 @@ def segment_focus_scorecard(sales: DataFrame) -> DataFrame:
     per = sales.groupBy(F.col("tipos_de_clientes").alias("segment")).agg(
         F.sum(NET).alias("revenue"), F.sum(PROFIT).alias("profit")
     )
-    R, P = (_company_total(per, c) for c in ("revenue", "profit"))
-    # rank = 1 + number of segments with strictly larger profit; the window runs
-    # over the aggregated segment rows (one per segment label).
-    ranks = per.where(F.col("profit").isNotNull()).select(
-        "segment", F.rank().over(Window.orderBy(F.col("profit").desc())).cast("int").alias("profit_rank")
-    )
-    with_rank = join_on_keys(per, ranks, ["segment"], "left")
+    R, P = (_company_total(c) for c in ("revenue", "profit"))
+    # rank = 1 + number of segments with strictly larger profit (NULL profits sort
+    # last and get no rank); the windows run over the aggregated segment rows.
+    rank = F.when(F.col("profit").isNotNull(), F.rank().over(Window.orderBy(F.col("profit").desc_nulls_last())))
     margin = safe_ratio(F.col("profit"), F.col("revenue"))
-    return with_rank.select(
+    return per.select(
         "segment",
         "revenue",
         "profit",
         margin.alias("margin"),
         safe_ratio(F.col("revenue"), R).alias("revenue_share"),
-        F.col("profit_rank"),
-        F.coalesce((F.col("profit_rank") == 1) & (margin > safe_ratio(P, R)), F.lit(False)).alias("focus_candidate"),
+        rank.cast("int").alias("profit_rank"),
+        F.coalesce((rank == 1) & (margin > safe_ratio(P, R)), F.lit(False)).alias("focus_candidate"),
     )
 
 
@@ -423,18 +422,22 @@ def customer_concentration(sales: DataFrame, top_k: int = 10) -> DataFrame:
 def customer_pareto_set(sales: DataFrame, share: float = 0.8) -> DataFrame:
     """The shortest prefix of customers, by revenue descending then cliente, whose
     revenue reaches ``share`` of the total over customers with positive revenue.
-    The running total is computed with a distributed prefix sum."""
+
+    With a distributed prefix sum, a customer belongs to the set exactly when the
+    revenue of the customers before it is still below ``share`` of the total (all
+    revenues are positive), so the cut is a per-row test and nothing is scanned
+    twice."""
     positive = (
         sales.where(F.col("cliente").isNotNull())
         .groupBy("cliente")
         .agg(F.sum(NET).alias("revenue"))
         .where(F.col("revenue") > 0)
     )
-    total = positive.agg(F.sum("revenue")).scalar()
     ranked = running_totals(positive, [F.col("revenue").desc(), F.col("cliente").asc()], "revenue")
-    ranked = ranked.withColumn("cumulative_share", F.col("running_revenue") / total)
-    cut = ranked.where(F.col("running_revenue") >= F.lit(share) * total).agg(F.min("position")).scalar()
-    return ranked.where(F.col("position") <= cut).select("cliente", "revenue", "position", "cumulative_share")
+    inside = F.col("before_revenue") < F.lit(share) * F.col("total_revenue")
+    return ranked.where(inside).select(
+        "cliente", "revenue", "position", (F.col("running_revenue") / F.col("total_revenue")).alias("cumulative_share")
+    )
 
 
 # --- currency conversion -----------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quintet.functions.numbers import safe_ratio
@@ -20,28 +20,33 @@ def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3, z: float = 1.96
     """Revenue forecast for the ``horizon`` months after each country's last month,
     from its least-squares linear trend over the monthly series, with a band of
     ``z`` residual standard errors. Countries with fewer than three months get
-    no forecast. All steps are aggregates over the (country, month) series.
+    no forecast. The fit runs as windows over each country's monthly rows (a
+    calendar-bounded set), so the sales are aggregated once.
 
     Output: country, month, forecast_revenue, lower, upper, months_used, slope.
     """
     points = (
         monthly_revenue_by_country(sales)
         .where(F.col("revenue").isNotNull())
-        .select("country", "month", _month_index(F.col("month")).cast("double").alias("x"), F.col("revenue").alias("y"))
+        .select("country", _month_index(F.col("month")).cast("double").alias("x"), F.col("revenue").alias("y"))
     )
-    fit = points.groupBy("country").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.max("x").alias("last_x"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.avg("x").alias("mean_x"),
+    series = Window.partitionBy("country")
+    fitted = points.select(
+        "country",
+        "x",
+        "y",
+        F.count(F.lit(1)).over(series).alias("n"),
+        F.regr_slope("y", "x").over(series).alias("slope"),
+        F.regr_intercept("y", "x").over(series).alias("intercept"),
+        F.max("x").over(series).alias("last_x"),
+        F.regr_sxx("y", "x").over(series).alias("sxx"),
+        F.avg("x").over(series).alias("mean_x"),
     )
-    fitted = points.join(fit, "country")
-    resid = fitted.groupBy("country").agg(
-        F.sum(F.pow(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")), 2)).alias("sse")
+    model = (
+        fitted.groupBy("country", "n", "slope", "intercept", "last_x", "sxx", "mean_x")
+        .agg(F.sum(F.pow(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")), 2)).alias("sse"))
+        .where(F.col("n") >= 3)
     )
-    model = fit.join(resid, "country").where(F.col("n") >= 3)
     ahead = model.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     x = F.col("last_x") + F.col("step")
     se = F.sqrt(F.col("sse") / (F.col("n") - 2) * (1 + 1 / F.col("n") + F.pow(x - F.col("mean_x"), 2) / F.col("sxx")))
@@ -97,7 +102,9 @@ def customer_value_clusters(sales: DataFrame, k: int = 4, seed: int = 7) -> Data
     rate. Margins and rates are clipped to [-1, 1] so a tiny refund-dominated
     customer cannot become its own cluster. Output: one row per customer with its
     cluster and features."""
-    feats = customer_features(sales)
+    # k-means passes over the features many times; a reliable checkpoint computes
+    # the customer aggregation once and cuts the lineage back to the sales scan.
+    feats = customer_features(sales).checkpoint(eager=True)
     prepared = feats.select(
         "*",
         F.log1p(F.greatest(F.col("revenue"), F.lit(0.0))).alias("f_revenue"),
