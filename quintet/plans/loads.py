@@ -8,6 +8,7 @@ never damages the previous version and nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,13 +73,18 @@ def refresh_all_tables(spark: SparkSession, folder: str, store: TableStore) -> t
     observations = {name: Observation(f"profile_{name}_{uuid.uuid4().hex[:6]}") for name in
                     ("sales", "fx_rates", "indicators", "country_currency")}
     tables = cleaned_tables(spark, folder, observations)
-    rows, profiles = [], {}
-    for name, cleaned in tables.items():
+
+    def write(name: str) -> tuple[str, int]:
         partition = ["ano"] if name == "sales" else []
         counted = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
-        store.write(cleaned.table.observe(counted, F.count(F.lit(1)).alias("rows")), name, partition_by=partition)
-        rows.append((name, int(counted.get["rows"])))
-        profiles[name] = observations[name].get
+        store.write(tables[name].table.observe(counted, F.count(F.lit(1)).alias("rows")), name, partition_by=partition)
+        return name, int(counted.get["rows"])
+
+    # The four writes are independent jobs; submitting them together lets the
+    # small tables run alongside the sales table instead of after it.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        rows = list(pool.map(write, list(tables)))
+    profiles = {name: observations[name].get for name in tables}
     return spark.createDataFrame(rows, "table_name string, rows bigint"), profiles
 
 
