@@ -54,15 +54,14 @@ def read_raw_stream(spark: SparkSession, folder: str, name: str, max_files_per_t
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(
-        _stream_source(folder, name)
+        _stream_source(spark, folder, name)
     )
 
 
-def _stream_source(folder: str, name: str) -> str:
-    import os
-
+def _stream_source(spark: SparkSession, folder: str, name: str) -> str:
+    """The table's own dataset when the folder holds one, else the folder."""
     candidate = table_path(folder, name)
-    local = candidate.removeprefix("file:")
-    if "://" not in local and os.path.exists(local):
-        return candidate
-    return folder
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(candidate)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return candidate if fs.exists(path) else folder
