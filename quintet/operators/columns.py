@@ -19,8 +19,11 @@ def quoted(name: str) -> Column:
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename every column with :func:`normalize_header`. Raises ValueError when two
-    columns would end up with the same name."""
+    """Rename every column with :func:`normalize_header`. Raises TypeError for
+    anything but a DataFrame and ValueError when two columns would end up with
+    the same name."""
+    if not isinstance(df, DataFrame):
+        raise TypeError(f"expected a DataFrame, got {type(df).__name__}")
     names = [normalize_header(c) for c in df.columns]
     seen: dict[str, str] = {}
     for original, new in zip(df.columns, names):
@@ -49,15 +52,19 @@ def contract_cast(c: Column, source: T.DataType, target: str) -> Column:
     return c.try_cast(target)
 
 
-def cast_columns(df: DataFrame, contract: Mapping[str, str]) -> DataFrame:
+def cast_columns(df: DataFrame, contract: Mapping[str, str], strict: bool = False) -> DataFrame:
     """Cast the contract's columns that exist, in one projection; other columns and
-    the column order stay as they are."""
+    the column order stay as they are. By default a value that does not parse
+    becomes NULL; with ``strict`` a plain ``cast`` is used, which fails the job
+    on a bad value when ANSI mode is on."""
     fields = {f.name: f.dataType for f in df.schema.fields}
     out = []
     for name in df.columns:
         target = contract.get(name)
         if target is None or fields[name].simpleString() == target:
             out.append(quoted(name))
+        elif strict:
+            out.append(quoted(name).cast(target).alias(name))
         else:
             out.append(contract_cast(quoted(name), fields[name], target).alias(name))
     return df.select(*out)

@@ -88,12 +88,27 @@ def refresh_all_tables(spark: SparkSession, folder: str, store: TableStore) -> t
     return spark.createDataFrame(rows, "table_name string, rows bigint"), profiles
 
 
-def export_sales_partitions(sales: DataFrame, store: TableStore, table: str = "sales_export") -> DataFrame:
+# CSV keeps NULL and empty text apart (NULL is written as \N) and every space.
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def export_sales_partitions(
+    sales: DataFrame, store: TableStore, table: str = "sales_export", fmt: str = "parquet"
+) -> DataFrame:
     """Write cleaned sales partitioned by ``ano`` (NULL years in their own
-    partition) as a new version of ``table``, and report rows per partition from
-    what was written (a scan of the partition column only)."""
-    store.write(sales, table, partition_by=["ano"])
-    written = store.read(table, schema=sales.schema)
+    partition) as a new version of ``table`` (Parquet, or CSV with a header for
+    spreadsheet users), and report rows per partition from what was written."""
+    if fmt == "csv":
+        store.write(sales, table, partition_by=["ano"], fmt="csv", options=CSV_OPTIONS)
+        written = store.read(table, schema=sales.schema, fmt="csv", options=CSV_OPTIONS)
+    else:
+        store.write(sales, table, partition_by=["ano"])
+        written = store.read(table, schema=sales.schema)
     return written.groupBy("ano").agg(F.count(F.lit(1)).alias("rows"))
 
 

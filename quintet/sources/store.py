@@ -52,11 +52,13 @@ class TableStore:
     def new_version_dir(self, table: str) -> str:
         return f"{self.table_dir(table)}/v-{time.time_ns():020d}-{self.run_id}-{uuid.uuid4().hex[:6]}"
 
-    def write(self, df: DataFrame, table: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> str:
+    def write(
+        self, df: DataFrame, table: str, partition_by: Sequence[str] = (), fmt: str = "parquet", options=None
+    ) -> str:
         """Write ``df`` as a new version of ``table``; it becomes current once Spark
         has committed it. Returns the version folder."""
         version_dir = self.new_version_dir(table)
-        writer = df.write.format(fmt).mode("errorifexists")
+        writer = df.write.format(fmt).mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(version_dir)
@@ -76,13 +78,13 @@ class TableStore:
                 return f"{self.table_dir(table)}/{name}"
         return None
 
-    def read(self, table: str, schema=None, fmt: str = "parquet") -> DataFrame:
+    def read(self, table: str, schema=None, fmt: str = "parquet", options=None) -> DataFrame:
         """The current version of ``table``; pass ``schema`` to pin column types
         (partition columns included) instead of inferring them."""
         path = self.current(table)
         if path is None:
             raise FileNotFoundError(f"table {table!r} has no committed version under {self.table_dir(table)}")
-        reader = self.spark.read.format(fmt).option("basePath", path)
+        reader = self.spark.read.format(fmt).option("basePath", path).options(**(options or {}))
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(path)

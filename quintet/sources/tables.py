@@ -8,6 +8,8 @@ filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RAW_TABLES: dict[str, str] = {
     # Sales export: every business value is text.
@@ -35,13 +37,36 @@ RAW_TABLES: dict[str, str] = {
 }
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
+    return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read landed table ``name`` from ``folder`` with its declared schema."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(folder, name))
+def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read landed table ``name`` from ``folder`` with its declared schema.
+
+    ``fmt`` is 'parquet' (the default), 'json' (one object per line) or 'csv'
+    (with a header; list columns hold space-separated codes and are split on
+    load, an empty field giving an empty list)."""
+    schema = T.StructType.fromDDL(RAW_TABLES[name])
+    path = table_path(folder, name, fmt)
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    if fmt == "json":
+        return spark.read.schema(schema).json(path)
+    if fmt == "csv":
+        text_schema = T.StructType(
+            [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.ArrayType) else f.dataType) for f in schema]
+        )
+        df = spark.read.schema(text_schema).option("header", True).option("emptyValue", "").csv(path)
+        out = []
+        for f in schema:
+            if isinstance(f.dataType, T.ArrayType):
+                codes = F.filter(F.split(F.trim(F.col(f.name)), " "), lambda c: c != "")
+                out.append(F.when(F.col(f.name).isNotNull(), codes).alias(f.name))
+            else:
+                out.append(F.col(f.name))
+        return df.select(*out)
+    raise ValueError(f"unsupported format {fmt!r}")
 
 
 def read_raw_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -75,3 +75,42 @@ def test_refresh_writes_four_tables(spark, sf0001, scratch_dir):
     assert counts["sales"] == read_raw(spark, sf0001, "billing_raw").count()
     assert store.read("country_currency").count() == counts["country_currency"]
     assert set(profiles["sales"]) == set(read_raw(spark, sf0001, "billing_raw").columns)
+
+
+def test_csv_export_round_trip(spark, sf0001, scratch_dir):
+    sales = clean_sales(read_raw(spark, sf0001, "billing_raw")).table
+    store = TableStore(spark, scratch_dir)
+    counts = loads.export_sales_partitions(sales, store, "export_csv", fmt="csv")
+    back = store.read("export_csv", schema=sales.schema, fmt="csv", options=loads.CSV_OPTIONS).select(*sales.columns)
+    assert counts.agg(F.sum("rows")).first()[0] == sales.count()
+    assert back.exceptAll(sales).count() == 0 and sales.exceptAll(back).count() == 0
+
+
+def test_landed_catalogues_and_responses_in_text_formats(spark, sf001, scratch_dir):
+    from quintet.plans import fx, geo
+
+    for name in ("country_catalog", "currency_catalog", "currency_lists"):
+        df = read_raw(spark, sf001, name)
+        arrays = [c for c, t in df.dtypes if t.startswith("array")]
+        flat = df.select(*[F.array_join(c, " ").alias(c) if c in arrays else F.col(c) for c in df.columns])
+        flat.coalesce(1).write.option("header", True).csv(f"{scratch_dir}/{name}.csv")
+    dim_csv = geo.build_country_currency(*(read_raw(spark, scratch_dir, n, "csv") for n in ("country_catalog", "currency_catalog", "currency_lists")))
+    dim = geo.build_country_currency(*(read_raw(spark, sf001, n) for n in ("country_catalog", "currency_catalog", "currency_lists")))
+    assert multiset(dim_csv) == multiset(dim)
+    read_raw(spark, sf001, "fx_responses").write.json(f"{scratch_dir}/fx_responses.json")
+    assert multiset(fx.build_fx_rates(read_raw(spark, scratch_dir, "fx_responses", "json"))) == multiset(
+        fx.build_fx_rates(read_raw(spark, sf001, "fx_responses"))
+    )
+
+
+def test_strict_cast_fails_on_bad_text(spark):
+    from quintet.operators.columns import cast_columns
+
+    df = spark.createDataFrame([("1.234,56",)], "valor_total string")
+    assert cast_columns(df, {"valor_total": "double"}).first()[0] is None
+    if spark.conf.get("spark.sql.ansi.enabled") == "true":
+        import pytest
+        from pyspark.errors import PySparkException
+
+        with pytest.raises((PySparkException, Exception)):
+            cast_columns(df, {"valor_total": "double"}, strict=True).collect()
