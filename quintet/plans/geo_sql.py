@@ -101,3 +101,17 @@ UNRESOLVED_INDICATOR_COUNTRIES_SQL = f"""WITH r AS ({RESOLVED_NAMES})
 SELECT country, observations FROM (SELECT country, count(*) AS observations FROM indicator_obs GROUP BY 1) o
 LEFT JOIN r ON lower(o.country) = r.alias_key
 WHERE r.pais_ptbr IS NULL"""
+
+COUNTRY_YEAR_CONTEXT_TEMPLATE = """
+, p AS ({clean_indicators}),
+ind AS (SELECT pais_ptbr AS panel_country, ano AS panel_ano, max(pib_per_capita_usd) AS pib_per_capita_usd,
+               max("inflação_média_%") AS "inflação_média_%", max("crescimento_do_pib_%") AS "crescimento_do_pib_%",
+               max("taxa_de_desemprego_%") AS "taxa_de_desemprego_%",
+               max(banda_larga_fixa_por_100_hab) AS banda_larga_fixa_por_100_hab
+        FROM p WHERE pais_ptbr IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT pais AS country, CAST(year(data) AS INTEGER) AS ano, sum(valor_total_c_desconto) AS revenue,
+             sum(lucro) AS profit FROM s WHERE data IS NOT NULL GROUP BY 1, 2)
+SELECT country, g.ano, revenue, profit, CASE WHEN revenue <> 0 THEN profit / revenue END AS margin,
+       pib_per_capita_usd, "inflação_média_%", "crescimento_do_pib_%", "taxa_de_desemprego_%", banda_larga_fixa_por_100_hab
+FROM g LEFT JOIN ind ON CASE WHEN country = 'eua' THEN 'estados unidos' ELSE country END = ind.panel_country
+                    AND g.ano = ind.panel_ano"""

@@ -155,3 +155,40 @@ def panel_by_joins(obs: DataFrame, years=PANEL_YEARS) -> DataFrame:
             merged = series if merged is None else merged.join(series, "country", "full")
         per_year[year] = merged
     return stack_years(per_year)
+
+
+# Sales labels that differ from the Portuguese country name used by the panel.
+SALES_COUNTRY_ALIASES = {"eua": "estados unidos"}
+
+
+def country_year_context(sales: DataFrame, cleaned_indicators: DataFrame, aliases=None) -> DataFrame:
+    """Each sales country's yearly revenue, profit and margin beside that
+    country's economic indicators for the year, as context for the question of
+    leaving a country. Sales labels are matched to the panel's Portuguese
+    country name (``aliases`` maps labels that differ, such as 'eua'); a country
+    or year without indicators keeps NULLs. Both sides are aggregated before the
+    join, so it joins a few rows per country and year."""
+    aliases = SALES_COUNTRY_ALIASES if aliases is None else aliases
+    per = sales.where(F.col("data").isNotNull()).groupBy(F.col("pais").alias("country"), F.year("data").alias("ano")).agg(
+        F.sum("valor_total_c_desconto").alias("revenue"), F.sum("lucro").alias("profit")
+    )
+    names = [normalize_header(label) for label in INDICATORS.values()]
+    panel = (
+        cleaned_indicators.where(F.col("pais_ptbr").isNotNull())
+        .groupBy(F.col("pais_ptbr").alias("panel_country"), F.col("ano").alias("panel_ano"))
+        .agg(*[F.max(F.col(f"`{n}`")).alias(n) for n in names])
+    )
+    if aliases:
+        mapping = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
+        key = F.coalesce(F.try_element_at(mapping, F.col("country")), F.col("country"))
+    else:
+        key = F.col("country")
+    joined = per.join(panel, (key == F.col("panel_country")) & (F.col("ano") == F.col("panel_ano")), "left")
+    return joined.select(
+        "country",
+        F.col("ano").cast("int").alias("ano"),
+        "revenue",
+        "profit",
+        F.when(F.col("revenue") != 0, F.col("profit") / F.col("revenue")).alias("margin"),
+        *[F.col(f"`{n}`") for n in names],
+    )

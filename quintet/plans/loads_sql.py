@@ -3,7 +3,12 @@ r"""DuckDB SQL stating what the writing jobs and streaming jobs return."""
 from __future__ import annotations
 
 from quintet.plans.fx_sql import BUILD_FX_RATES_SQL, CLEAN_FX_RATES_SQL, FX_RATES_UPSERT_SQL
-from quintet.plans.geo_sql import BUILD_INDICATOR_PANEL_SQL, CLEAN_COUNTRY_CURRENCY_SQL, CLEAN_INDICATORS_SQL
+from quintet.plans.geo_sql import (
+    BUILD_INDICATOR_PANEL_SQL,
+    CLEAN_COUNTRY_CURRENCY_SQL,
+    CLEAN_INDICATORS_SQL,
+    COUNTRY_YEAR_CONTEXT_TEMPLATE,
+)
 from quintet.plans.quality_sql import NEGATIVE_VALUE_REPORT_SQL, SALES_VALIDATION_QUARANTINE_SQL
 from quintet.plans.sales_sql import CLEAN_SALES_SQL, MONTHLY_REVENUE_BY_COUNTRY_SQL, over_sales
 
@@ -49,3 +54,5 @@ STREAM_MONTHLY_REVENUE_BY_COUNTRY_SQL = MONTHLY_REVENUE_BY_COUNTRY_SQL
 STREAM_NEGATIVE_ALERTS_SQL = NEGATIVE_VALUE_REPORT_SQL
 STREAM_FX_LATEST_RATES_SQL = FX_RATES_UPSERT_SQL
 SALES_VALIDATION_QUARANTINE_SQL = SALES_VALIDATION_QUARANTINE_SQL
+
+COUNTRY_YEAR_CONTEXT_SQL = over_sales(COUNTRY_YEAR_CONTEXT_TEMPLATE.format(clean_indicators=CLEAN_INDICATORS_SQL))

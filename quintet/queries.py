@@ -330,6 +330,10 @@ def indicator_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.indicator_conflicts(_obs(spark, folder))
 
 
+def country_year_context(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.country_year_context(_sales(spark, folder), _clean_indicators(spark, folder).table)
+
+
 def unresolved_indicator_countries(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.unresolved_countries(
         _obs(spark, folder), _catalog(spark, folder, "country_catalog"), _catalog(spark, folder, "territory_names")

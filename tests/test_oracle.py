@@ -79,6 +79,7 @@ PAIRS = {
     "indicator_yoy_change": (q.indicator_yoy_change, geo_sql.INDICATOR_YOY_CHANGE_SQL),
     "indicator_conflicts": (q.indicator_conflicts, geo_sql.INDICATOR_CONFLICTS_SQL),
     "unresolved_indicator_countries": (q.unresolved_indicator_countries, geo_sql.UNRESOLVED_INDICATOR_COUNTRIES_SQL),
+    "country_year_context": (q.country_year_context, loads_sql.COUNTRY_YEAR_CONTEXT_SQL),
     "incremental_sales_load": (q.incremental_sales_load, loads_sql.INCREMENTAL_SALES_LOAD_SQL),
     "refresh_all_tables": (q.refresh_all_tables, loads_sql.REFRESH_ALL_TABLES_SQL),
     "export_sales_partitions": (q.export_sales_partitions, loads_sql.EXPORT_SALES_PARTITIONS_SQL),
