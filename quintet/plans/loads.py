@@ -220,3 +220,57 @@ __all__ = [
     "refresh_all_tables",
     "sales_validation_quarantine",
 ]
+
+
+def write_cleaned(cleaned_with_profile, store: TableStore, table: str, partition_by=()) -> tuple[DataFrame, dict]:
+    """Write a cleaned table built with an ``Observation`` and return the written
+    table (read back with the cleaned schema) and the before-cast null profile
+    gathered during the write."""
+    cleaned, profile = cleaned_with_profile
+    store.write(cleaned.table, table, partition_by=list(partition_by))
+    return store.read(table, schema=cleaned.table.schema).select(*cleaned.table.columns), profile.get
+
+
+def clean_fx_rates_job(spark: SparkSession, folder: str, store: TableStore) -> tuple[DataFrame, dict]:
+    """Build the quote table from the landed responses, clean it (profile before
+    the casts; the negative-value audit finds no audited column) and write it as
+    the ``fx_rates`` table."""
+    profile = Observation(f"profile_fx_rates_{uuid.uuid4().hex[:6]}")
+    cleaned = clean_table(fx.build_fx_rates(read_raw(spark, folder, "fx_responses")), FX_CONTRACT, observation=profile)
+    return write_cleaned((cleaned, profile), store, "fx_rates")
+
+
+def triage_job(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Classify every landed response; accepted ones feed the quote table
+    (``fx_quotes``) and rejected ones go to ``fx_rejects`` with their outcome.
+    Returns the triage of every response."""
+    responses = read_raw(spark, folder, "fx_responses")
+    store.write(fx.rejected_responses(responses), "fx_rejects")
+    store.write(fx.quote_rows(responses), "fx_quotes")
+    return fx.response_triage(responses)
+
+
+class RateTable:
+    """The current exchange-rate table kept in a :class:`TableStore`.
+
+    ``upsert`` merges one collector run's quotes into the stored table and writes
+    the result as a new version: per (data, base, moeda) a non-NULL rate beats a
+    NULL one, then the later fetch, then the larger request id. Upserting runs
+    in any order, or the same run twice, gives the same table."""
+
+    SCHEMA = "data string, base string, moeda string, taxa double, fetched_at timestamp_ntz, request_id bigint"
+
+    def __init__(self, store: TableStore, table: str = "fx_rates_current"):
+        self.store = store
+        self.table = table
+
+    def current(self) -> DataFrame | None:
+        if self.store.current(self.table) is None:
+            return None
+        return self.store.read(self.table, schema=self.SCHEMA)
+
+    def upsert(self, run_responses: DataFrame) -> DataFrame:
+        incoming = fx.fx_rates_upsert(run_responses)
+        merged = fx.merge_rates(self.current(), incoming)
+        self.store.write(merged.coalesce(1), self.table)
+        return self.current()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def clean_sales_job(spark: SparkSession, folder: str, store: TableStore) -> tupl
     ``ano``. The before-cast null profile is gathered by ``observe`` during the
     same scan that writes the table. Returns the written table and the profile
     (column name to missing count)."""
-    profile = Observation("sales_null_profile")
+    profile = Observation(f"sales_null_profile_{uuid.uuid4().hex[:6]}")
     cleaned = clean_table(read_raw(spark, folder, "billing_raw"), SALES_CONTRACT, observation=profile)
     store.write(cleaned.table, "sales", partition_by=["ano"])
     written = store.read("sales", schema=cleaned.table.schema).select(*SALES_COLUMNS)

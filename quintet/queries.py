@@ -224,7 +224,8 @@ def _current_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fx_response_triage(spark: SparkSession, folder: str) -> DataFrame:
-    return fx.response_triage(_responses(spark, folder))
+    """Triage every response, writing the rejects and accepted quotes tables."""
+    return loads.triage_job(spark, folder, _store(spark))
 
 
 def build_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +233,9 @@ def build_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return fx.clean_fx_rates(_responses(spark, folder)).table
+    """Clean the quote table and write it as the fx_rates table; returns the
+    written table."""
+    return loads.clean_fx_rates_job(spark, folder, _store(spark))[0]
 
 
 def fx_month_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,3 +114,29 @@ def test_strict_cast_fails_on_bad_text(spark):
 
         with pytest.raises((PySparkException, Exception)):
             cast_columns(df, {"valor_total": "double"}, strict=True).collect()
+
+
+def test_rate_table_upserts_runs_in_any_order(spark, sf001, scratch_dir):
+    from quintet.plans import fx
+
+    responses = read_raw(spark, sf001, "fx_responses")
+    runs = sorted(r[0] for r in responses.select("run_id").distinct().collect())
+    forward = loads.RateTable(TableStore(spark, f"{scratch_dir}/a"))
+    for run in runs:
+        forward.upsert(responses.where(F.col("run_id") == run))
+    backward = loads.RateTable(TableStore(spark, f"{scratch_dir}/b"))
+    for run in reversed(runs):
+        backward.upsert(responses.where(F.col("run_id") == run))
+    backward.upsert(responses.where(F.col("run_id") == runs[0]))
+    expected = multiset(fx.fx_rates_upsert(responses))
+    assert multiset(forward.current()) == expected
+    assert multiset(backward.current()) == expected
+
+
+def test_clean_fx_rates_job_writes_the_table(spark, sf0001, scratch_dir):
+    from quintet.plans import fx
+
+    written, profile = loads.clean_fx_rates_job(spark, sf0001, TableStore(spark, scratch_dir))
+    expected = fx.clean_fx_rates(read_raw(spark, sf0001, "fx_responses")).table
+    assert multiset(written) == multiset(expected)
+    assert set(profile) == {"request_id", "data", "base", "moeda", "taxa"}
