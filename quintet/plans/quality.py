@@ -14,8 +14,7 @@ from quintet.functions.dates import month_key
 from quintet.functions.text import tidy
 from quintet.operators.audit import negative_rows, smallest_per_rule
 from quintet.operators.columns import contract_cast, normalize_columns, quoted
-from quintet.operators.profile import null_profile, null_profile_long
-from quintet.plans.sales import SALES_COLUMNS, clean_sales
+from quintet.operators.profile import null_profile
 
 CAST_COLUMNS = ("valor_total", "desconto", "valor_total_c_desconto", "custo_total", "lucro", "data", "ano")
 
@@ -191,35 +190,3 @@ def batch_load_audit(sales: DataFrame) -> DataFrame:
         F.count_if(F.col("data").isNull()).alias("undated"),
         F.count_if(any_bad).alias("amount_errors"),
     )
-
-
-def cleaned_tables_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """One long profile over several cleaned tables (name to DataFrame)."""
-    out = None
-    for name, df in tables.items():
-        part = null_profile_long(df, name)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def sales_columns_in_order(df: DataFrame) -> DataFrame:
-    return df.select(*SALES_COLUMNS)
-
-
-__all__ = [
-    "amount_identity_check",
-    "batch_load_audit",
-    "cast_loss_report",
-    "clean_sales",
-    "cleaned_tables_null_profile",
-    "date_label_mismatch",
-    "duplicate_sales_rows",
-    "label_variant_report",
-    "late_arrival_report",
-    "negative_value_report",
-    "out_of_period_sales",
-    "quarantine_reasons",
-    "quarantined_sales",
-    "sales_null_profile",
-    "violation_sample",
-]
