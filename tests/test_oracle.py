@@ -100,7 +100,11 @@ def test_query_matches_sql(spark, sf001, duck, name):
 
 ODD_CHECKS = ("clean_sales", "monthly_kpis", "customer_concentration", "customer_pareto_set", "fx_rates_upsert",
               "build_country_currency", "clean_indicators", "duplicate_sales_rows", "segment_focus_scorecard",
-              "fx_cross_rates", "indicator_coverage", "sales_summary_rollup")
+              "fx_cross_rates", "indicator_coverage", "sales_summary_rollup", "cast_loss_report",
+              "sales_validation_quarantine", "fx_response_triage", "fx_rate_gap_fill", "indicator_conflicts",
+              "label_variant_report", "late_arrival_report", "countries_without_currency", "product_retire_scorecard",
+              "top_three_products_per_country", "customer_revenue_ranking", "unresolved_indicator_countries",
+              "cleaned_tables_null_profile", "country_year_context")
 
 
 @pytest.mark.parametrize("name", ODD_CHECKS)
