@@ -91,3 +91,23 @@ def test_metrics_plans_have_no_cross_join(sales):
     for job in (metrics.country_exit_scorecard, metrics.segment_focus_scorecard, metrics.customer_pareto_set):
         plan = plan_text(job(sales))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+SINGLE_SCAN = (
+    "profit_or_loss", "monthly_kpis", "country_exit_scorecard", "product_retire_scorecard", "segment_focus_scorecard",
+    "top_country_by_margin", "peak_revenue_month", "revenue_share_by_country_month", "customer_concentration",
+    "customer_pareto_set", "customer_revenue_ranking", "top_three_products_per_country", "cast_loss_report",
+    "negative_value_report", "violation_sample", "sales_summary_rollup", "revenue_mom_growth_by_country",
+)
+
+
+@pytest.mark.parametrize("name", SINGLE_SCAN)
+def test_sales_metrics_scan_the_export_once(spark, sf001, name):
+    from quintet import queries
+
+    df = getattr(queries, name)(spark, sf001)
+    df.collect()
+    # The adaptive plan also prints its initial form; count the final plan only.
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "billing_raw" in line]
+    assert len(scans) == 1, plan
