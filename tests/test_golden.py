@@ -255,3 +255,11 @@ def test_join_form_of_panel_equals_aggregate_form(observations):
     agg = indicators.build_indicator_panel(observations)
     joined = indicators.panel_by_joins(observations).select(*agg.columns)
     assert sorted(map(tuple, agg.collect())) == sorted(map(tuple, joined.collect()))
+
+
+def test_month_spine(spark):
+    from quintet.operators.calendar import month_spine
+
+    assert [r.month for r in month_spine(spark, "2022-01-15", "2022-04-01").collect()] == [
+        "2022-02-01", "2022-03-01", "2022-04-01"]
+    assert month_spine(spark, "2022-01-01", "2023-12-01").count() == 24
