@@ -263,3 +263,10 @@ def test_month_spine(spark):
     assert [r.month for r in month_spine(spark, "2022-01-15", "2022-04-01").collect()] == [
         "2022-02-01", "2022-03-01", "2022-04-01"]
     assert month_spine(spark, "2022-01-01", "2023-12-01").count() == 24
+
+
+def test_command_line_lists_every_query():
+    from quintet.__main__ import available
+
+    names = available()
+    assert "monthly_kpis" in names and "refresh_all_tables" in names and "_sales" not in names
