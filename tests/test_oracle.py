@@ -104,7 +104,8 @@ ODD_CHECKS = ("clean_sales", "monthly_kpis", "customer_concentration", "customer
               "sales_validation_quarantine", "fx_response_triage", "fx_rate_gap_fill", "indicator_conflicts",
               "label_variant_report", "late_arrival_report", "countries_without_currency", "product_retire_scorecard",
               "top_three_products_per_country", "customer_revenue_ranking", "unresolved_indicator_countries",
-              "cleaned_tables_null_profile", "country_year_context")
+              "cleaned_tables_null_profile", "country_year_context", "sales_in_usd", "incremental_sales_load",
+              "stream_monthly_revenue_by_country", "export_sales_partitions", "refresh_all_tables")
 
 
 @pytest.mark.parametrize("name", ODD_CHECKS)
