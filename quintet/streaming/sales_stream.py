@@ -18,8 +18,11 @@ from quintet.streaming.snapshots import snapshot_before, write_snapshot
 MONTHLY_SCHEMA = "month string, country string, rows bigint, revenue double, cost double, profit double"
 
 
-def _run(writer, available_now: bool, timeout_s: float | None):
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+def _run(writer, available_now: bool, timeout_s: float | None, interval: str = "1 second"):
+    """Start the query: process what has landed and stop (``available_now``), or
+    keep running on a processing-time trigger until stopped."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": interval}
+    query = writer.trigger(**trigger).start()
     if available_now:
         query.awaitTermination(timeout_s)
     return query

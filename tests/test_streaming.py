@@ -74,3 +74,20 @@ def test_fx_stream_latest_fetch_wins_in_any_arrival_order(spark, sf001, scratch_
     fx_stream.run_fx_latest_rates(spark, landing, rates, rejects, ckpt, max_files_per_trigger=1)
     assert multiset(fx_stream.read_rates(spark, rates)) == multiset(fx.fx_rates_upsert(responses))
     assert fx_stream.read_rejects(spark, rejects).count() == fx.rejected_responses(responses).count()
+
+
+def test_stream_stopped_mid_flight_resumes_exactly_once(spark, sf0001, scratch_dir):
+    import time
+
+    raw = read_raw(spark, sf0001, "billing_raw")
+    landing, sink, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/sink", f"{scratch_dir}/ckpt"
+    land(raw, landing, 6)
+    query = sales_stream.run_clean_sales(spark, landing, sink, ckpt, available_now=False, max_files_per_trigger=1)
+    deadline = time.time() + 120
+    while time.time() < deadline and len([p for p in query.recentProgress if p["numInputRows"] > 0]) < 2:
+        time.sleep(0.5)
+    query.stop()
+    partial = sales_stream.read_clean_sales_sink(spark, sink).count()
+    assert 0 < partial <= raw.count()
+    sales_stream.run_clean_sales(spark, landing, sink, ckpt)
+    assert multiset(sales_stream.read_clean_sales_sink(spark, sink)) == multiset(clean_sales(raw).table)
