@@ -152,3 +152,33 @@ def currency_shared_by_countries(dimension: DataFrame) -> DataFrame:
         )
         .where(F.col("countries") >= 2)
     )
+
+
+def sales_country_currency_check(
+    sales: DataFrame, cleaned_dimension: DataFrame, configured: dict[str, str], aliases: dict[str, str]
+) -> DataFrame:
+    """For each cleaned sales country label: its rows, the catalogue country it
+    resolves to through the Portuguese name (``aliases`` maps labels that
+    differ), the currency the dimension assigns, the currency amounts are taken
+    to be in (``configured``), and whether the two agree. Sales are aggregated
+    to one row per label before the join."""
+    per = sales.groupBy(F.col("pais").alias("country")).agg(F.count(F.lit(1)).alias("rows"))
+    dim = (
+        cleaned_dimension.where(F.col("pais_ptbr").isNotNull())
+        .groupBy(F.col("pais_ptbr").alias("dim_name"))
+        .agg(F.min(F.struct(F.col("código_iso").alias("alpha_2"), F.col("código_moeda").alias("code"))).alias("m"))
+    )
+    alias_map = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
+    cfg_map = F.create_map(*[F.lit(x) for kv in configured.items() for x in kv])
+    key = F.coalesce(F.try_element_at(alias_map, F.col("country")), F.col("country"))
+    joined = per.join(dim, key == F.col("dim_name"), "left")
+    dimension_currency = F.upper(F.col("m.code"))
+    configured_currency = F.try_element_at(cfg_map, F.col("country"))
+    return joined.select(
+        "country",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.upper(F.col("m.alpha_2")).alias("alpha_2"),
+        dimension_currency.alias("dimension_currency"),
+        configured_currency.alias("configured_currency"),
+        F.coalesce(dimension_currency == configured_currency, F.lit(False)).alias("agrees"),
+    )

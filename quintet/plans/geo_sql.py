@@ -115,3 +115,16 @@ SELECT country, g.ano, revenue, profit, CASE WHEN revenue <> 0 THEN profit / rev
        pib_per_capita_usd, "inflação_média_%", "crescimento_do_pib_%", "taxa_de_desemprego_%", banda_larga_fixa_por_100_hab
 FROM g LEFT JOIN ind ON CASE WHEN country = 'eua' THEN 'estados unidos' ELSE country END = ind.panel_country
                     AND g.ano = ind.panel_ano"""
+
+SALES_COUNTRY_CURRENCY_CHECK_TEMPLATE = """
+, d AS ({clean_country_currency}),
+dim AS (SELECT pais_ptbr AS dim_name, min({{'alpha_2': "código_iso", 'code': "código_moeda"}}) AS m
+        FROM d WHERE pais_ptbr IS NOT NULL GROUP BY 1),
+per AS (SELECT pais AS country, count(*) AS rows FROM s GROUP BY 1),
+cfg AS (SELECT * FROM (VALUES ('brasil', 'BRL'), ('argentina', 'ARS'), ('uruguai', 'UYU'), ('chile', 'CLP'), ('eua', 'USD'))
+        v(country, currency))
+SELECT per.country, per.rows, upper(m.alpha_2) AS alpha_2, upper(m.code) AS dimension_currency,
+       cfg.currency AS configured_currency, coalesce(upper(m.code) = cfg.currency, false) AS agrees
+FROM per
+LEFT JOIN dim ON CASE WHEN per.country = 'eua' THEN 'estados unidos' ELSE per.country END = dim.dim_name
+LEFT JOIN cfg ON cfg.country = per.country"""

@@ -8,6 +8,7 @@ from quintet.plans.geo_sql import (
     CLEAN_COUNTRY_CURRENCY_SQL,
     CLEAN_INDICATORS_SQL,
     COUNTRY_YEAR_CONTEXT_TEMPLATE,
+    SALES_COUNTRY_CURRENCY_CHECK_TEMPLATE,
 )
 from quintet.plans.quality_sql import NEGATIVE_VALUE_REPORT_SQL, SALES_VALIDATION_QUARANTINE_SQL
 from quintet.plans.sales_sql import CLEAN_SALES_SQL, MONTHLY_REVENUE_BY_COUNTRY_SQL, over_sales
@@ -56,3 +57,7 @@ STREAM_FX_LATEST_RATES_SQL = FX_RATES_UPSERT_SQL
 SALES_VALIDATION_QUARANTINE_SQL = SALES_VALIDATION_QUARANTINE_SQL
 
 COUNTRY_YEAR_CONTEXT_SQL = over_sales(COUNTRY_YEAR_CONTEXT_TEMPLATE.format(clean_indicators=CLEAN_INDICATORS_SQL))
+
+SALES_COUNTRY_CURRENCY_CHECK_SQL = over_sales(
+    SALES_COUNTRY_CURRENCY_CHECK_TEMPLATE.format(clean_country_currency=CLEAN_COUNTRY_CURRENCY_SQL)
+)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quintet.contracts import SALES_CONTRACT
+from quintet.contracts import SALES_CONTRACT, SALES_COUNTRY_CURRENCY
 from quintet.operators import calendar, columns
 
 from quintet.plans import approx, fx, geo, indicators, loads, metrics, models, quality
@@ -293,6 +293,13 @@ def clean_country_currency(spark: SparkSession, folder: str) -> DataFrame:
     return geo.clean_country_currency(_dimension(spark, folder), _catalog(spark, folder, "territory_names")).table
 
 
+def sales_country_currency_check(spark: SparkSession, folder: str) -> DataFrame:
+    cleaned = geo.clean_country_currency(_dimension(spark, folder), _catalog(spark, folder, "territory_names")).table
+    return geo.sales_country_currency_check(
+        _sales(spark, folder), cleaned, SALES_COUNTRY_CURRENCY, indicators.SALES_COUNTRY_ALIASES
+    )
+
+
 def countries_without_currency(spark: SparkSession, folder: str) -> DataFrame:
     return geo.countries_without_currency(_dimension(spark, folder))
 

@@ -80,6 +80,7 @@ PAIRS = {
     "indicator_conflicts": (q.indicator_conflicts, geo_sql.INDICATOR_CONFLICTS_SQL),
     "unresolved_indicator_countries": (q.unresolved_indicator_countries, geo_sql.UNRESOLVED_INDICATOR_COUNTRIES_SQL),
     "country_year_context": (q.country_year_context, loads_sql.COUNTRY_YEAR_CONTEXT_SQL),
+    "sales_country_currency_check": (q.sales_country_currency_check, loads_sql.SALES_COUNTRY_CURRENCY_CHECK_SQL),
     "incremental_sales_load": (q.incremental_sales_load, loads_sql.INCREMENTAL_SALES_LOAD_SQL),
     "refresh_all_tables": (q.refresh_all_tables, loads_sql.REFRESH_ALL_TABLES_SQL),
     "export_sales_partitions": (q.export_sales_partitions, loads_sql.EXPORT_SALES_PARTITIONS_SQL),
@@ -105,7 +106,8 @@ ODD_CHECKS = ("clean_sales", "monthly_kpis", "customer_concentration", "customer
               "label_variant_report", "late_arrival_report", "countries_without_currency", "product_retire_scorecard",
               "top_three_products_per_country", "customer_revenue_ranking", "unresolved_indicator_countries",
               "cleaned_tables_null_profile", "country_year_context", "sales_in_usd", "incremental_sales_load",
-              "stream_monthly_revenue_by_country", "export_sales_partitions", "refresh_all_tables")
+              "stream_monthly_revenue_by_country", "export_sales_partitions", "refresh_all_tables",
+              "sales_country_currency_check")
 
 
 @pytest.mark.parametrize("name", ODD_CHECKS)
