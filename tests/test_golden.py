@@ -270,3 +270,11 @@ def test_command_line_lists_every_query():
 
     names = available()
     assert "monthly_kpis" in names and "refresh_all_tables" in names and "_sales" not in names
+
+
+def test_localize_by_name_accepts_extra_aliases(spark, catalogs):
+    countries, _, _, territory = catalogs
+    names = spark.createDataFrame([("EUA",), ("Estados Unidos",)], "country string")
+    extra = spark.createDataFrame([("EUA", "US")], "alias string, alpha_2 string")
+    got = {r.country: r.pais_ptbr for r in geo.localize_by_name(names, "country", countries, territory, extra).collect()}
+    assert got == {"EUA": "Estados Unidos", "Estados Unidos": None}
