@@ -54,3 +54,15 @@ def dedup_sales(raw: DataFrame) -> DataFrame:
 def sales_for_period(sales: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """Cleaned sales dated in [start, end); undated rows excluded."""
     return sales.where((F.col("data") >= F.to_timestamp(F.lit(start))) & (F.col("data") < F.to_timestamp(F.lit(end))))
+
+
+def stored_sales(store: TableStore, table: str = "sales") -> DataFrame:
+    """The current cleaned sales table written by :func:`clean_sales_job` or the
+    dashboard refresh. Metrics computed from it skip re-parsing the export, and
+    filters on ``ano`` prune whole partitions."""
+    schema = (
+        "tipos_de_clientes string, pais string, produto string, valor_total double, desconto double, "
+        "valor_total_c_desconto double, custo_total double, lucro double, data timestamp, mes string, ano int, "
+        "cliente string, observacoes string, batch_id bigint, loaded_at timestamp_ntz"
+    )
+    return store.read(table, schema=schema).select(*SALES_COLUMNS)

@@ -140,3 +140,19 @@ def test_clean_fx_rates_job_writes_the_table(spark, sf0001, scratch_dir):
     expected = fx.clean_fx_rates(read_raw(spark, sf0001, "fx_responses")).table
     assert multiset(written) == multiset(expected)
     assert set(profile) == {"request_id", "data", "base", "moeda", "taxa"}
+
+
+def test_metrics_from_the_stored_table_equal_metrics_from_the_export(spark, sf0001, scratch_dir):
+    from quintet.plans import metrics
+    from quintet.plans.sales import clean_sales_job, stored_sales
+
+    store = TableStore(spark, scratch_dir)
+    clean_sales_job(spark, sf0001, store)
+    from_store = stored_sales(store)
+    from_raw = clean_sales(read_raw(spark, sf0001, "billing_raw")).table
+    for job in (metrics.monthly_kpis, metrics.country_exit_scorecard, metrics.customer_concentration):
+        a = sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in job(from_store).collect()), key=str)
+        b = sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in job(from_raw).collect()), key=str)
+        assert a == b
+    plan = from_store.where(F.col("ano") == 2023)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ano" in plan
