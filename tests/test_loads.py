@@ -156,3 +156,17 @@ def test_metrics_from_the_stored_table_equal_metrics_from_the_export(spark, sf00
         assert a == b
     plan = from_store.where(F.col("ano") == 2023)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ano" in plan
+
+
+def test_incremental_load_ignores_a_chunk_that_never_committed(spark, sf0001, scratch_dir):
+    raw = read_raw(spark, sf0001, "billing_raw")
+    job = loads.IncrementalSalesLoad(spark, f"{scratch_dir}/load", batches_per_commit=100)
+    # A run that died after writing its data but before recording the commit.
+    first_batches = raw.select("batch_id").distinct().orderBy("batch_id").limit(30)
+    orphan = clean_sales(raw.join(first_batches, "batch_id", "left_semi").select(*raw.columns)).table
+    orphan.write.parquet(f"{job.data_dir}/chunk=crashed-run")
+    job.run(raw)
+    expected = clean_sales(raw).table
+    loaded = job.table(expected.schema).select(*SALES_COLUMNS)
+    assert loaded.count() == expected.count()
+    assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
