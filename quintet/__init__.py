@@ -7,4 +7,4 @@ lazy Spark DataFrame transformation; jobs that persist tables write them under a
 folder the caller names (by default the session's ``spark.checkpoint.dir``).
 """
 
-__all__ = ["contracts"]
+__all__ = ["contracts", "functions", "operators", "plans", "queries", "sources", "streaming"]
