@@ -110,3 +110,24 @@ def test_clusters_cover_every_customer(sales):
     customers = sales.where("cliente IS NOT NULL").select("cliente").distinct().count()
     assert clusters.count() == customers
     assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2}
+
+
+def test_forecast_matches_a_numpy_fit(sales):
+    import numpy as np
+
+    from quintet.plans.metrics import monthly_revenue_by_country
+
+    series = {}
+    for r in monthly_revenue_by_country(sales).where("revenue IS NOT NULL").collect():
+        x = int(r.month[:4]) * 12 + int(r.month[5:7]) - 24265
+        series.setdefault(key(r.country), []).append((x, r.revenue))
+    got = models.monthly_revenue_forecast(sales, horizon=2).collect()
+    for r in got:
+        pts = sorted(series[key(r.country)])
+        xs, ys = np.array([p[0] for p in pts], float), np.array([p[1] for p in pts], float)
+        slope, intercept = np.polyfit(xs, ys, 1)
+        step_x = int(r.month[:4]) * 12 + int(r.month[5:7]) - 24265
+        assert step_x > xs.max()
+        assert r.slope == pytest.approx(slope, rel=1e-6, abs=1e-6)
+        assert r.forecast_revenue == pytest.approx(intercept + slope * step_x, rel=1e-6, abs=1e-3)
+        assert r.months_used == len(pts)
