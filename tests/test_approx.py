@@ -131,3 +131,11 @@ def test_forecast_matches_a_numpy_fit(sales):
         assert r.slope == pytest.approx(slope, rel=1e-6, abs=1e-6)
         assert r.forecast_revenue == pytest.approx(intercept + slope * step_x, rel=1e-6, abs=1e-3)
         assert r.months_used == len(pts)
+
+
+def test_clusters_are_reproducible_and_separate_revenue(sales):
+    a = {r.cliente: r.cluster for r in models.customer_value_clusters(sales, k=3, seed=5).collect()}
+    b = models.customer_value_clusters(sales, k=3, seed=5)
+    assert a == {r.cliente: r.cluster for r in b.collect()}
+    means = [r[1] for r in b.groupBy("cluster").agg(F.avg(F.log1p(F.greatest("revenue", F.lit(0.0))))).collect()]
+    assert max(means) > min(means)
