@@ -7,6 +7,7 @@ never damages the previous version and nothing is ever deleted.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,6 +24,8 @@ from quintet.plans.sales import SALES_COLUMNS, clean_sales
 from quintet.sources.store import TableStore
 from quintet.sources.tables import read_raw
 
+LOG = logging.getLogger(__name__)
+
 
 def cleaned_tables(spark: SparkSession, folder: str, observations: dict[str, Observation] | None = None) -> dict[str, Cleaned]:
     """The four cleaned tables a dashboard reads, keyed by table name. With
@@ -274,3 +277,21 @@ class RateTable:
         merged = fx.merge_rates(self.current(), incoming)
         self.store.write(merged.coalesce(1), self.table)
         return self.current()
+
+
+def build_fx_rates_job(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Build the monthly quote table from the landed responses. Rejected responses
+    are written to ``fx_rejects`` and logged (they are not retried), and the
+    months of the 2022–2023 collector calendar without any accepted response are
+    written to ``fx_missing_months``. Returns the quote table."""
+    responses = read_raw(spark, folder, "fx_responses")
+    rejects_dir = store.write(fx.rejected_responses(responses), "fx_rejects")
+    missing_dir = store.write(fx.missing_months(spark, responses), "fx_missing_months")
+    by_outcome = spark.read.parquet(rejects_dir).groupBy("outcome").count().collect()
+    missing = spark.read.parquet(missing_dir).count()
+    LOG.warning(
+        "exchange-rate responses rejected (not retried): %s; calendar months without an accepted response: %d",
+        {r["outcome"]: r["count"] for r in by_outcome},
+        missing,
+    )
+    return fx.build_fx_rates(responses)

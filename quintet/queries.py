@@ -229,7 +229,9 @@ def fx_response_triage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return fx.build_fx_rates(_responses(spark, folder))
+    """The quote table; rejected responses and uncovered months are written and
+    logged on the way."""
+    return loads.build_fx_rates_job(spark, folder, _store(spark))
 
 
 def clean_fx_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -170,3 +170,16 @@ def test_incremental_load_ignores_a_chunk_that_never_committed(spark, sf0001, sc
     loaded = job.table(expected.schema).select(*SALES_COLUMNS)
     assert loaded.count() == expected.count()
     assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
+
+
+def test_build_fx_rates_job_records_rejects_and_missing_months(spark, sf0001, scratch_dir):
+    from quintet.plans import fx
+
+    store = TableStore(spark, scratch_dir)
+    responses = read_raw(spark, sf0001, "fx_responses")
+    quotes = loads.build_fx_rates_job(spark, sf0001, store)
+    assert multiset(quotes) == multiset(fx.build_fx_rates(responses))
+    assert store.read("fx_rejects").count() == fx.rejected_responses(responses).count()
+    accepted = {r.request_date for r in fx.triage_responses(responses).where("outcome = 'ok'").collect()}
+    missing = {r.month for r in store.read("fx_missing_months").collect()}
+    assert missing == {m for m in (f"{y}-{mo:02d}-01" for y in (2022, 2023) for mo in range(1, 13)) if m not in accepted}
