@@ -97,9 +97,9 @@ def amount_identity_check(sales: DataFrame, tolerance: float = 0.005) -> DataFra
     )
     keep = [*SALES_AMOUNTS, "pais", "produto"]
     return (
-        complete.select(checks.alias("__checks"), *keep)
-        .where(F.size("__checks") > 0)
-        .select(F.inline("__checks"), *keep)
+        complete.select(checks.alias("__failed"), *keep)
+        .where(F.size("__failed") > 0)
+        .select(F.inline("__failed"), *keep)
     )
 
 
