@@ -183,3 +183,16 @@ def test_build_fx_rates_job_records_rejects_and_missing_months(spark, sf0001, sc
     accepted = {r.request_date for r in fx.triage_responses(responses).where("outcome = 'ok'").collect()}
     missing = {r.month for r in store.read("fx_missing_months").collect()}
     assert missing == {m for m in (f"{y}-{mo:02d}-01" for y in (2022, 2023) for mo in range(1, 13)) if m not in accepted}
+
+
+def test_failed_write_leaves_previous_version_current(spark, scratch_dir):
+    import pytest
+
+    store = TableStore(spark, scratch_dir)
+    store.write(spark.range(4), "t")
+    before = store.current("t")
+    failing = spark.range(1000).repartition(4).select(F.assert_true(F.col("id") < 500).alias("ok"), "id")
+    with pytest.raises(Exception):
+        store.write(failing, "t")
+    assert store.current("t") == before
+    assert store.read("t").count() == 4
