@@ -464,3 +464,34 @@ def sales_in_usd(sales: DataFrame, rates: DataFrame, currencies: dict[str, str]
         "month", "country", "currency", "revenue_local", rate.alias("rate"),
         safe_ratio(F.col("revenue_local"), rate).alias("revenue_usd"),
     )
+
+
+def sales_in_usd_by_segment(sales: DataFrame, rates: DataFrame, currencies: dict[str, str] | None = None) -> DataFrame:
+    """Monthly revenue in US dollars per customer segment over the five sales
+    countries: each (month, country, segment) revenue is converted with that
+    month's first-day rate of the country's currency, then summed per segment.
+    ``converted_share`` is the part of the segment's local revenue that had a
+    rate (revenue without one is left out of ``revenue_usd``)."""
+    currencies = currencies or SALES_COUNTRY_CURRENCY
+    mapping = F.create_map(*[F.lit(x) for kv in currencies.items() for x in kv])
+    per = (
+        _dated(sales)
+        .where(F.col("pais").isin(list(currencies)))
+        .groupBy("month", F.col("pais").alias("country"), F.col("tipos_de_clientes").alias("segment"))
+        .agg(F.sum(NET).alias("revenue_local"))
+        .withColumn("currency", mapping[F.col("country")])
+    )
+    usd = rates.where(F.col("base") == "USD").select(
+        F.col("data").alias("rate_month"), F.col("moeda").alias("rate_currency"), F.col("taxa").alias("quoted")
+    )
+    cond = (month_start_text(F.col("month")) == F.col("rate_month")) & (F.col("currency") == F.col("rate_currency"))
+    rate = F.when(F.col("currency") == "USD", F.lit(1.0)).otherwise(F.col("quoted"))
+    converted = per.join(usd, cond, "left").withColumn("usd", safe_ratio(F.col("revenue_local"), rate))
+    agg = converted.groupBy("month", "segment").agg(
+        F.sum("usd").alias("revenue_usd"),
+        F.sum(F.when(F.col("usd").isNotNull(), F.col("revenue_local"))).alias("converted_local"),
+        F.sum("revenue_local").alias("revenue_local"),
+    )
+    return agg.select(
+        "month", "segment", "revenue_usd", safe_ratio(F.col("converted_local"), F.col("revenue_local")).alias("converted_share")
+    )

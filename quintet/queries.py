@@ -272,6 +272,10 @@ def sales_in_usd(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.sales_in_usd(_sales(spark, folder), _current_rates(spark, folder))
 
 
+def sales_in_usd_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.sales_in_usd_by_segment(_sales(spark, folder), _current_rates(spark, folder))
+
+
 # --- countries, currencies and indicators --------------------------------------
 
 

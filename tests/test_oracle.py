@@ -46,6 +46,7 @@ PAIRS = {
     "discount_rate_by_product_segment": (
         q.discount_rate_by_product_segment, sales_sql.DISCOUNT_RATE_BY_PRODUCT_SEGMENT_SQL),
     "sales_in_usd": (q.sales_in_usd, fx_sql.SALES_IN_USD_SQL),
+    "sales_in_usd_by_segment": (q.sales_in_usd_by_segment, fx_sql.SALES_IN_USD_BY_SEGMENT_SQL),
     "revenue_share_by_country_month": (q.revenue_share_by_country_month, sales_sql.REVENUE_SHARE_BY_COUNTRY_MONTH_SQL),
     "refund_summary": (q.refund_summary, sales_sql.REFUND_SUMMARY_SQL),
     "product_monthly_profit": (q.product_monthly_profit, sales_sql.PRODUCT_MONTHLY_PROFIT_SQL),
@@ -107,7 +108,7 @@ ODD_CHECKS = ("clean_sales", "monthly_kpis", "customer_concentration", "customer
               "top_three_products_per_country", "customer_revenue_ranking", "unresolved_indicator_countries",
               "cleaned_tables_null_profile", "country_year_context", "sales_in_usd", "incremental_sales_load",
               "stream_monthly_revenue_by_country", "export_sales_partitions", "refresh_all_tables",
-              "sales_country_currency_check")
+              "sales_country_currency_check", "sales_in_usd_by_segment")
 
 
 @pytest.mark.parametrize("name", ODD_CHECKS)
