@@ -1,5 +1,7 @@
 """Runnable jobs: one function per query, each taking a SparkSession and the
-folder holding the landed tables, and returning a lazy DataFrame.
+folder holding the landed tables, and returning a lazy DataFrame. The README's
+query catalogue says what each one returns; the functions they call in
+``quintet.plans`` document how.
 
 Jobs that write tables put them in a :class:`quintet.sources.TableStore` rooted
 at the session's shared checkpoint folder.
@@ -12,14 +14,12 @@ from pyspark.sql import functions as F
 
 from quintet.contracts import SALES_CONTRACT, SALES_COUNTRY_CURRENCY
 from quintet.operators import calendar, columns
-
 from quintet.plans import approx, fx, geo, indicators, loads, metrics, models, quality
-from quintet.plans.sales import clean_sales_job, dedup_sales
+from quintet.plans.sales import clean_sales_job, cleaned_sales, dedup_sales
 from quintet.plans.sales import sales_for_period as _sales_for_period
 from quintet.sources.store import TableStore
 from quintet.sources.tables import read_raw
 from quintet.streaming import fx_stream, sales_stream
-from quintet.plans.sales import cleaned_sales
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
