@@ -6,9 +6,11 @@ Each function takes the session and the folder that holds ``documents.parquet``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quintet.llm import quality_rules, sharding
+from quintet.llm import bpe, grid_join, html_text, packing, quality_rules, resampling, sharding, simhash, token_store
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +25,43 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The size-bounded shard of every document."""
     return sharding.assign_shards(_table(spark, folder, "documents"), max_bytes=32 << 20)
+
+
+def word_vocabulary() -> str:
+    """The word-level vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of ids and decoded text of every document."""
+    return bpe.round_trip_digests(_table(spark, folder, "documents"), word_vocabulary())
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in a binary token store."""
+    return token_store.stored_token_digests(_table(spark, folder, "documents"), word_vocabulary())
+
+
+def selected_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance weight of every document and whether it is kept."""
+    return resampling.select_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The training sequence and position of every document."""
+    return packing.pack_documents(packing.token_counts(_table(spark, folder, "documents"), word_vocabulary()))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(_table(spark, folder, "pages"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return grid_join.link_vectors(_table(spark, folder, "embeddings"))
