@@ -157,6 +157,9 @@ def cleaned_documents(docs: DataFrame, text_col: str = "text", length_col: str |
     """The kept documents with the columns of ``docs``: their text without the
     failed lines and, where ``length_col`` is named, its new length."""
     new = {text_col: F.col("clean_text")} | ({length_col: F.length("clean_text").cast("long")} if length_col else {})
-    return with_verdict(docs, text_col).where("kept").select(
+    # The row number keeps the optimizer from moving the filter below the columns that
+    # the verdict is made of, where each use of a column would compute it again.
+    judged = with_verdict(docs, text_col).withColumn("number", F.monotonically_increasing_id())
+    return judged.where("kept and number >= 0").select(
         *[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns]
     )
