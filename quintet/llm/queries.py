@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quintet.llm import bpe, grid_join, html_text, packing, quality_rules, resampling, sharding, simhash, token_store
+from quintet.llm import bpe, grid_join, html_text, lattice_lm, packing, quality_rules, resampling, sharding, simhash, token_store
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +65,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return grid_join.link_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under word counts and under the lattice."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return lattice_lm.score_documents(_table(spark, folder, "documents"), vocabulary)
