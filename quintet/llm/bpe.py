@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import struct
 from collections.abc import Iterator
 
 import ahocorasick
@@ -133,6 +134,10 @@ class PrefixEncoder:
         return [i for piece, _ in cut for i in self.piece(piece)]
 
 
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 _OPEN: dict[str, tuple[WordIds, np.ndarray]] = {}
 
 
@@ -141,7 +146,7 @@ def _encoder(vocabulary: str) -> tuple[WordIds, np.ndarray]:
     if vocabulary not in _OPEN:
         encoder = PrefixEncoder(vocabulary)
         names = np.array([encoder.names.get(i, "").encode() for i in range(max(encoder.names) + 1)], object)
-        _OPEN[vocabulary] = WordIds(lambda words: map(encoder.encode, words)), names
+        _OPEN[vocabulary] = WordIds(lambda words: (packed(encoder.encode(w)) for w in words)), names
     return _OPEN[vocabulary]
 
 

@@ -7,36 +7,40 @@ met, up to a fixed number, which leaves one lookup per word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
 #: Words a worker keeps; the table starts anew when it is full.
 KEPT_WORDS = 1_000_000
+#: Texts whose new words are encoded in one call.
+TEXTS = 500
 
 
 class WordIds(dict):
-    """word (UTF-8) -> its ids as little-endian unsigned 32-bit integers."""
+    """word (UTF-8) -> its ids as little-endian unsigned 32-bit integers.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
+    ``encode`` gives that for a list of words."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         super().__init__()
         self._encode = encode
 
-    def text(self, text: bytes | None) -> bytes:
-        """The ids of a whole text."""
-        words = (text or b"").split()
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
+    def texts(self, texts: Sequence[bytes | None]) -> list[bytes]:
+        """The ids of whole texts. New words of many texts are encoded together."""
+        out: list[bytes] = []
+        for at in range(0, len(texts), TEXTS):
+            some = texts[at : at + TEXTS]
             if len(self) >= KEPT_WORDS:
                 self.clear()
-            new = list({w for w in words if w not in self})
-            for word, ids in zip(new, self._encode([w.decode("utf-8", "replace") for w in new])):
-                self[word] = np.asarray(ids, "<u4").tobytes()
-            return b"".join(map(self.__getitem__, words))
-
-    def texts(self, texts: Iterable[bytes | None]) -> list[bytes]:
-        return [self.text(x) for x in texts]
+            new: set[bytes] = set()
+            for text in some:
+                new.update(set((text or b"").split()).difference(self))
+            if new:
+                words = list(new)
+                self.update(zip(words, self._encode([w.decode("utf-8", "replace") for w in words])))
+            out += [b"".join(map(self.__getitem__, (text or b"").split())) for text in some]
+        return out
 
 
 _OPEN: dict[str, WordIds] = {}
@@ -54,18 +58,20 @@ def library_ids(vocabulary: str) -> WordIds:
         ends = np.zeros(max(names.values()) + 1, bool)
         ends[[i for name, i in names.items() if name.endswith("</w>")]] = True
 
-        def encode(words: list[str]) -> Iterable[list[int]]:
+        def encode(words: list[str]) -> Iterable[bytes]:
             # One call for all: a word of letters ends with one end-of-word token, a mark after it adds another.
             plain = [w for w in words if w.isalpha() or (w[-1] in ".,;:!?" and w[:-1].isalpha())]
-            ids = np.array(tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, np.int64)
+            ids = np.array(tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
             last = np.flatnonzero(ends[ids]) + 1
             upto = np.cumsum([1 if w.isalpha() else 2 for w in plain], dtype=np.int64)
             found = {}
             if len(plain) and len(last) == upto[-1]:
-                found = dict(zip(plain, np.split(ids, last[upto[:-1] - 1])))
-            return (
-                found[w] if w in found else tokenizer.encode(w, add_special_tokens=False).ids for w in words
-            )
+                data, to = ids.tobytes(), (4 * last[upto - 1]).tolist()
+                found = {w: data[a:b] for w, a, b in zip(plain, [0, *to], to)}
+            return (found[w] if w in found else one(w) for w in words)
+
+        def one(word: str) -> bytes:
+            return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
         _OPEN[vocabulary] = WordIds(encode)
     return _OPEN[vocabulary]

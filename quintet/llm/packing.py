@@ -69,8 +69,7 @@ def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        words = library_ids(vocabulary)
-        return pd.Series([len(words.text(x)) // 4 + 1 for x in texts], dtype="int64")
+        return pd.Series([len(x) // 4 + 1 for x in library_ids(vocabulary).texts(texts)], dtype="int64")
 
     return docs.select(F.col(id_col).alias("doc_id"), count(F.col(text_col).cast("binary")).alias("n_tokens"))
 

@@ -20,9 +20,9 @@ from quintet.llm.stored import stored
 
 FEATURES = 1 << 16
 SEED = 7
-#: Counts per feature, on average, that pull the target model towards that of all
-#: text, so that n-grams the labelled documents happen to lack weigh little.
-PRIOR = 100
+#: Counts that pull each feature's ratio towards 1, so that n-grams too rare for the
+#: labelled documents weigh little.
+PRIOR = 20
 
 
 def features(text: bytes | None) -> np.ndarray:
@@ -63,8 +63,8 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
         every[r.feature] += r.every
         target[r.feature] += r.target
     every /= every.sum()
-    prior = PRIOR * FEATURES
-    return np.log((target + prior * every) / (target.sum() + prior) / every)
+    ratio = (target + PRIOR) / (target.sum() * every + PRIOR)
+    return np.log(ratio / (ratio * every).sum())
 
 
 def _border(scores: np.ndarray, good: np.ndarray) -> float:

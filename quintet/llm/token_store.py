@@ -156,7 +156,7 @@ def document_ids(spark, path: str, doc_id: int) -> list[int]:
     document is decompressed."""
     index = spark.read.parquet(f"{path}/blocks")
     at = F.array_position("doc_ids", F.lit(doc_id).cast("long")).cast("int")
-    part = F.expr("substring(data, coalesce(ends[at - 2], 0) + 1, ends[at - 1] - coalesce(ends[at - 2], 0))")
+    part = F.expr("substring(data, coalesce(get(ends, at - 2), 0) + 1, ends[at - 1] - coalesce(get(ends, at - 2), 0))")
     row = index.withColumn("at", at).where("at > 0").select(part.alias("part")).first()
     if row is None:
         raise KeyError(doc_id)
