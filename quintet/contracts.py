@@ -22,6 +22,13 @@ SALES_CONTRACT: dict[str, str] = {
     "ano": "int",
 }
 
+# Other spellings of sales headers, after header normalization.
+SALES_HEADER_FORMS: dict[str, str] = {
+    "país": "pais",
+    "mês": "mes",
+    "valor_total_c/_desconto": "valor_total_c_desconto",
+}
+
 # The five money columns of a sale line.
 SALES_AMOUNTS = ("valor_total", "desconto", "valor_total_c_desconto", "custo_total", "lucro")
 

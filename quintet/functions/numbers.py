@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal amount: optional minus, digits, optional '.' fraction.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Plain digits, for year labels.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 # A JSON-style number written as text (sign, fraction and exponent allowed).
 NUMERIC_TEXT_PATTERN = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"

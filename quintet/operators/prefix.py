@@ -28,6 +28,8 @@ def running_totals(df: DataFrame, order: Sequence[Column], value: str, prefix: s
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__seq", F.monotonically_increasing_id())
     )
+    # Partition numbers are used twice; a second sort could cut the ranges elsewhere.
+    ranked = ranked.checkpoint(eager=True)
     per_part = ranked.groupBy("__part").agg(F.sum(value).alias("__psum"), F.count(F.lit(1)).alias("__pcount"))
     # Windows over the per-partition table: one row per range partition.
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

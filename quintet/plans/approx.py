@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quintet.operators.heavy import heavy_hitters
 
 
 def approx_distinct_customers_by_country(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -32,22 +33,22 @@ def approx_net_amount_quantiles_by_product(sales: DataFrame, accuracy: int = 10_
     return agg.select("product", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def approx_heavy_customers(sales: DataFrame, share: float = 0.02, capacity: int = 1000) -> DataFrame:
-    """Customers holding at least ``share`` of all rows, from mergeable Misra–Gries
-    summaries instead of an exact count per customer. With ``capacity`` counters
-    an estimate is low by at most N/(capacity+1); keeping estimates at or above
-    0.75·share·N returns every customer at or above share·N and none below
-    half of it (capacity must be at least 4/share)."""
-    if capacity + 1 < 4 / share:
-        raise ValueError("capacity must be at least 4/share for the output guarantee")
-    # The merged summary is small (at most ``capacity`` rows per input partition);
-    # a reliable checkpoint materializes it once in the shared checkpoint folder so
-    # taking N from it and filtering it do not rescan the sales.
-    summary = heavy_hitters(sales, "cliente", capacity).checkpoint(eager=True)
-    total = summary.where(F.col("is_total")).agg(F.sum("estimated")).scalar()
+def approx_heavy_customers(sales: DataFrame, share: float = 0.02, capacity: int = 10_000) -> DataFrame:
+    """Customers holding at least ``share`` of all rows, from one frequent-items
+    sketch per task instead of an exact count per customer. With ``capacity``
+    tracked customers an estimate is off by at most 3.5·N/capacity; keeping
+    estimates at or above 0.75·share·N returns every customer at or above share·N
+    and none below half of it (capacity must be at least 14/share)."""
+    if capacity < 14 / share:
+        raise ValueError("capacity must be at least 14/share for the output guarantee")
+    found = sales.agg(
+        F.count("*").alias("total"),
+        F.expr(f"approx_top_k(cliente, {min(capacity, math.ceil(2 / share))}, {capacity})").alias("top"),
+    )
     return (
-        summary.where(~F.col("is_total") & (F.col("estimated") >= F.lit(0.75 * share) * total))
-        .select(F.col("value").alias("cliente"), F.col("estimated").cast("bigint").alias("estimated_rows"))
+        found.select("total", F.inline("top").alias("cliente", "estimated_rows"))
+        .where(F.col("cliente").isNotNull() & (F.col("estimated_rows") >= F.lit(0.75 * share) * F.col("total")))
+        .select("cliente", F.col("estimated_rows").cast("bigint").alias("estimated_rows"))
     )
 
 

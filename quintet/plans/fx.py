@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quintet.contracts import FX_CONTRACT, FX_FIRST_MONTH, FX_LAST_MONTH, SALES_CURRENCIES
-from quintet.functions.numbers import parse_numeric_text
+from quintet.functions.numbers import parse_numeric_text, safe_ratio
 from quintet.operators.calendar import month_spine
 from quintet.plans.cleaning import Cleaned, clean_table
 
@@ -35,7 +35,9 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     object), else 'ok' (an empty ``quotes`` is still 'ok'). Rates are parsed as
     text so one quoted or odd rate cannot null the whole map."""
     envelope = F.from_json(F.col("body"), ENVELOPE_SCHEMA)
-    is_object = F.json_object_keys(F.col("body")).isNotNull()
+    # Inside brackets, text after the object or a second value no longer parses as one element.
+    alone = F.size(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).cast("array<variant>")) == 1
+    is_object = F.json_object_keys(F.col("body")).isNotNull() & F.coalesce(alone, F.lit(False))
     parsed = responses.withColumn("__env", envelope)
     outcome = (
         F.when(F.col("status").isNull(), F.lit("missing"))
@@ -195,7 +197,7 @@ def month_over_month_change(current: DataFrame) -> DataFrame:
         F.lag("taxa").over(w).alias("previous_rate"),
     )
     return lagged.where(F.col("prev_month") == _previous_month(F.col("month"))).select(
-        "moeda", "month", "rate", "previous_rate", (F.col("rate") / F.col("previous_rate") - 1).alias("change")
+        "moeda", "month", "rate", "previous_rate", (safe_ratio(F.col("rate"), F.col("previous_rate")) - 1).alias("change")
     )
 
 
@@ -214,7 +216,7 @@ def cross_rates(current: DataFrame, currencies=SALES_CURRENCIES) -> DataFrame:
             F.struct(
                 F.lit(a).alias("from_currency"),
                 F.lit(b).alias("to_currency"),
-                (F.col(f"r_{b}") / F.col(f"r_{a}")).alias("rate"),
+                safe_ratio(F.col(f"r_{b}"), F.col(f"r_{a}")).alias("rate"),
                 (F.col(f"r_{a}").isNotNull() & F.col(f"r_{b}").isNotNull()).alias("ok"),
             )
             for a in currencies

@@ -99,14 +99,14 @@ SALES_IN_USD_SQL = over_sales(
 SALES_IN_USD_BY_SEGMENT_SQL = over_sales(f"""
 , per AS (SELECT strftime(data, '%Y-%m') AS month, pais AS country, tipos_de_clientes AS segment,
                  sum(valor_total_c_desconto) AS revenue_local
-          FROM s WHERE data IS NOT NULL AND pais IN ('brasil', 'argentina', 'uruguai', 'chile', 'eua') GROUP BY 1, 2, 3),
+          FROM s WHERE data IS NOT NULL GROUP BY 1, 2, 3),
 c AS (SELECT * FROM (VALUES ('brasil', 'BRL'), ('argentina', 'ARS'), ('uruguai', 'UYU'), ('chile', 'CLP'), ('eua', 'USD'))
       v(country, currency)),
 u AS ({USD_RATES}),
 conv AS (SELECT per.month, per.segment, per.revenue_local,
                 CASE WHEN (CASE WHEN c.currency = 'USD' THEN 1.0 ELSE u.taxa END) <> 0
                      THEN per.revenue_local / (CASE WHEN c.currency = 'USD' THEN 1.0 ELSE u.taxa END) END AS usd
-         FROM per JOIN c ON per.country = c.country
+         FROM per LEFT JOIN c ON per.country = c.country
          LEFT JOIN u ON u.data = per.month || '-01' AND u.moeda = c.currency)
 SELECT month, segment, sum(usd) AS revenue_usd,
        CASE WHEN sum(revenue_local) <> 0

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quintet.contracts import COUNTRY_CURRENCY_CONTRACT, FX_CONTRACT, INDICATOR_CONTRACT, SALES_CONTRACT
+from quintet.operators.joins import join_on_keys
 from quintet.operators.profile import null_profile_long
 from quintet.plans import fx, geo, indicators
 from quintet.plans.cleaning import Cleaned, clean_table
@@ -145,7 +146,7 @@ class IncrementalSalesLoad:
 
     COMMIT_SCHEMA = "batch_id bigint, loaded_at timestamp_ntz, rows bigint"
 
-    def __init__(self, spark: SparkSession, root: str, batches_per_commit: int = 1_000_000):
+    def __init__(self, spark: SparkSession, root: str, batches_per_commit: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.batches_per_commit = batches_per_commit
@@ -183,7 +184,7 @@ class IncrementalSalesLoad:
         """Load pending batches, at most ``max_commits`` commits in this run (None:
         all). Returns the commit records of every committed batch."""
         pending = raw.select("batch_id", "loaded_at").groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at"))
-        pending = pending.join(self.commits().select("batch_id"), "batch_id", "left_anti")
+        pending = join_on_keys(pending, self.commits().select("batch_id"), ["batch_id"], "left_anti")
         order = Window.orderBy("loaded_at", "batch_id")
         # One row per pending batch: the numbering window runs over batch ids only.
         numbered = pending.withColumn("chunk_no", F.floor((F.row_number().over(order) - 1) / self.batches_per_commit))
@@ -196,7 +197,7 @@ class IncrementalSalesLoad:
         for chunk_no in chunks:
             chunk = f"{uuid.uuid4().hex}"
             members = numbered.where(F.col("chunk_no") == chunk_no).select("batch_id")
-            rows = raw.join(members, "batch_id", "left_semi").select(*raw.columns)
+            rows = join_on_keys(raw, members, ["batch_id"], "left_semi").select(*raw.columns)
             cleaned = clean_sales(rows).table
             cleaned.write.mode("errorifexists").parquet(f"{self.data_dir}/chunk={chunk}")
             written = self.spark.read.parquet(f"{self.data_dir}/chunk={chunk}")
@@ -208,7 +209,7 @@ class IncrementalSalesLoad:
 
 
 def incremental_sales_load(spark: SparkSession, raw: DataFrame, root: str, max_commits: int | None = None,
-                           batches_per_commit: int = 1_000_000) -> DataFrame:
+                           batches_per_commit: int = 50) -> DataFrame:
     return IncrementalSalesLoad(spark, root, batches_per_commit).run(raw, max_commits)
 
 
@@ -275,7 +276,7 @@ class RateTable:
     def upsert(self, run_responses: DataFrame) -> DataFrame:
         incoming = fx.fx_rates_upsert(run_responses)
         merged = fx.merge_rates(self.current(), incoming)
-        self.store.write(merged.coalesce(1), self.table)
+        self.store.write(merged.repartition(1), self.table)
         return self.current()
 
 

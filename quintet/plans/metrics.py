@@ -467,16 +467,15 @@ def sales_in_usd(sales: DataFrame, rates: DataFrame, currencies: dict[str, str]
 
 
 def sales_in_usd_by_segment(sales: DataFrame, rates: DataFrame, currencies: dict[str, str] | None = None) -> DataFrame:
-    """Monthly revenue in US dollars per customer segment over the five sales
-    countries: each (month, country, segment) revenue is converted with that
-    month's first-day rate of the country's currency, then summed per segment.
-    ``converted_share`` is the part of the segment's local revenue that had a
-    rate (revenue without one is left out of ``revenue_usd``)."""
+    """Monthly revenue in US dollars per customer segment: each (month, country,
+    segment) revenue is converted with that month's first-day rate of the
+    country's currency, then summed per segment. ``converted_share`` is the part
+    of all the segment's local revenue that had a rate; revenue without one, and
+    that of country labels without a known currency, is left out of ``revenue_usd``."""
     currencies = currencies or SALES_COUNTRY_CURRENCY
     mapping = F.create_map(*[F.lit(x) for kv in currencies.items() for x in kv])
     per = (
         _dated(sales)
-        .where(F.col("pais").isin(list(currencies)))
         .groupBy("month", F.col("pais").alias("country"), F.col("tipos_de_clientes").alias("segment"))
         .agg(F.sum(NET).alias("revenue_local"))
         .withColumn("currency", mapping[F.col("country")])

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quintet.functions.numbers import safe_ratio
+from quintet.contracts import PERIOD_END
 from quintet.plans.metrics import monthly_revenue_by_country
+from quintet.plans.sales import sales_for_period
 
 
 def _month_index(month) -> Column:
@@ -17,16 +19,16 @@ def _month_index(month) -> Column:
 
 
 def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3, z: float = 1.96) -> DataFrame:
-    """Revenue forecast for the ``horizon`` months after each country's last month,
-    from its least-squares linear trend over the monthly series, with a band of
-    ``z`` residual standard errors. Countries with fewer than three months get
-    no forecast. The fit runs as windows over each country's monthly rows (a
+    """Revenue forecast for the ``horizon`` months after the analysis period, from each
+    country's least-squares linear trend over its months in the period, with a band
+    of ``z`` residual standard errors. Countries with fewer than three months have
+    NULL for all of these. The fit runs as windows over each country's monthly rows (a
     calendar-bounded set), so the sales are aggregated once.
 
     Output: country, month, forecast_revenue, lower, upper, months_used, slope.
     """
     points = (
-        monthly_revenue_by_country(sales)
+        monthly_revenue_by_country(sales_for_period(sales))
         .where(F.col("revenue").isNotNull())
         .select("country", _month_index(F.col("month")).cast("double").alias("x"), F.col("revenue").alias("y"))
     )
@@ -38,29 +40,28 @@ def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3, z: float = 1.96
         F.count(F.lit(1)).over(series).alias("n"),
         F.regr_slope("y", "x").over(series).alias("slope"),
         F.regr_intercept("y", "x").over(series).alias("intercept"),
-        F.max("x").over(series).alias("last_x"),
         F.regr_sxx("y", "x").over(series).alias("sxx"),
         F.avg("x").over(series).alias("mean_x"),
     )
     model = (
-        fitted.groupBy("country", "n", "slope", "intercept", "last_x", "sxx", "mean_x")
+        fitted.groupBy("country", "n", "slope", "intercept", "sxx", "mean_x")
         .agg(F.sum(F.pow(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")), 2)).alias("sse"))
-        .where(F.col("n") >= 3)
     )
+    enough = F.col("n") >= 3
     ahead = model.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    x = F.col("last_x") + F.col("step")
-    se = F.sqrt(F.col("sse") / (F.col("n") - 2) * (1 + 1 / F.col("n") + F.pow(x - F.col("mean_x"), 2) / F.col("sxx")))
+    x = _month_index(F.lit(PERIOD_END)) - 1 + F.col("step")
+    se = F.sqrt(F.col("sse") / F.greatest(F.col("n") - 2, F.lit(1)) * (1 + 1 / F.col("n") + F.pow(x - F.col("mean_x"), 2) / F.nullif("sxx", F.lit(0.0))))
     forecast = F.col("intercept") + F.col("slope") * x
     month_no = x.cast("int") + 24265 - 1
     month = F.format_string("%04d-%02d", F.floor(month_no / 12).cast("int"), (month_no % 12 + 1).cast("int"))
     return ahead.select(
         "country",
         month.alias("month"),
-        forecast.alias("forecast_revenue"),
-        (forecast - F.lit(z) * se).alias("lower"),
-        (forecast + F.lit(z) * se).alias("upper"),
+        F.when(enough, forecast).alias("forecast_revenue"),
+        F.when(enough, forecast - F.lit(z) * se).alias("lower"),
+        F.when(enough, forecast + F.lit(z) * se).alias("upper"),
         F.col("n").cast("bigint").alias("months_used"),
-        "slope",
+        F.when(enough, F.col("slope")).alias("slope"),
     )
 
 

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quintet.contracts import PERIOD_END, PERIOD_START, SALES_CONTRACT
+from quintet.contracts import PERIOD_END, PERIOD_START, SALES_CONTRACT, SALES_HEADER_FORMS
+from quintet.operators.columns import normalize_columns
 from quintet.plans.cleaning import Cleaned, clean_table
 from quintet.sources.store import TableStore
 from quintet.sources.tables import read_raw
@@ -18,6 +19,13 @@ SALES_COLUMNS = (
 )
 
 
+def plain_headers(raw: DataFrame) -> DataFrame:
+    """Standard column names for an export, whether its headers are written plainly
+    or with accents and signs ('País', 'Mês', 'Valor Total c/ Desconto')."""
+    named = normalize_columns(raw)
+    return named.toDF(*[SALES_HEADER_FORMS.get(c, c) for c in named.columns])
+
+
 def clean_sales(raw: DataFrame) -> Cleaned:
     """Clean the raw sales export, keeping every row.
 
@@ -25,7 +33,7 @@ def clean_sales(raw: DataFrame) -> Cleaned:
     the three ISO layouts, ``ano`` an int from plain digits; every string column
     is trimmed of U+0020 and lower-cased. ``batch_id`` and ``loaded_at`` pass
     through."""
-    return clean_table(raw, SALES_CONTRACT)
+    return clean_table(plain_headers(raw), SALES_CONTRACT)
 
 
 def cleaned_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +47,7 @@ def clean_sales_job(spark: SparkSession, folder: str, store: TableStore) -> tupl
     same scan that writes the table. Returns the written table and the profile
     (column name to missing count)."""
     profile = Observation(f"sales_null_profile_{uuid.uuid4().hex[:6]}")
-    cleaned = clean_table(read_raw(spark, folder, "billing_raw"), SALES_CONTRACT, observation=profile)
+    cleaned = clean_table(plain_headers(read_raw(spark, folder, "billing_raw")), SALES_CONTRACT, observation=profile)
     store.write(cleaned.table, "sales", partition_by=["ano"])
     written = store.read("sales", schema=cleaned.table.schema).select(*SALES_COLUMNS)
     return written, profile.get

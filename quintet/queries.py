@@ -9,6 +9,8 @@ at the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -363,6 +365,12 @@ def _store(spark: SparkSession) -> TableStore:
     return TableStore(spark)
 
 
+def _state_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a job keeps its progress over one input folder: the same for each call,
+    so that the next one resumes there."""
+    return _store(spark).path(f"{job}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}")
+
+
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the export and write the sales table partitioned by ano; returns the
     written table."""
@@ -378,8 +386,7 @@ def export_sales_partitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_sales_load(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark)
-    return loads.incremental_sales_load(spark, _raw_sales(spark, folder), store.path(f"incremental_sales/{store.run_id}"))
+    return loads.incremental_sales_load(spark, _raw_sales(spark, folder), _state_dir(spark, "incremental_sales", folder))
 
 
 def refresh_all_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,32 +427,31 @@ def customer_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming ------------------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    store = _store(spark)
-    base = store.path(f"{job}/{store.run_id}")
+def _stream_dirs(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
+    base = _state_dir(spark, job, folder)
     return f"{base}/output", f"{base}/checkpoint"
 
 
 def stream_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    sink, checkpoint = _stream_dirs(spark, "stream_clean_sales")
+    sink, checkpoint = _stream_dirs(spark, "stream_clean_sales", folder)
     sales_stream.run_clean_sales(spark, folder, sink, checkpoint)
     return sales_stream.read_clean_sales_sink(spark, sink)
 
 
 def stream_monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    results, checkpoint = _stream_dirs(spark, "stream_monthly_revenue_by_country")
+    results, checkpoint = _stream_dirs(spark, "stream_monthly_revenue_by_country", folder)
     sales_stream.run_monthly_revenue_by_country(spark, folder, results, checkpoint)
     return sales_stream.read_monthly_results(spark, results)
 
 
 def stream_negative_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    sink, checkpoint = _stream_dirs(spark, "stream_negative_alerts")
+    sink, checkpoint = _stream_dirs(spark, "stream_negative_alerts", folder)
     sales_stream.run_negative_alerts(spark, folder, sink, checkpoint)
     return sales_stream.read_alerts_sink(spark, sink)
 
 
 def stream_fx_latest_rates(spark: SparkSession, folder: str) -> DataFrame:
-    rates, checkpoint = _stream_dirs(spark, "stream_fx_latest_rates")
+    rates, checkpoint = _stream_dirs(spark, "stream_fx_latest_rates", folder)
     rejects = f"{rates}-rejects"
     fx_stream.run_fx_latest_rates(spark, folder, rates, rejects, checkpoint)
     return fx_stream.read_rates(spark, rates)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quintet.plans import fx
 from quintet.sources.tables import read_raw_stream
-from quintet.streaming.snapshots import committed, snapshot_before, write_snapshot
+from quintet.streaming.snapshots import committed, finish, snapshot_before, write_snapshot
 
 RATES_SCHEMA = "data string, base string, moeda string, taxa double, fetched_at timestamp_ntz, request_id bigint"
 REJECTS_SCHEMA = (
@@ -32,16 +32,18 @@ def run_fx_latest_rates(
 
     def merge(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
+        batch = batch.persist()
         current = snapshot_before(session, rates, RATES_SCHEMA, epoch)
         incoming = fx.fx_rates_upsert(batch)
         merged = fx.merge_rates(current, incoming) if current is not None else incoming
-        write_snapshot(session, rejects, epoch, fx.rejected_responses(batch).coalesce(1))
-        write_snapshot(session, rates, epoch, merged.coalesce(1))
+        write_snapshot(session, rejects, epoch, fx.rejected_responses(batch))
+        write_snapshot(session, rates, epoch, merged.repartition(1))
+        batch.unpersist()
 
     writer = responses.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
-        query.awaitTermination(timeout_s)
+        finish(query, timeout_s)
     return query
 
 

@@ -13,7 +13,7 @@ from quintet.operators.joins import join_on_keys
 from quintet.plans.quality import NEGATIVE_REPORT_COLUMNS
 from quintet.plans.sales import SALES_COLUMNS, clean_sales
 from quintet.sources.tables import read_raw_stream
-from quintet.streaming.snapshots import snapshot_before, write_snapshot
+from quintet.streaming.snapshots import finish, snapshot_before, write_snapshot
 
 MONTHLY_SCHEMA = "month string, country string, rows bigint, revenue double, cost double, profit double"
 
@@ -24,7 +24,7 @@ def _run(writer, available_now: bool, timeout_s: float | None, interval: str = "
     trigger = {"availableNow": True} if available_now else {"processingTime": interval}
     query = writer.trigger(**trigger).start()
     if available_now:
-        query.awaitTermination(timeout_s)
+        finish(query, timeout_s)
     return query
 
 
@@ -109,13 +109,14 @@ def run_monthly_revenue_by_country(
     def upsert(changed: DataFrame, epoch: int) -> None:
         session = changed.sparkSession
         previous = snapshot_before(session, results, MONTHLY_SCHEMA, epoch)
-        changed = changed.select("month", "country", F.col("rows").cast("bigint"), "revenue", "cost", "profit")
+        changed = changed.select("month", "country", F.col("rows").cast("bigint"), "revenue", "cost", "profit").persist()
         if previous is None:
             merged = changed
         else:
             kept = join_on_keys(previous, changed.select("month", "country"), ["month", "country"], "left_anti")
             merged = kept.unionByName(changed)
-        write_snapshot(session, results, epoch, merged.coalesce(1))
+        write_snapshot(session, results, epoch, merged.repartition(1))
+        changed.unpersist()
 
     writer = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, timeout_s)

@@ -49,3 +49,13 @@ def write_snapshot(spark: SparkSession, root: str, epoch: int, df: DataFrame) ->
     if epoch in committed(spark, root):
         return
     df.write.mode("errorifexists").parquet(f"{root}/v-{epoch:012d}-{uuid.uuid4().hex[:8]}")
+
+
+def finish(query, timeout_s: float | None) -> None:
+    """Wait until a query has processed what had landed. A table left partial by a
+    timeout must not pass for finished, so that stops the query and raises."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"stream not finished after {timeout_s} s; a restart resumes from its checkpoint")

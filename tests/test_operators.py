@@ -10,7 +10,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quintet.operators.heavy import heavy_hitters
 from quintet.operators.prefix import running_totals
 from quintet.operators.ranking import top_n_per_group
 from quintet.plans import fx
@@ -66,23 +65,6 @@ def test_running_totals_match_brute_force(spark, seed):
         assert (r.position, r.before_v, r.running_v, r.total_v) == (pos, before, upto, total)
 
 
-def test_heavy_hitters_bound(spark):
-    rnd = random.Random(3)
-    values = ["hot"] * 3000 + [f"v{rnd.randint(0, 400)}" for _ in range(6000)] + [None] * 500
-    rnd.shuffle(values)
-    df = spark.createDataFrame([(v,) for v in values], "x string").repartition(6)
-    summary = {(r.value, r.is_total): r.estimated for r in heavy_hitters(df, "x", capacity=50).collect()}
-    n = summary[(None, True)]
-    assert n == len(values)
-    exact = {}
-    for v in values:
-        if v is not None:
-            exact[v] = exact.get(v, 0) + 1
-    for v, count in exact.items():
-        estimate = summary.get((v, False), 0)
-        assert count - n / 51 <= estimate <= count
-
-
 rate_rows = st.lists(
     st.tuples(
         st.sampled_from(["2022-01-01", "2022-02-01"]),

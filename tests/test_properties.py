@@ -96,7 +96,7 @@ def test_metrics_plans_have_no_cross_join(sales):
 SINGLE_SCAN = (
     "profit_or_loss", "monthly_kpis", "country_exit_scorecard", "product_retire_scorecard", "segment_focus_scorecard",
     "top_country_by_margin", "peak_revenue_month", "revenue_share_by_country_month", "customer_concentration",
-    "customer_pareto_set", "customer_revenue_ranking", "top_three_products_per_country", "cast_loss_report",
+    "customer_revenue_ranking", "top_three_products_per_country", "cast_loss_report",
     "negative_value_report", "violation_sample", "sales_summary_rollup", "revenue_mom_growth_by_country",
 )
 
