@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quintet.llm.stored import stored
 
 #: Words scored where the text is read; rarer ones are joined.
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 100_000
 #: Distinct words a task counts before it passes them on.
 COUNTED_WORDS = 400_000
 #: Words up to this many bytes are scored together, by length.
@@ -173,6 +173,20 @@ def fit_lattice(words: DataFrame, vocabulary: str) -> Lattice:
     return Lattice({p: math.log(n / total) for p, n in counts.items()})
 
 
+def _frequent_from(words: DataFrame) -> int:
+    """The count from which on there are at most ``FREQUENT_WORDS`` words, found in
+    steps of an eighth of a doubling, so few rows reach the driver."""
+    step = F.floor(F.log2("n") * 8).cast("int")
+    sizes = words.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("n")).collect()
+    total, least = 0, 1 << 62
+    for r in sorted(sizes, key=lambda r: -r.step):
+        total += r.words
+        if total > FREQUENT_WORDS:
+            break
+        least = r.n
+    return least
+
+
 def score_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score,
     the base 10 log probabilities under smoothed word counts and under the lattice.
@@ -214,7 +228,7 @@ def score_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", te
         ),
         "word_scores",
     )
-    frequent = known.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "base", "score").toPandas()
+    frequent = known.where(F.col("n") >= _frequent_from(known)).select("word", "base", "score").toPandas()
     table = spark.sparkContext.broadcast(
         ({bytes(w): i for i, w in enumerate(frequent["word"])}, frequent["base"].to_numpy(float), frequent["score"].to_numpy(float))
     )
