@@ -17,13 +17,14 @@ KEPT_WORDS = 1_000_000
 TEXTS = 500
 
 
-class WordIds(dict):
-    """word (UTF-8) -> its ids as little-endian unsigned 32-bit integers.
+class WordIds:
+    """Words (UTF-8) and their ids as little-endian unsigned 32-bit integers.
 
-    ``encode`` gives that for a list of words."""
+    ``encode`` gives the ids for a list of words."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        super().__init__()
+        # A plain dict: against a subclass, a set's difference walks the whole table.
+        self._known: dict[bytes, bytes] = {}
         self._encode = encode
 
     def texts(self, texts: Sequence[bytes | None]) -> list[bytes]:
@@ -31,15 +32,15 @@ class WordIds(dict):
         out: list[bytes] = []
         for at in range(0, len(texts), TEXTS):
             some = texts[at : at + TEXTS]
-            if len(self) >= KEPT_WORDS:
-                self.clear()
+            if len(self._known) >= KEPT_WORDS:
+                self._known.clear()
             new: set[bytes] = set()
             for text in some:
-                new.update(set((text or b"").split()).difference(self))
+                new.update(set((text or b"").split()).difference(self._known))
             if new:
                 words = list(new)
-                self.update(zip(words, self._encode([w.decode("utf-8", "replace") for w in words])))
-            out += [b"".join(map(self.__getitem__, (text or b"").split())) for text in some]
+                self._known.update(zip(words, self._encode([w.decode("utf-8", "replace") for w in words])))
+            out += [b"".join(map(self._known.__getitem__, (text or b"").split())) for text in some]
         return out
 
 
