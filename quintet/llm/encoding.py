@@ -8,6 +8,7 @@ met, up to a fixed number, which leaves one lookup per word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import filterfalse
 
 import numpy as np
 
@@ -23,24 +24,24 @@ class WordIds:
     ``encode`` gives the ids for a list of words."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        # A plain dict: against a subclass, a set's difference walks the whole table.
         self._known: dict[bytes, bytes] = {}
         self._encode = encode
 
     def texts(self, texts: Sequence[bytes | None]) -> list[bytes]:
         """The ids of whole texts. New words of many texts are encoded together."""
         out: list[bytes] = []
+        known = self._known
         for at in range(0, len(texts), TEXTS):
-            some = texts[at : at + TEXTS]
-            if len(self._known) >= KEPT_WORDS:
-                self._known.clear()
+            some = [(text or b"").split() for text in texts[at : at + TEXTS]]
+            if len(known) >= KEPT_WORDS:
+                known.clear()
             new: set[bytes] = set()
-            for text in some:
-                new.update(set((text or b"").split()).difference(self._known))
+            for words in some:
+                new.update(filterfalse(known.__contains__, words))
             if new:
-                words = list(new)
-                self._known.update(zip(words, self._encode([w.decode("utf-8", "replace") for w in words])))
-            out += [b"".join(map(self._known.__getitem__, (text or b"").split())) for text in some]
+                listed = list(new)
+                known.update(zip(listed, self._encode([w.decode("utf-8", "replace") for w in listed])))
+            out += [b"".join(map(known.__getitem__, words)) for words in some]
         return out
 
 
