@@ -29,7 +29,7 @@ _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 #: Byte-level characters: printed bytes stand for themselves, the others follow from U+0100 on.
 BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 #: Pair tests a worker keeps.
-KEPT_PAIRS = 2_000_000
+KEPT_PAIRS = 500_000
 
 
 class PrefixEncoder:
@@ -157,7 +157,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, _ = _encoder(vocabulary)
         for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": words.texts(frame["text"])})
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": list(words.texts(frame["text"]))})
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     return rows.mapInPandas(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")

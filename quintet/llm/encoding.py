@@ -7,13 +7,13 @@ met, up to a fixed number, which leaves one lookup per word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import filterfalse
 
 import numpy as np
 
 #: Words a worker keeps; the table starts anew when it is full.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 #: Texts whose new words are encoded in one call.
 TEXTS = 500
 
@@ -27,9 +27,9 @@ class WordIds:
         self._known: dict[bytes, bytes] = {}
         self._encode = encode
 
-    def texts(self, texts: Sequence[bytes | None]) -> list[bytes]:
-        """The ids of whole texts. New words of many texts are encoded together."""
-        out: list[bytes] = []
+    def texts(self, texts: Sequence[bytes | None]) -> Iterator[bytes]:
+        """The ids of whole texts, one after the other. New words of many texts are
+        encoded together."""
         known = self._known
         for at in range(0, len(texts), TEXTS):
             some = [(text or b"").split() for text in texts[at : at + TEXTS]]
@@ -41,8 +41,8 @@ class WordIds:
             if new:
                 listed = list(new)
                 known.update(zip(listed, self._encode([w.decode("utf-8", "replace") for w in listed])))
-            out += [b"".join(map(known.__getitem__, words)) for words in some]
-        return out
+            for words in some:
+                yield b"".join(map(known.__getitem__, words))
 
 
 _OPEN: dict[str, WordIds] = {}

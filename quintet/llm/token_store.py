@@ -79,13 +79,11 @@ def write_tokens(
         words = library_ids(vocabulary)
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(shared.value) if shared.value else None)
         for frame in frames:
-            ids = [x + closing for x in words.texts(frame["text"])]
-            yield pd.DataFrame(
-                {
-                    "doc_id": frame["doc_id"], "bucket": frame["bucket"], "n": [len(x) // 4 for x in ids],
-                    "data": [packer.compress(_serialized(x)) for x in ids],
-                }
-            )
+            counts, data = [], []
+            for ids in words.texts(frame["text"]):
+                counts.append(len(ids) // 4 + 1)
+                data.append(packer.compress(_serialized(ids + closing)))
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "bucket": frame["bucket"], "n": counts, "data": data})
 
     def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bucket, number, start, size, held = 0, 0, 0, 0, []
