@@ -116,20 +116,16 @@ def export_sales_partitions(
     return written.groupBy("ano").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def sales_validation_quarantine(sales: DataFrame, store: TableStore, table: str = "sales_validated") -> DataFrame:
-    """Split cleaned sales into usable and quarantined rows in one write,
-    partitioned by ``status`` ('accepted' or 'quarantined'); quarantined rows
-    carry their reasons. Returns the quarantined rows as written."""
-    tagged = quarantine_reasons(sales).withColumn(
-        "status", F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("accepted"))
-    )
-    store.write(tagged, table, partition_by=["status"])
-    written = store.read(table, schema=tagged.schema)
-    return written.where(F.col("status") == "quarantined").select(*QUARANTINE_COLUMNS)
-
-
-def accepted_sales(store: TableStore, table: str = "sales_validated") -> DataFrame:
-    return store.read(table).where(F.col("status") == "accepted").drop("status", "reasons")
+def sales_validation_quarantine(
+    sales: DataFrame, store: TableStore, accepted: str = "sales_accepted", quarantine: str = "sales_quarantine"
+) -> DataFrame:
+    """Write usable rows to ``accepted`` and the others, with their reasons, to
+    ``quarantine``. Returns the quarantined rows as written."""
+    tagged = quarantine_reasons(sales)
+    bad = tagged.where(F.size("reasons") > 0)
+    store.write(tagged.where(F.size("reasons") == 0).drop("reasons"), accepted)
+    store.write(bad, quarantine)
+    return store.read(quarantine, schema=bad.schema).select(*QUARANTINE_COLUMNS)
 
 
 class IncrementalSalesLoad:
@@ -216,7 +212,6 @@ def incremental_sales_load(spark: SparkSession, raw: DataFrame, root: str, max_c
 __all__ = [
     "IncrementalSalesLoad",
     "SALES_COLUMNS",
-    "accepted_sales",
     "cleaned_tables",
     "cleaned_tables_null_profile",
     "export_sales_partitions",

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quintet.contracts import PERIOD_END, PERIOD_START, SALES_CONTRACT, SALES_HEADER_FORMS
+from quintet.contracts import AUDIT_COLUMNS, PERIOD_END, PERIOD_START, SALES_CONTRACT, SALES_HEADER_FORMS
+from quintet.operators.audit import negative_rows
 from quintet.operators.columns import normalize_columns
 from quintet.plans.cleaning import Cleaned, clean_table
 from quintet.sources.store import TableStore
@@ -44,13 +45,17 @@ def cleaned_sales(spark: SparkSession, folder: str) -> DataFrame:
 def clean_sales_job(spark: SparkSession, folder: str, store: TableStore) -> tuple[DataFrame, dict]:
     """Clean the sales export and write it as the ``sales`` table, partitioned by
     ``ano``. The before-cast null profile is gathered by ``observe`` during the
-    same scan that writes the table. Returns the written table and the profile
-    (column name to missing count)."""
+    same scan that writes the table and stored as ``sales_null_profile``; the rows
+    with a negative amount are stored as ``sales_negative_rows``. Returns the
+    written table and the profile (column name to missing count)."""
     profile = Observation(f"sales_null_profile_{uuid.uuid4().hex[:6]}")
     cleaned = clean_table(plain_headers(read_raw(spark, folder, "billing_raw")), SALES_CONTRACT, observation=profile)
     store.write(cleaned.table, "sales", partition_by=["ano"])
     written = store.read("sales", schema=cleaned.table.schema).select(*SALES_COLUMNS)
-    return written, profile.get
+    missing = profile.get
+    store.write(spark.createDataFrame(list(missing.items()), "column string, missing long"), "sales_null_profile")
+    store.write(negative_rows(written, AUDIT_COLUMNS), "sales_negative_rows")
+    return written, missing
 
 
 def dedup_sales(raw: DataFrame) -> DataFrame:

@@ -247,7 +247,9 @@ def fx_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fx_rates_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return _current_rates(spark, folder)
+    """Merge the landed responses into the folder's stored rate table; returns the table."""
+    table = f"fx_rates_current/{_folder_key(folder)}"
+    return loads.RateTable(_store(spark), table).upsert(_responses(spark, folder))
 
 
 def fx_monthly_rates_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,10 +367,14 @@ def _store(spark: SparkSession) -> TableStore:
     return TableStore(spark)
 
 
+def _folder_key(folder: str) -> str:
+    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+
+
 def _state_dir(spark: SparkSession, job: str, folder: str) -> str:
     """Where a job keeps its progress over one input folder: the same for each call,
     so that the next one resumes there."""
-    return _store(spark).path(f"{job}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}")
+    return _store(spark).path(f"{job}/{_folder_key(folder)}")
 
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:

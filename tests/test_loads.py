@@ -40,8 +40,9 @@ def test_export_round_trip_keeps_names_types_and_rows(spark, sf0001, scratch_dir
 def test_quarantine_split_covers_every_row(spark, sf0001, scratch_dir):
     sales = clean_sales(read_raw(spark, sf0001, "billing_raw")).table
     store = TableStore(spark, scratch_dir)
-    quarantined = loads.sales_validation_quarantine(sales, store, "validated")
-    accepted = loads.accepted_sales(store, "validated")
+    quarantined = loads.sales_validation_quarantine(sales, store)
+    accepted = store.read("sales_accepted")
+    assert accepted.columns == sales.columns
     assert quarantined.count() + accepted.count() == sales.count()
     assert quarantined.where(F.size("reasons") == 0).count() == 0
     expected = quarantine_reasons(sales).where(F.size("reasons") > 0).count()
@@ -158,6 +159,27 @@ def test_metrics_from_the_stored_table_equal_metrics_from_the_export(spark, sf00
     assert "PartitionFilters: [isnotnull(ano" in plan
 
 
+def test_cleaning_stores_its_reports(spark, sf0001, scratch_dir):
+    from quintet.plans.quality import sales_null_profile
+    from quintet.plans.sales import clean_sales_job
+
+    store = TableStore(spark, scratch_dir)
+    sales, _ = clean_sales_job(spark, sf0001, store)
+    missing = {r.column: r.missing for r in store.read("sales_null_profile").collect()}
+    expected = sales_null_profile(read_raw(spark, sf0001, "billing_raw")).first().asDict()
+    assert expected.items() <= missing.items()
+    rules = {r.rule: r["count"] for r in store.read("sales_negative_rows").groupBy("rule").count().collect()}
+    assert rules == {c: sales.where(F.col(c) < 0).count() for c in ("valor_total", "lucro")}
+
+
+def test_rate_query_keeps_its_table(spark, sf0001):
+    from quintet import queries
+
+    first = queries.fx_rates_upsert(spark, sf0001)
+    again = queries.fx_rates_upsert(spark, sf0001)
+    assert first.count() > 0 and first.exceptAll(again).count() == again.exceptAll(first).count() == 0
+
+
 def test_incremental_load_ignores_a_chunk_that_never_committed(spark, sf0001, scratch_dir):
     raw = read_raw(spark, sf0001, "billing_raw")
     job = loads.IncrementalSalesLoad(spark, f"{scratch_dir}/load", batches_per_commit=100)
