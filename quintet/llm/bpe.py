@@ -28,6 +28,8 @@ END = "\n"
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 #: Byte-level characters: printed bytes stand for themselves, the others follow from U+0100 on.
 BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+#: Words a worker keeps; a new one costs more here than with the library.
+KEPT_WORDS = 700_000
 #: Pair tests a worker keeps.
 KEPT_PAIRS = 500_000
 
@@ -146,7 +148,7 @@ def _encoder(vocabulary: str) -> tuple[WordIds, np.ndarray]:
     if vocabulary not in _OPEN:
         encoder = PrefixEncoder(vocabulary)
         names = np.array([encoder.names.get(i, "").encode() for i in range(max(encoder.names) + 1)], object)
-        _OPEN[vocabulary] = WordIds(lambda words: (packed(encoder.encode(w)) for w in words)), names
+        _OPEN[vocabulary] = WordIds(lambda words: (packed(encoder.encode(w)) for w in words), KEPT_WORDS), names
     return _OPEN[vocabulary]
 
 

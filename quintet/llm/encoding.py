@@ -12,7 +12,7 @@ from itertools import filterfalse
 
 import numpy as np
 
-#: Words a worker keeps; the table starts anew when it is full.
+#: Words a worker keeps unless told otherwise; the table starts anew when it is full.
 KEPT_WORDS = 300_000
 #: Texts whose new words are encoded in one call.
 TEXTS = 500
@@ -23,9 +23,10 @@ class WordIds:
 
     ``encode`` gives the ids for a list of words."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], kept_words: int = KEPT_WORDS):
         self._known: dict[bytes, bytes] = {}
         self._encode = encode
+        self._kept_words = kept_words
 
     def texts(self, texts: Sequence[bytes | None]) -> Iterator[bytes]:
         """The ids of whole texts, one after the other. New words of many texts are
@@ -33,7 +34,7 @@ class WordIds:
         known = self._known
         for at in range(0, len(texts), TEXTS):
             some = [(text or b"").split() for text in texts[at : at + TEXTS]]
-            if len(known) >= KEPT_WORDS:
+            if len(known) >= self._kept_words:
                 known.clear()
             new: set[bytes] = set()
             for words in some:
