@@ -21,8 +21,9 @@ def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def select(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the documents that resemble those labelled as good."""
-    return resampling.selected_rows(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    """Keeps the documents that resemble those labelled as good, judged by all raw documents."""
+    raw = spark.read.parquet(f"{folder}/documents.parquet")
+    return resampling.selected_rows(docs, spark.read.parquet(f"{folder}/labels.parquet"), raw)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,29 +81,38 @@ def _border(scores: np.ndarray, good: np.ndarray) -> float:
     return -np.inf if at == 0 else float(s[at - 1] + s[min(at, len(s) - 1)]) / 2
 
 
-def _drawn(rows: DataFrame, labels: DataFrame, label_col: str, max_labels: int, extra: list[str]) -> DataFrame:
-    """``rows`` (doc_id, text and ``extra``) with log_weight, draw, and good for the
-    labelled documents that the target model hasn't seen; without the text."""
-    sample = F.broadcast(labelled_sample(labels, "doc_id", label_col, max_labels))
-    rows = rows.join(sample, "doc_id", "left")
-    # One half of the labelled documents makes the target model, the other finds the border.
+def _labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, max_labels: int) -> DataFrame:
+    """doc_id, text and, for a labelled document, its label: as ``model`` in the half that
+    makes the target model, as ``border`` in the other half, which finds the border."""
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     model_half = F.xxhash64("doc_id", F.lit(SEED + 1)) % 2 == 0
-    target = rows.select("text", F.when(model_half, F.col("good")).alias("good"))
-    shared = rows.sparkSession.sparkContext.broadcast(log_ratios(target))
+    return rows.join(F.broadcast(labelled_sample(labels, "doc_id", label_col, max_labels)), "doc_id", "left").select(
+        "doc_id", "text", F.when(model_half, F.col("good")).alias("model"), F.when(~model_half, F.col("good")).alias("border")
+    )
+
+
+def _drawn(rows: DataFrame, ratios: Broadcast, extra: list[str]) -> DataFrame:
+    """``rows`` (doc_id, text and ``extra``) with log_weight and draw, without the text."""
 
     @F.pandas_udf("double")
     def weight(texts: pd.Series) -> pd.Series:
-        return pd.Series([float(shared.value[features(x)].sum()) for x in texts], dtype="float64")
+        return pd.Series([float(ratios.value[features(x)].sum()) for x in texts], dtype="float64")
 
     even = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(SEED)), 11) + 0.5) / float(1 << 53)
-    weighed = rows.select("doc_id", *extra, F.when(~model_half, F.col("good")).alias("good"), weight("text").alias("log_weight"))
-    return stored(weighed.withColumn("draw", F.col("log_weight") - F.log(-F.log(even))), "importance")
+    weighed = rows.select("doc_id", *extra, weight("text").alias("log_weight"))
+    return weighed.withColumn("draw", F.col("log_weight") - F.log(-F.log(even)))
+
+
+def _fitted(labelled: DataFrame) -> Broadcast:
+    return labelled.sparkSession.sparkContext.broadcast(log_ratios(labelled.select("text", F.col("model").alias("good"))))
+
 
+def _border_draw(drawn: DataFrame, max_labels: int) -> float:
+    known = drawn.where("border is not null").select("draw", "border").limit(2 * max_labels).toPandas()
+    return _border(known["draw"].to_numpy(float), known["border"].to_numpy(float) == 1)
 
-def _least_draw(drawn: DataFrame, max_labels: int, k: int | None) -> float:
-    if k is None:
-        known = drawn.where("good is not null").select("draw", "good").limit(2 * max_labels).toPandas()
-        return _border(known["draw"].to_numpy(float), known["good"].to_numpy(float) == 1)
+
+def _kth_draw(drawn: DataFrame, k: int) -> float:
     last = drawn.orderBy(F.desc("draw")).select("draw").offset(k - 1).limit(1).first()
     return -np.inf if last is None else last.draw
 
@@ -120,19 +130,26 @@ def select_documents(
     selection cover every document. The noise depends on the id alone. Null and
     empty texts have weight 0. Where labels of one kind are missing, all are kept.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    drawn = _drawn(rows, labels, label_col, max_labels, [])
-    least = _least_draw(drawn, max_labels, k)
+    rows = _labelled(docs, labels, id_col, text_col, label_col, max_labels)
+    drawn = stored(_drawn(rows, _fitted(rows), ["border"]), "importance")
+    least = _border_draw(drawn, max_labels) if k is None else _kth_draw(drawn, k)
     return drawn.select("doc_id", "log_weight", "draw", (F.col("draw") >= F.lit(float(least))).alias("kept"))
 
 
 def selected_rows(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-    max_labels: int = 20_000, k: int | None = None,
+    docs: DataFrame, labels: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+    label_col: str = "quality", max_labels: int = 20_000,
 ) -> DataFrame:
-    """The rows of ``docs`` that :func:`select_documents` keeps."""
+    """The rows of ``docs`` whose draw exceeds the border, as in :func:`select_documents`.
+
+    Both models and the border come from ``known``, the documents as they were before
+    any selection: once others have removed most bad documents, the few labels left
+    in ``docs`` say nothing about where bad ones begin.
+    """
+    labelled = _labelled(known, labels, id_col, text_col, label_col, max_labels)
+    ratios = _fitted(labelled)
+    least = _border_draw(_drawn(labelled.where("border is not null"), ratios, ["border"]), max_labels)
     rows = docs.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"), F.struct("*").alias("row")
     )
-    drawn = _drawn(rows, labels, label_col, max_labels, ["row"])
-    return drawn.where(F.col("draw") >= F.lit(float(_least_draw(drawn, max_labels, k)))).select("row.*")
+    return _drawn(rows, ratios, ["row"]).where(F.col("draw") >= F.lit(float(least))).select("row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from quintet.llm import grid_join
 
@@ -37,3 +38,22 @@ def test_pipeline_keeps_one_clean_copy(spark, scratch_dir, odd_texts):
     spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
     packed = corpus_pipeline.run(spark, scratch_dir).collect()
     assert [r.doc_id for r in packed] == [0]
+
+
+@pytest.mark.parametrize("bad_labels_left", [0, 1])
+def test_classifier_knows_bad_documents_that_are_gone(spark, scratch_dir, bad_labels_left):
+    import corpus_pipeline
+
+    # Made-up texts of two kinds: every fourth document is bad, and of those every second has a label.
+    draw = np.random.default_rng(5)
+    words = {True: [f"good{i}" for i in range(60)], False: [f"bad{i}" for i in range(60)]}
+    both = [f"both{i}" for i in range(60)]
+    texts = [" ".join(draw.choice(words[i % 4 != 0] + both, 40)) for i in range(1600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    labels = [(i, int(i % 4 != 0)) for i in range(1600) if i % 8 != 4]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    left = docs.where(f"doc_id % 8 != 0 or doc_id < {8 * bad_labels_left}")
+    kept = {r.doc_id for r in corpus_pipeline.select(spark, left, scratch_dir).collect()}
+    assert np.mean([i in kept for i in range(1600) if i % 4 != 0]) > 0.98
+    assert np.mean([i in kept for i in range(1600) if i % 8 == 4]) < 0.02
