@@ -10,7 +10,9 @@ the smallest element that holds them, save parts that are marked as something el
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL
 )
-ATTRIBUTES = re.compile(r"""\b(class|id|role|style)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden)\b""", re.IGNORECASE)
+ATTRIBUTES = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements whose content is no markup, or never text of the page.
 OPAQUE = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object", "canvas"}
@@ -35,8 +37,10 @@ SIBLINGS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
-NOT_CONTENT = {"nav", "footer", "aside", "form", "menu", "button", "select", "dialog", "search", "fieldset"}
-#: Words in class, id or role that mark parts which are not the article.
+NOT_CONTENT = {"nav", "footer", "aside", "menu", "button", "select", "dialog", "search"}
+#: Elements that are no content unless they hold most of the page's running text.
+FORMS = {"form", "fieldset"}
+#: Words in class, id or role that mark parts which are not the article, with the same exception.
 MARKS = set(
     "ad ads advert adverts advertisement advertising adsense banner sponsor sponsored promo promotion nav navbar "
     "navigation menu breadcrumb breadcrumbs sidebar footer cookie cookies consent gdpr notice alert popup modal overlay "
@@ -50,7 +54,10 @@ PUNCTUATION = re.compile(r"[.,;:!?。，；：！？]")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "depth", "path", "hidden", "core", "linked")
+    """``hidden`` elements are never text of the page; ``apart`` is the innermost element
+    from here up that looks like something other than the article."""
+
+    __slots__ = ("tag", "parent", "depth", "path", "hidden", "apart", "core", "linked")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: str = ""):
         self.tag, self.parent = tag, parent
@@ -58,40 +65,54 @@ class _Element:
         self.path = f"{parent.path}/{tag}" if parent else tag
         self.core = tag in CORE or bool(parent and parent.core)
         self.linked = tag == "a" or bool(parent and parent.linked)
-        self.hidden = bool(parent and parent.hidden) or self._is_apart(attributes)
-
-    def _is_apart(self, attributes: str) -> bool:
-        if self.tag in NOT_CONTENT or (self.tag == "header" and not self.core):
-            return True
-        if not attributes or self.tag in ("html", "body"):
-            return False
-        for name, a, b, c, hidden in ATTRIBUTES.findall(attributes):
-            value = (a or b or c).lower()
-            if hidden or (name.lower() == "style" and "display:none" in value.replace(" ", "")):
-                return True
-            words = set(re.split(r"[^a-z]+", value)) if name.lower() != "style" else set()
-            if words & MARKS or (not self.core and words & OUTER_MARKS):
-                return True
-        return False
-
-
-def text_blocks(page: str) -> list[tuple[str, _Element]]:
-    """The visible text blocks of a page in order, each with its element."""
+        self.hidden = bool(parent and parent.hidden) or tag in NOT_CONTENT or (tag == "header" and not self.core)
+        self.apart = parent.apart if parent else None
+        if tag in FORMS:
+            self.apart = self
+        if attributes and tag not in ("html", "body"):
+            self._read(attributes)
+
+    def _read(self, attributes: str) -> None:
+        for name, a, b, c in ATTRIBUTES.findall(attributes):
+            name, value = name.lower(), (a or b or c).lower()
+            if name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
+                self.hidden = True
+            elif name in ("class", "id", "role"):
+                words = set(re.split(r"[^a-z]+", value))
+                if words & MARKS or (not self.core and words & OUTER_MARKS):
+                    self.apart = self
+            elif name == "aria-hidden" and value == "true":
+                self.apart = self
+
+
+class _Block(NamedTuple):
+    text: str
+    element: _Element
+    #: The text between tags, each with its element.
+    parts: list[tuple[str, _Element]]
+
+
+def _block(parts: list[tuple[str, _Element]], element: _Element) -> _Block:
+    return _Block(" ".join(unescape("".join(text for text, _ in parts)).split()), element, parts)
+
+
+def text_blocks(page: str) -> list[_Block]:
+    """The visible text blocks of a page in order, also those that stand apart."""
     root = _Element("#", None)
     stack, blocks, parts = [root], [], []
     at, end = 0, len(page)
 
     def close_block() -> None:
-        text = " ".join(unescape("".join(parts)).split())
+        block = _block(parts.copy(), stack[-1])
         parts.clear()
-        if text:
-            blocks.append((text, stack[-1]))
+        if block.text:
+            blocks.append(block)
 
     while at < end:
         tag = TAG.search(page, at)
         upto = tag.start() if tag else end
         if upto > at and not stack[-1].hidden:
-            parts.append(page[at:upto])
+            parts.append((page[at:upto], stack[-1]))
         if not tag:
             break
         at = tag.end()
@@ -126,43 +147,68 @@ def text_blocks(page: str) -> list[tuple[str, _Element]]:
                 if stack[i].tag in group:
                     del stack[i:]
         elif name == "br":
-            parts.append(" ")
+            parts.append((" ", stack[-1]))
         if name not in VOID:
             stack.append(_Element(name, stack[-1], tag[3]))
     close_block()
     return blocks
 
 
-def _content(blocks: list[tuple[str, _Element]]) -> np.ndarray:
+def _content(blocks: list[_Block]) -> np.ndarray:
     """Which blocks have a path of running text."""
     paths: dict[str, list[float]] = {}
-    for text, e in blocks:
+    for text, e, _ in blocks:
         sums = paths.setdefault(e.path, [0, 0, 0])
         plain = 0 if e.linked else 1
         for i, x in enumerate((1, plain * len(text), plain * len(PUNCTUATION.findall(text)))):
             sums[i] += x
-    ratios = np.array([[paths[e.path][1] / paths[e.path][0], paths[e.path][2] / paths[e.path][0]] for _, e in blocks])
+    ratios = np.array([[paths[e.path][1] / paths[e.path][0], paths[e.path][2] / paths[e.path][0]] for _, e, _ in blocks])
     around = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
     smooth = 0.25 * around[:-2] + 0.5 * around[1:-1] + 0.25 * around[2:]
     fused = smooth[:, 0] * (1 + smooth[:, 1])
     return fused >= min(fused.std(), fused.max())
 
 
+def _without_parts_apart(blocks: list[_Block]) -> list[_Block]:
+    """The blocks without what stands apart. An element that holds most of the page's
+    running text is the article or lies around it, whatever its marks say."""
+    if all(e.apart is None for b in blocks for _, e in b.parts):
+        return blocks
+    held: Counter[_Element] = Counter()
+    total = 0
+    for block, content in zip(blocks, _content(blocks)):
+        for text, e in block.parts if content else ():
+            total += len(text)
+            while e := e.apart:
+                held[e] += len(text)
+                e = e.parent
+
+    def stays(e: _Element) -> bool:
+        while e := e.apart:
+            if 2 * held[e] <= total:
+                return False
+            e = e.parent
+        return True
+
+    left = [_block([p for p in b.parts if stays(p[1])], b.element) for b in blocks]
+    return [b for b in left if b.text]
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by an empty line; an empty text if there are none."""
-    blocks = text_blocks(page or "")
-    blocks = [b for b in blocks if b[1].core] or blocks
+    blocks = _without_parts_apart(text_blocks(page or ""))
+    blocks = [b for b in blocks if b.element.core] or blocks
     if not blocks:
         return ""
     holder = None
-    for (_, e), content in zip(blocks, _content(blocks)):
+    for (_, e, _), content in zip(blocks, _content(blocks)):
         if content:
             holder = _shared(holder, e) if holder else (e if e.tag not in ("p", "b") else e.parent or e)
     while holder.parent and holder.tag not in CORE and holder.parent.core:
         holder = holder.parent  # an article's parts belong together
     if holder.tag in CORE:
-        return "\n\n".join(text for text, _ in blocks)
-    return "\n\n".join(text for text, e in blocks if _shared(holder, e) is holder)
+        return "\n\n".join(b.text for b in blocks)
+    return "\n\n".join(b.text for b in blocks if _shared(holder, b.element) is holder)
 
 
 def _shared(a: _Element, b: _Element) -> _Element:

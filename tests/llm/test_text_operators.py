@@ -193,3 +193,15 @@ def test_main_text_of_a_page(spark):
     ]
     assert [got[i].text for i in (2, 3, 5)] == ["", "", "plain text"]
     assert all(r.n_chars == len(r.text) for r in got.values())
+
+
+STORY = "<p>The ferry left at nine, an hour late, and nobody minded.</p><p>By noon, the fog had gone, and the island lay ahead.</p>"
+
+
+@pytest.mark.parametrize("around", [
+    '<article class="post with-sidebar">{}</article>', '<div class="content no-comments">{}</div>', "<form action='/'><div>{}</div></form>",
+    '<div aria-hidden="false">{}</div>', '<div title="a hidden gem">{}</div>', '<div data-class="menu">{}</div>',
+])
+def test_marks_do_not_hide_the_article(around):
+    page = f'<body>{around.format(STORY)}<div class="comments"><p>Nice, very nice.</p></div><p hidden>Not, to be, seen.</p></body>'
+    assert html_text.main_text(page).split("\n\n") == re.findall("<p>(.*?)</p>", STORY)
