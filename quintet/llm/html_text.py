@@ -3,8 +3,10 @@
 A page's text blocks are grouped by their path of tags from the root. Text length
 and punctuation per block of a path tell running text from the rest; both are
 smoothed over neighbouring blocks, multiplied and compared with their spread. The
-blocks above it are content, and the page's text is everything around them in
-the smallest element that holds them, save parts that are marked as something else.
+blocks above it are content and show where the article is: in the smallest element
+that holds them, or the <article> or <main> around it. Of the blocks there, the
+page's text leaves out links, short blocks whose own path is no running text, and
+parts that are marked as something else.
 """
 
 from __future__ import annotations
@@ -50,6 +52,11 @@ MARKS = set(
 #: Marks that only count outside an article, which may have a heading part of its own.
 OUTER_MARKS = {"header", "masthead", "topbar"}
 CORE = {"article", "main"}
+HEADINGS = {"h2", "h3", "h4", "h5", "h6"}
+#: Parts of an article that may be short.
+SHORT_PARTS = HEADINGS | {"h1", "li", "dt", "dd", "th", "td", "caption", "figcaption", "blockquote", "pre", "summary"}
+#: Paths with this many characters a block are text also where others are far longer.
+LINE = 80
 PUNCTUATION = re.compile(r"[.,;:!?。，；：！？]")
 
 
@@ -57,13 +64,15 @@ class _Element:
     """``hidden`` elements are never text of the page; ``apart`` is the innermost element
     from here up that looks like something other than the article."""
 
-    __slots__ = ("tag", "parent", "depth", "path", "hidden", "apart", "core", "linked")
+    __slots__ = ("tag", "parent", "depth", "path", "hidden", "apart", "core", "article", "linked")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: str = ""):
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
-        self.path = f"{parent.path}/{tag}" if parent else tag
+        # Inline elements share the path of their block.
+        self.path = tag if parent is None else f"{parent.path}/{tag}" if tag in BLOCKS else parent.path
         self.core = tag in CORE or bool(parent and parent.core)
+        self.article = self if tag == "article" else parent and parent.article
         self.linked = tag == "a" or bool(parent and parent.linked)
         self.hidden = bool(parent and parent.hidden) or tag in NOT_CONTENT or (tag == "header" and not self.core)
         self.apart = parent.apart if parent else None
@@ -154,29 +163,38 @@ def text_blocks(page: str) -> list[_Block]:
     return blocks
 
 
-def _content(blocks: list[_Block]) -> np.ndarray:
-    """Which blocks have a path of running text."""
-    paths: dict[str, list[float]] = {}
-    for text, e, _ in blocks:
-        sums = paths.setdefault(e.path, [0, 0, 0])
-        plain = 0 if e.linked else 1
-        for i, x in enumerate((1, plain * len(text), plain * len(PUNCTUATION.findall(text)))):
-            sums[i] += x
-    ratios = np.array([[paths[e.path][1] / paths[e.path][0], paths[e.path][2] / paths[e.path][0]] for _, e, _ in blocks])
-    around = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
-    smooth = 0.25 * around[:-2] + 0.5 * around[1:-1] + 0.25 * around[2:]
-    fused = smooth[:, 0] * (1 + smooth[:, 1])
-    return fused >= min(fused.std(), fused.max())
+def _content(blocks: list[_Block]) -> tuple[np.ndarray, np.ndarray]:
+    """Which blocks lie in running text, and which belong to it by their own path."""
+    paths: dict[str, np.ndarray] = {}
+    for text, e, parts in blocks:
+        plain = sum(len(t) for t, x in parts if not x.linked) / sum(len(t) for t, _ in parts)
+        sums = paths.setdefault(e.path, np.zeros(4))
+        sums += (1, plain * len(text), plain * len(PUNCTUATION.findall(text)), len(text))
+    length, marks, every = np.array([paths[e.path][1:] / paths[e.path][0] for _, e, _ in blocks]).T
+    around = np.pad(np.array([length, marks]), ((0, 0), (1, 1)), mode="edge")
+    smooth = 0.25 * around[:, :-2] + 0.5 * around[:, 1:-1] + 0.25 * around[:, 2:]
+    fused, own = smooth[0] * (1 + smooth[1]), length * (1 + marks)
+    least = min(fused.std(), fused.max())
+    short_part = np.array([e.path.rpartition("/")[2] in SHORT_PARTS for _, e, _ in blocks])
+    text = (own >= min(least, own.max())) | (2 * length > every) & (short_part | (length >= LINE))
+    return fused >= least, text
 
 
 def _without_parts_apart(blocks: list[_Block]) -> list[_Block]:
     """The blocks without what stands apart. An element that holds most of the page's
-    running text is the article or lies around it, whatever its marks say."""
+    running text is the article or lies around it, whatever its marks say; only a single
+    block beside unmarked text may be a notice that is longer than a short article."""
     if all(e.apart is None for b in blocks for _, e in b.parts):
         return blocks
     held: Counter[_Element] = Counter()
+    size: Counter[_Element] = Counter()
     total = 0
-    for block, content in zip(blocks, _content(blocks)):
+    beside = any(b.element.apart is None for b in blocks)
+    for block, content in zip(blocks, _content(blocks)[0]):
+        e = block.element
+        while e := e.apart:
+            size[e] += 1
+            e = e.parent
         for text, e in block.parts if content else ():
             total += len(text)
             while e := e.apart:
@@ -185,7 +203,7 @@ def _without_parts_apart(blocks: list[_Block]) -> list[_Block]:
 
     def stays(e: _Element) -> bool:
         while e := e.apart:
-            if 2 * held[e] <= total:
+            if 2 * held[e] <= total or (beside and size[e] < 2):
                 return False
             e = e.parent
         return True
@@ -194,21 +212,40 @@ def _without_parts_apart(blocks: list[_Block]) -> list[_Block]:
     return [b for b in left if b.text]
 
 
+def _without_lone_headings(blocks: list[_Block], text: np.ndarray) -> list[_Block]:
+    """The blocks that are text, without headings that only blocks follow which aren't."""
+    left, follows = [], None
+    for block, is_text in zip(reversed(blocks), reversed(text.tolist())):
+        if block.element.path.rpartition("/")[2] in HEADINGS:
+            is_text, follows = is_text and follows is not False, None
+        else:
+            follows = is_text or bool(follows)
+        if is_text:
+            left.append(block)
+    return left[::-1]
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by an empty line; an empty text if there are none."""
     blocks = _without_parts_apart(text_blocks(page or ""))
-    blocks = [b for b in blocks if b.element.core] or blocks
     if not blocks:
         return ""
-    holder = None
-    for (_, e, _), content in zip(blocks, _content(blocks)):
-        if content:
-            holder = _shared(holder, e) if holder else (e if e.tag not in ("p", "b") else e.parent or e)
+    content, text = _content(blocks)
+    holder, articles = None, set()
+    for (_, e, _), there in zip(blocks, content & text if (content & text).any() else content):
+        if there:
+            articles.add(e.article)
+            while e.parent and (e.tag == "p" or e.tag not in BLOCKS):
+                e = e.parent
+            holder = _shared(holder, e) if holder else e
     while holder.parent and holder.tag not in CORE and holder.parent.core:
         holder = holder.parent  # an article's parts belong together
-    if holder.tag in CORE:
-        return "\n\n".join(b.text for b in blocks)
-    return "\n\n".join(b.text for b in blocks if _shared(holder, b.element) is holder)
+    # An article within, but without running text, announces another page.
+    inside = [
+        _shared(holder, e) is holder and (e.article is holder.article or e.article in articles) for _, e, _ in blocks
+    ]
+    found = _without_lone_headings([b for b, i in zip(blocks, inside) if i], text[inside])
+    return "\n\n".join(b.text for b in found)
 
 
 def _shared(a: _Element, b: _Element) -> _Element:

@@ -205,3 +205,15 @@ STORY = "<p>The ferry left at nine, an hour late, and nobody minded.</p><p>By no
 def test_marks_do_not_hide_the_article(around):
     page = f'<body>{around.format(STORY)}<div class="comments"><p>Nice, very nice.</p></div><p hidden>Not, to be, seen.</p></body>'
     assert html_text.main_text(page).split("\n\n") == re.findall("<p>(.*?)</p>", STORY)
+
+
+LINKS = "<h3>Read on</h3><ul><li><a href='/1'>Ten quiet harbours</a></li><li><a href='/2'>The last ferry</a></li></ul>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<main><h1>An island</h1>{STORY}<div>Two coats for one!</div>{LINKS}</main>",
+    f"<div><h1>An island</h1>{STORY}</div>" + "<article><h3><a href='/1'>Harbours</a></h3><p>Ten of them.</p></article>" * 3,
+    f"<main><div><h1>An island</h1>{STORY}</div>" + "<article><h3>Harbours</h3><p>Ten of them.</p></article>" * 3 + "</main>",
+])
+def test_path_ratios_choose_the_text_on_every_page(page):
+    assert html_text.main_text(page).split("\n\n") == ["An island", *re.findall("<p>(.*?)</p>", STORY)]
