@@ -117,8 +117,8 @@ def drawn(log10_share: np.ndarray, times: np.ndarray) -> np.ndarray:
     """A word's factor, as a base 10 logarithm, in the probability of a document that
     has it ``times`` times; a share of 1 gives the divisor for all its words."""
     x = CONCENTRATION * 10.0**log10_share
-    # Far below 1 the gamma function is 1 / x; this keeps tiny shares exact.
-    once = np.log(np.maximum(x, 1e-300))
+    # The first occurrence adds the share itself, taken as a logarithm: that of a long new word is too small for a float.
+    once = math.log(CONCENTRATION) + math.log(10) * log10_share
     return np.where(times == 1, once, once + _log_gamma(x + times) - _log_gamma(x + 1)) / math.log(10)
 
 

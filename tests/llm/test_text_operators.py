@@ -178,6 +178,21 @@ def test_document_likelihoods(make_docs, odd_texts, word_vocabulary):
         assert np.isfinite(r.score) and r.score < 0
 
 
+def test_long_new_words_count_in_full(make_docs, odd_texts, word_vocabulary):
+    vocabulary = word_vocabulary.replace("word_bpe_49k.json", "piece_bpe_32k.model")
+    held = next(i for i in range(99) if zlib.crc32(str(i).encode()) % 7 == 2)
+    word = "qzxj7" * 400
+    docs = make_docs([odd_texts[0] if i != held else word for i in range(held + 1)])
+    counted = lattice_lm.count_words(docs.where(f"doc_id != {held}").selectExpr("cast(text as binary) text"))
+    counts = {bytes(r.word): r.n for r in counted.collect()}
+    n, c = sum(counts.values()), lattice_lm.CONCENTRATION
+    new = (sum(k == 1 for k in counts.values()) + 1) / (n + 2)
+    spelled = lattice_lm.fit_lattice(counted, vocabulary).score([word.encode()])[0]
+    expected = math.log(c * new) + spelled + math.log(c * (1 - new) * counts[b""] / n) - math.log(c * (c + 1))
+    got = {r.doc_id: r.score for r in lattice_lm.score_documents(docs, vocabulary).collect()}
+    assert expected < -2000 and got[held] == pytest.approx(expected / math.log(10))
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar">
 <header><h2>Site name</h2></header><div id="cookie-notice">We use cookies.</div><nav><ul><li><a href="/">Home</a></ul></nav>
 <div class="page"><div class="post"><h1>The  title &amp; more</h1><p><b>First part, with some length to it.<br><p>Second &lt;part&gt;,
