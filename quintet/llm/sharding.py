@@ -49,7 +49,7 @@ def _buckets(rows: DataFrame, base: int, depth: int, limit: int) -> DataFrame:
     parents = nodes.where(~F.col("fits")).select(
         (F.col("depth") + 1).alias("depth"), F.col("prefix").alias("above")
     )
-    below = nodes.where("fits").withColumn("above", F.shiftright("prefix", 1))
+    below = nodes.where("fits").withColumn("above", F.shiftrightunsigned("prefix", 1))
     split = below.join(parents, ["depth", "above"], "left_semi")
     return split.unionByName(below.where(F.col("depth") == base)).drop("above", "fits")
 
@@ -62,7 +62,9 @@ def assign_shards(
 
     No shard holds more than ``max_bytes`` of UTF-8 text unless it is a single
     longer document. Null texts count as 0 bytes, null ids hash like any key,
-    and copies of one key spread over several shards once a shard is full.
+    and copies of one key spread over several shards once a shard is full. Rows that
+    agree in all 64 bits and don't fit together get a shard each, with a row number
+    as 64 further bits.
     """
     rows = stored(
         docs.select(
@@ -81,7 +83,8 @@ def assign_shards(
         directory = buckets.select(
             F.explode(
                 F.expr(
-                    f"sequence(shiftleft(prefix, {depth} - depth), shiftleft(prefix + 1, {depth} - depth) - 1)"
+                    f"sequence(shiftleft(prefix, {depth} - depth), "
+                    f"shiftleft(prefix, {depth} - depth) + (shiftleft(1L, {depth} - depth) - 1))"
                 )
             ).alias("cell"),
             F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(prefix), depth, '0')")).alias("shard"),
@@ -90,9 +93,18 @@ def assign_shards(
         keyed = todo.withColumn("cell", _top(F.col("code"), depth))
         done.append(keyed.join(directory, "cell").select("doc_id", "n_bytes", "shard", "depth", "shard_bytes", "shard_rows"))
         settled = buckets.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-        if settled == todo.count() or depth == 64:
+        if settled == todo.count():
             break
         todo = stored(keyed.join(directory, "cell", "left_anti").drop("cell"), "shard_sizes")
+        if depth == 64:  # no bit is left to part these rows, so each has a shard of its own
+            number = F.lpad(F.bin(F.monotonically_increasing_id()), 64, "0")
+            done.append(
+                todo.select(
+                    "doc_id", "n_bytes", F.concat(F.lpad(F.bin("code"), 64, "0"), number).alias("shard"),
+                    F.lit(128).alias("depth"), F.col("n_bytes").alias("shard_bytes"), F.lit(1).cast("long").alias("shard_rows"),
+                )
+            )
+            break
         base, depth = depth + 1, min(64, depth + STEP_BITS)
     out = done[0]
     for more in done[1:]:

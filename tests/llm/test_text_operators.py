@@ -57,6 +57,15 @@ def test_shards_keep_their_limit(spark, make_docs):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
+def test_no_row_is_lost_when_hashes_agree(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "SPARE_BITS", 30)  # starts at 40 bits, which saves passes
+    docs = spark.range(0, 40_000, 1, 4).selectExpr("id % 2 as doc_id", "'yy' as text")
+    rows = sharding.assign_shards(docs, max_bytes=1).collect()
+    assert len(rows) == len({r.shard for r in rows}) == 40_000
+    assert "1" in {r.shard[0] for r in rows} and max(r.depth for r in rows) == 128
+    assert all((len(r.shard), r.shard_bytes, r.shard_rows) == (r.depth, 2, 1) for r in rows)
+
+
 def test_byte_pair_encoding_equals_the_library(make_docs, odd_texts, word_vocabulary):
     library = Tokenizer.from_file(word_vocabulary)
     texts = [*odd_texts, *("ha" * n for n in range(1, 20)), *("a" * n for n in range(1, 30))]
