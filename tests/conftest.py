@@ -13,14 +13,10 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from helpers import duck_for
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = (
-    "billing_raw", "fx_responses", "indicator_obs", "country_catalog", "currency_catalog", "currency_lists",
-    "territory_names",
-)
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -62,16 +58,6 @@ def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def duck_for(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf001):
     return duck_for(sf001)

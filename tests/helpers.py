@@ -1,4 +1,4 @@
-"""Row comparison helpers for the tests."""
+"""Row comparison and DuckDB helpers for the tests."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ import math
 
 import pandas as pd
 
+TABLES = (
+    "billing_raw", "fx_responses", "indicator_obs", "country_catalog", "currency_catalog", "currency_lists",
+    "territory_names",
+)
+
 
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
@@ -55,3 +60,14 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame) -> None:
     assert len(a) == len(b), (len(a), len(b))
     bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
     assert not bad, f"first differing rows (Spark, DuckDB): {bad[:3]}"
+
+
+def duck_for(folder: str):
+    """A DuckDB connection with the folder's tables as views."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return con

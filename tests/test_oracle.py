@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from helpers import assert_same_rows
+from helpers import assert_same_rows, duck_for
 
 from quintet import queries as q
 from quintet.plans import fx_sql, geo_sql, loads_sql, quality_sql, sales_sql
@@ -113,8 +113,6 @@ ODD_CHECKS = ("clean_sales", "monthly_kpis", "customer_concentration", "customer
 
 @pytest.mark.parametrize("name", ODD_CHECKS)
 def test_query_matches_sql_on_odd_rows(spark, name):
-    from conftest import duck_for
-
     folder = f"{os.environ['TEST_DATA_DIR']}/odd"
     if not os.path.isdir(folder):
         pytest.skip("no odd tables next to the test data")
