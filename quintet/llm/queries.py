@@ -1,7 +1,7 @@
 """The corpus operators over the tables of one folder, with production settings.
 
 Each function takes the session and the folder that holds ``documents.parquet``,
-``pages.parquet``, ``embeddings.parquet`` and ``labels.parquet``.
+``pages.parquet``, ``embeddings.parquet``, ``labels.parquet`` and ``benchmark.parquet``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quintet.llm import bpe, grid_join, html_text, lattice_lm, packing, quality_rules, resampling, sharding, simhash, token_store
+from quintet.llm import (
+    bpe, collocations, grid_join, html_text, language_id, lattice_lm, packing, quality_rules, resampling, sharding, simhash,
+    target_sampling, token_store,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +74,18 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under word counts and under the lattice."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return lattice_lm.score_documents(_table(spark, folder, "documents"), vocabulary)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    return language_id.identify_languages(_table(spark, folder, "documents"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they resemble the benchmark texts."""
+    return target_sampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
