@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ def normalize_header(name: str) -> str:
     return name.strip().lower().translate(HEADER_CHARACTERS)
 
 
+def header_key(name: str) -> str:
+    """What stays the same when a header is written with or without accents, signs,
+    blanks or capitals."""
+    return "".join(c for c in unicodedata.normalize("NFD", name.lower()) if c.isalnum())
+
+
 def tidy(c: Column) -> Column:
     """Leading and trailing U+0020 spaces removed, then lower case. No-break spaces,
     inner spaces, accents and decomposed characters stay. NULL stays NULL."""

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quintet.plans.row_ids import uniform, with_row_ids
+from quintet.plans.sales import clean_sales
 
 
 def approx_distinct_customers_by_country(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -52,11 +54,9 @@ def approx_heavy_customers(sales: DataFrame, share: float = 0.02, capacity: int
     )
 
 
-def stratified_sales_sample(sales: DataFrame, fraction: float = 0.01, seed: int = 20220901) -> DataFrame:
-    """Each cleaned row kept independently with probability ``fraction``; with
-    independent draws every country is sampled at the same rate, so the sample
-    is stratified by country in expectation and reproducible for a given seed
-    and input layout."""
-    return sales.sample(withReplacement=False, fraction=fraction, seed=seed).select(
-        "pais", "produto", "data", "valor_total_c_desconto", "lucro"
-    )
+def stratified_sales_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 20220901) -> DataFrame:
+    """Each landed row kept independently with probability ``fraction``, then cleaned; every
+    country is sampled at the same rate. The draw depends on the row's own values and the
+    seed alone, so the sample is the same however the rows are split into files."""
+    kept = with_row_ids(raw).where(uniform(F.concat(F.col("row_id"), F.lit(f":{seed}"))) < fraction)
+    return clean_sales(kept.select(*raw.columns)).table.select("pais", "produto", "data", "valor_total_c_desconto", "lucro")

@@ -21,7 +21,7 @@ from quintet.functions.numbers import parse_numeric_text, safe_ratio
 from quintet.operators.calendar import month_spine
 from quintet.plans.cleaning import Cleaned, clean_table
 
-ENVELOPE_SCHEMA = "source string, quotes map<string,string>"
+ENVELOPE_SCHEMA = "array<struct<source string, quotes map<string,string>>>"
 
 OUTCOMES = ("ok", "missing", "http_error", "malformed", "no_quotes")
 
@@ -33,16 +33,15 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     outcome: 'missing' (no status), 'http_error' (status not 200), 'malformed'
     (no body or not a JSON object), 'no_quotes' (an object without a ``quotes``
     object), else 'ok' (an empty ``quotes`` is still 'ok'). Rates are parsed as
-    text so one quoted or odd rate cannot null the whole map."""
-    envelope = F.from_json(F.col("body"), ENVELOPE_SCHEMA)
+    text so one quoted or odd rate cannot null the whole map; of a repeated key the
+    last value counts."""
     # Inside brackets, text after the object or a second value no longer parses as one element.
-    alone = F.size(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).cast("array<variant>")) == 1
-    is_object = F.json_object_keys(F.col("body")).isNotNull() & F.coalesce(alone, F.lit(False))
-    parsed = responses.withColumn("__env", envelope)
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), ENVELOPE_SCHEMA, {"allowSingleQuotes": "false"})
+    parsed = responses.withColumn("__env", F.when(F.size(bodies) == 1, bodies[0]))
     outcome = (
         F.when(F.col("status").isNull(), F.lit("missing"))
         .when(F.col("status") != 200, F.lit("http_error"))
-        .when(F.col("body").isNull() | ~is_object, F.lit("malformed"))
+        .when(F.col("__env").isNull(), F.lit("malformed"))
         .when(F.col("__env.quotes").isNull(), F.lit("no_quotes"))
         .otherwise(F.lit("ok"))
     )

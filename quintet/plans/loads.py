@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quintet.contracts import COUNTRY_CURRENCY_CONTRACT, FX_CONTRACT, INDICATOR_CONTRACT, SALES_CONTRACT
 from quintet.operators.joins import join_on_keys
@@ -21,9 +20,11 @@ from quintet.operators.profile import null_profile_long
 from quintet.plans import fx, geo, indicators
 from quintet.plans.cleaning import Cleaned, clean_table
 from quintet.plans.quality import QUARANTINE_COLUMNS, quarantine_reasons
-from quintet.plans.sales import SALES_COLUMNS, clean_sales
+from quintet.plans.sales import SALES_COLUMNS, SALES_SCHEMA, clean_sales
+from quintet.sources.sales_table import SalesTable
 from quintet.sources.store import TableStore
 from quintet.sources.tables import read_raw
+from quintet.streaming.sales_stream import run_clean_sales
 
 LOG = logging.getLogger(__name__)
 
@@ -129,83 +130,53 @@ def sales_validation_quarantine(
 
 
 class IncrementalSalesLoad:
-    """Load the sales export into the cleaned sales table batch by batch.
-
-    Layout under ``root``: ``data/chunk=<id>/`` holds the cleaned rows of one
-    commit (one or more landing batches), ``commits/chunk=<id>/`` records which
-    batches that chunk holds, written only after the data. A batch counts as
-    loaded once its commit record exists, and the table is the data of
-    committed chunks only, so a run that stops at any point, even mid-write,
-    leaves no half batch behind; a restart loads the batches that have no commit
-    record, in order of (loaded_at, batch_id). Nothing is overwritten or deleted.
-    """
-
-    COMMIT_SCHEMA = "batch_id bigint, loaded_at timestamp_ntz, rows bigint"
-
-    def __init__(self, spark: SparkSession, root: str, batches_per_commit: int = 50):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    """Load the sales export into the shared sales table batch by batch.
+
+    Each commit appends up to ``batches_per_commit`` landing batches, in order of
+    (loaded_at, batch_id), and takes effect wholly or not at all. A run that stops at any
+    point leaves no half batch behind, and the next one appends what the table lacks,
+    whoever wrote the rest of it."""
+
+    def __init__(self, spark: SparkSession, root: str, batches_per_commit: int = 250):
+        self.target = SalesTable(spark, root, SALES_SCHEMA)
         self.batches_per_commit = batches_per_commit
 
     @property
     def data_dir(self) -> str:
-        return f"{self.root}/data"
-
-    @property
-    def commits_dir(self) -> str:
-        return f"{self.root}/commits"
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return f"{self.target.root}/data"
 
     def commits(self) -> DataFrame:
-        """One row per committed batch: batch_id, loaded_at, rows (and chunk)."""
-        if not self._exists(self.commits_dir):
-            return self.spark.createDataFrame([], self.COMMIT_SCHEMA + ", chunk string")
-        return self.spark.read.schema(self.COMMIT_SCHEMA + ", chunk string").parquet(self.commits_dir)
-
-    def table(self, schema) -> DataFrame:
-        """The loaded sales: rows of committed chunks only."""
-        if not self._exists(self.data_dir):
-            return self.spark.createDataFrame([], schema)
-        with_chunk = T.StructType([*schema.fields, T.StructField("chunk", T.StringType())])
-        data = self.spark.read.schema(with_chunk).parquet(self.data_dir)
-        committed = self.commits().select("chunk").distinct()
-        return data.join(committed, "chunk", "left_semi").drop("chunk")
-
-    def run(self, raw: DataFrame, max_commits: int | None = None) -> DataFrame:
-        """Load pending batches, at most ``max_commits`` commits in this run (None:
-        all). Returns the commit records of every committed batch."""
-        pending = raw.select("batch_id", "loaded_at").groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at"))
-        pending = join_on_keys(pending, self.commits().select("batch_id"), ["batch_id"], "left_anti")
-        order = Window.orderBy("loaded_at", "batch_id")
+        """One row per batch in the table: batch_id, loaded_at, rows."""
+        return self.target.batches().select("batch_id", "loaded_at", "rows")
+
+    def table(self, schema=None) -> DataFrame:
+        return self.target.read()
+
+    def run(self, raw: DataFrame, max_commits: int | None = None, landed_before: str | None = None) -> DataFrame:
+        """Load pending batches, at most ``max_commits`` commits in this run (None: all), and
+        only batches that began to land before ``landed_before``, if given. Returns the
+        records of every batch in the table."""
+        landed = raw.select("batch_id", "loaded_at").groupBy("batch_id").agg(
+            F.max("loaded_at").alias("loaded_at"), F.min("loaded_at").alias("first")
+        )
+        if landed_before is not None:
+            landed = landed.where(F.col("first") < F.lit(landed_before).cast("timestamp_ntz"))
+        pending = join_on_keys(landed, self.target.batches().select("batch_id"), ["batch_id"], "left_anti")
         # One row per pending batch: the numbering window runs over batch ids only.
-        numbered = pending.withColumn("chunk_no", F.floor((F.row_number().over(order) - 1) / self.batches_per_commit))
-        chunk_count = numbered.agg(F.max("chunk_no")).first()[0]
-        if chunk_count is None:
-            return self.commits().drop("chunk")
-        chunks = range(int(chunk_count) + 1)
-        if max_commits is not None:
-            chunks = chunks[:max_commits]
-        for chunk_no in chunks:
-            chunk = f"{uuid.uuid4().hex}"
-            members = numbered.where(F.col("chunk_no") == chunk_no).select("batch_id")
-            rows = join_on_keys(raw, members, ["batch_id"], "left_semi").select(*raw.columns)
-            cleaned = clean_sales(rows).table
-            cleaned.write.mode("errorifexists").parquet(f"{self.data_dir}/chunk={chunk}")
-            written = self.spark.read.parquet(f"{self.data_dir}/chunk={chunk}")
-            record = written.groupBy("batch_id").agg(
-                F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("rows")
-            )
-            record.write.mode("errorifexists").parquet(f"{self.commits_dir}/chunk={chunk}")
-        return self.commits().drop("chunk")
+        place = F.row_number().over(Window.orderBy("loaded_at", "batch_id")) - 1
+        numbered = pending.select("batch_id", F.floor(place / self.batches_per_commit).alias("chunk")).checkpoint()
+        last = numbered.agg(F.max("chunk")).first()[0]
+        for chunk in range(0 if last is None else int(last) + 1)[:max_commits]:
+            # The few ids of a commit as literals, so that the scan skips other batches.
+            ids = [r.batch_id for r in numbered.where(F.col("chunk") == chunk).collect()]
+            member = F.col("batch_id").isin([i for i in ids if i is not None])
+            rows = raw.where(member | F.col("batch_id").isNull() if None in ids else member)
+            self.target.append_batches(clean_sales(rows).table.select(*SALES_COLUMNS))
+        return self.commits()
 
 
 def incremental_sales_load(spark: SparkSession, raw: DataFrame, root: str, max_commits: int | None = None,
-                           batches_per_commit: int = 50) -> DataFrame:
+                           batches_per_commit: int = 250) -> DataFrame:
     return IncrementalSalesLoad(spark, root, batches_per_commit).run(raw, max_commits)
 
 
@@ -291,3 +262,18 @@ def build_fx_rates_job(spark: SparkSession, folder: str, store: TableStore) -> D
         missing,
     )
     return fx.build_fx_rates(responses)
+
+
+def shared_sales_load(spark: SparkSession, folder: str, root: str, stream_from: str = "2023-07-01") -> DataFrame:
+    """Fill one sales table by all three writers: the batch load takes the batches that began
+    to land before ``stream_from``, the stream what is left, and a refresh rebuilds the
+    table. Returns for each batch who appended it, and its rows before and after the
+    refresh. Started again after a stop, it ends with the same table."""
+    raw = read_raw(spark, folder, "billing_raw")
+    load = IncrementalSalesLoad(spark, root)
+    load.run(raw, landed_before=stream_from)
+    run_clean_sales(spark, folder, root, f"{root}/stream-progress")
+    load.target.refresh(clean_sales(raw).table.select(*SALES_COLUMNS))
+    appended = load.target.appended().select("batch_id", "writer", F.col("rows").alias("appended_rows"))
+    now = load.target.read().groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    return join_on_keys(appended, now, ["batch_id"], "left").select("batch_id", "writer", "appended_rows", "rows")

@@ -2,7 +2,8 @@
 
 Definitions, in one place:
 
-* revenue is net: sum of ``valor_total_c_desconto``; gross is ``valor_total``;
+* revenue is net: sum of ``valor_total_c_desconto``; gross is ``valor_total``. Questions on
+  revenue or margin take the column as ``revenue``, so that they can be asked for either;
 * profit is ``lucro`` as supplied and cost is ``custo_total``; neither is recomputed;
 * margin is profit / revenue, a ratio of sums, NULL when revenue is 0 or NULL;
 * discount (``desconto``) is an amount, not a rate;
@@ -51,9 +52,9 @@ def _with_margin(df: DataFrame) -> DataFrame:
 # --- company totals --------------------------------------------------------------
 
 
-def profit_or_loss(sales: DataFrame) -> DataFrame:
+def profit_or_loss(sales: DataFrame, revenue: str = NET) -> DataFrame:
     """Did the period end in profit or loss? revenue, cost, profit, outcome."""
-    totals = sales.agg(F.sum(NET).alias("revenue"), F.sum(COST).alias("cost"), F.sum(PROFIT).alias("profit"))
+    totals = sales.agg(F.sum(revenue).alias("revenue"), F.sum(COST).alias("cost"), F.sum(PROFIT).alias("profit"))
     outcome = (
         F.when(F.col("profit") > 0, "profit").when(F.col("profit") < 0, "loss").when(F.col("profit") == 0, "break_even")
     )
@@ -65,10 +66,10 @@ def total_discounts(sales: DataFrame) -> DataFrame:
     return sales.agg(F.sum(DISCOUNT).alias("discount"))
 
 
-def avg_monthly_revenue(sales: DataFrame) -> DataFrame:
+def avg_monthly_revenue(sales: DataFrame, revenue: str = NET) -> DataFrame:
     """Mean revenue per calendar month that has dated sales."""
     dated = _dated(sales)
-    totals = dated.agg(F.count_distinct("month").alias("months"), F.sum(NET).alias("revenue"))
+    totals = dated.agg(F.count_distinct("month").alias("months"), F.sum(revenue).alias("revenue"))
     return totals.select(
         F.col("months").cast("bigint").alias("months"),
         safe_ratio(F.col("revenue"), F.col("months")).alias("avg_revenue"),
@@ -78,9 +79,9 @@ def avg_monthly_revenue(sales: DataFrame) -> DataFrame:
 # --- grouped summaries ---------------------------------------------------------------
 
 
-def product_revenue_margin(sales: DataFrame) -> DataFrame:
+def product_revenue_margin(sales: DataFrame, revenue: str = NET) -> DataFrame:
     """Revenue, profit and margin of every product spelling."""
-    agg = sales.groupBy(F.col("produto").alias("product")).agg(F.sum(NET).alias("revenue"), F.sum(PROFIT).alias("profit"))
+    agg = sales.groupBy(F.col("produto").alias("product")).agg(F.sum(revenue).alias("revenue"), F.sum(PROFIT).alias("profit"))
     return _with_margin(agg)
 
 
@@ -97,24 +98,24 @@ def monthly_kpis(sales: DataFrame) -> DataFrame:
     return _with_margin(agg)
 
 
-def monthly_revenue_by_country(sales: DataFrame) -> DataFrame:
+def monthly_revenue_by_country(sales: DataFrame, revenue: str = NET) -> DataFrame:
     """Revenue, cost, profit and margin per (month, country) present."""
     agg = _dated(sales).groupBy("month", F.col("pais").alias("country")).agg(
-        _rows(), F.sum(NET).alias("revenue"), F.sum(COST).alias("cost"), F.sum(PROFIT).alias("profit")
+        _rows(), F.sum(revenue).alias("revenue"), F.sum(COST).alias("cost"), F.sum(PROFIT).alias("profit")
     )
     return _with_margin(agg)
 
 
-def country_product_margin(sales: DataFrame) -> DataFrame:
+def country_product_margin(sales: DataFrame, revenue: str = NET) -> DataFrame:
     agg = sales.groupBy(F.col("pais").alias("country"), F.col("produto").alias("product")).agg(
-        _rows(), F.sum(NET).alias("revenue"), F.sum(PROFIT).alias("profit")
+        _rows(), F.sum(revenue).alias("revenue"), F.sum(PROFIT).alias("profit")
     )
     return _with_margin(agg)
 
 
-def segment_country_matrix(sales: DataFrame) -> DataFrame:
+def segment_country_matrix(sales: DataFrame, revenue: str = NET) -> DataFrame:
     agg = sales.groupBy(F.col("tipos_de_clientes").alias("segment"), F.col("pais").alias("country")).agg(
-        _rows(), F.sum(NET).alias("revenue"), F.sum(PROFIT).alias("profit")
+        _rows(), F.sum(revenue).alias("revenue"), F.sum(PROFIT).alias("profit")
     )
     return _with_margin(agg)
 
@@ -252,29 +253,29 @@ def revenue_trend_by_country(sales: DataFrame) -> DataFrame:
 # --- top-1 questions --------------------------------------------------------------
 
 
-def top_country_by_revenue(sales: DataFrame) -> DataFrame:
-    agg = sales.groupBy(F.col("pais").alias("country")).agg(F.sum(NET).alias("revenue"))
+def top_country_by_revenue(sales: DataFrame, revenue: str = NET) -> DataFrame:
+    agg = sales.groupBy(F.col("pais").alias("country")).agg(F.sum(revenue).alias("revenue"))
     return top_ties(agg, "revenue")
 
 
-def top_country_by_margin(sales: DataFrame) -> DataFrame:
-    agg = sales.groupBy(F.col("pais").alias("country")).agg(F.sum(NET).alias("revenue"), F.sum(PROFIT).alias("profit"))
+def top_country_by_margin(sales: DataFrame, revenue: str = NET) -> DataFrame:
+    agg = sales.groupBy(F.col("pais").alias("country")).agg(F.sum(revenue).alias("revenue"), F.sum(PROFIT).alias("profit"))
     return top_ties(_with_margin(agg).select("country", "margin"), "margin")
 
 
-def peak_revenue_month(sales: DataFrame) -> DataFrame:
-    agg = _dated(sales).groupBy("month").agg(F.sum(NET).alias("revenue"))
+def peak_revenue_month(sales: DataFrame, revenue: str = NET) -> DataFrame:
+    agg = _dated(sales).groupBy("month").agg(F.sum(revenue).alias("revenue"))
     return top_ties(agg, "revenue")
 
 
-def top_segment_by_revenue(sales: DataFrame) -> DataFrame:
-    agg = sales.groupBy(F.col("tipos_de_clientes").alias("segment")).agg(F.sum(NET).alias("revenue"))
+def top_segment_by_revenue(sales: DataFrame, revenue: str = NET) -> DataFrame:
+    agg = sales.groupBy(F.col("tipos_de_clientes").alias("segment")).agg(F.sum(revenue).alias("revenue"))
     return top_ties(agg, "revenue")
 
 
-def top_segment_by_margin(sales: DataFrame) -> DataFrame:
+def top_segment_by_margin(sales: DataFrame, revenue: str = NET) -> DataFrame:
     agg = sales.groupBy(F.col("tipos_de_clientes").alias("segment")).agg(
-        F.sum(NET).alias("revenue"), F.sum(PROFIT).alias("profit")
+        F.sum(revenue).alias("revenue"), F.sum(PROFIT).alias("profit")
     )
     return top_ties(_with_margin(agg).select("segment", "margin"), "margin")
 
@@ -285,10 +286,10 @@ def loss_making_products(sales: DataFrame) -> DataFrame:
     return agg.where(F.col("profit") < 0)
 
 
-def top_three_products_per_country(sales: DataFrame) -> DataFrame:
+def top_three_products_per_country(sales: DataFrame, revenue: str = NET) -> DataFrame:
     agg = (
         sales.groupBy(F.col("pais").alias("country"), F.col("produto").alias("product"))
-        .agg(F.sum(NET).alias("revenue"))
+        .agg(F.sum(revenue).alias("revenue"))
         .where(F.col("revenue").isNotNull())
     )
     return top_n_per_group(agg, ["country"], F.col("revenue").desc(), 3, rank_name="rank")
@@ -304,11 +305,11 @@ def _company_total(column: str) -> Column:
     return F.sum(column).over(Window.partitionBy())
 
 
-def country_exit_scorecard(sales: DataFrame) -> DataFrame:
+def country_exit_scorecard(sales: DataFrame, revenue: str = NET) -> DataFrame:
     """Evidence for leaving a country: its totals, its share of company cost, and
     the company margin without it. Candidate when its profit is negative."""
     per = sales.groupBy(F.col("pais").alias("country")).agg(
-        F.sum(NET).alias("revenue"), F.sum(COST).alias("cost"), F.sum(PROFIT).alias("profit")
+        F.sum(revenue).alias("revenue"), F.sum(COST).alias("cost"), F.sum(PROFIT).alias("profit")
     )
     R, C, P = (_company_total(c) for c in ("revenue", "cost", "profit"))
     return per.select(
@@ -323,12 +324,12 @@ def country_exit_scorecard(sales: DataFrame) -> DataFrame:
     )
 
 
-def product_retire_scorecard(sales: DataFrame) -> DataFrame:
+def product_retire_scorecard(sales: DataFrame, revenue: str = NET) -> DataFrame:
     """Evidence for withdrawing a product: totals, margin, months whose summed
     profit is negative, and the company margin without it. One aggregation at
     (product, month) grain (undated rows under a NULL month) feeds everything."""
     monthly = sales.groupBy(F.col("produto").alias("product"), month_key(F.col("data")).alias("month")).agg(
-        F.sum(NET).alias("r"), F.sum(PROFIT).alias("p")
+        F.sum(revenue).alias("r"), F.sum(PROFIT).alias("p")
     )
     per = monthly.groupBy("product").agg(
         F.sum("r").alias("revenue"),
@@ -347,11 +348,11 @@ def product_retire_scorecard(sales: DataFrame) -> DataFrame:
     )
 
 
-def segment_focus_scorecard(sales: DataFrame) -> DataFrame:
+def segment_focus_scorecard(sales: DataFrame, revenue: str = NET) -> DataFrame:
     """Evidence for focusing on one segment: totals, revenue share, profit rank;
     candidate when first by profit with a margin above the company's."""
     per = sales.groupBy(F.col("tipos_de_clientes").alias("segment")).agg(
-        F.sum(NET).alias("revenue"), F.sum(PROFIT).alias("profit")
+        F.sum(revenue).alias("revenue"), F.sum(PROFIT).alias("profit")
     )
     R, P = (_company_total(c) for c in ("revenue", "profit"))
     # rank = 1 + number of segments with strictly larger profit (NULL profits sort
@@ -494,3 +495,48 @@ def sales_in_usd_by_segment(sales: DataFrame, rates: DataFrame, currencies: dict
     return agg.select(
         "month", "segment", "revenue_usd", safe_ratio(F.col("converted_local"), F.col("revenue_local")).alias("converted_share")
     )
+
+
+# --- figures under another reading ----------------------------------------------------
+
+
+def monthly_revenue_as_known(sales: DataFrame) -> DataFrame:
+    """What each month's revenue came to after every month in which sales for it landed:
+    the landed part, the running sum and its share of the final figure. The window holds
+    one sale month's landing months."""
+    per = _dated(sales).groupBy("month", F.date_format("loaded_at", "yyyy-MM").alias("landed_month")).agg(
+        _rows(), F.coalesce(F.sum(NET), F.lit(0.0)).alias("landed_revenue")
+    )
+    month = Window.partitionBy("month")
+    known = F.sum("landed_revenue").over(month.orderBy("landed_month"))
+    # The last running sum, so that a month is known in full after its last landing.
+    final = F.last("known_revenue").over(month.orderBy("landed_month").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return per.withColumn("known_revenue", known).withColumn("known_share", safe_ratio(F.col("known_revenue"), final))
+
+
+def revenue_basis_comparison(sales: DataFrame) -> DataFrame:
+    """Every country, segment, product and month by gross and by net revenue, with its
+    margin and rank under both. Sales are aggregated once over all four dimensions."""
+    cube = sales.groupBy(
+        F.col("pais").alias("country"), F.col("tipos_de_clientes").alias("segment"), F.col("produto").alias("product"),
+        month_key(F.col("data")).alias("month"),
+    ).agg(F.sum(GROSS).alias("gross"), F.sum(NET).alias("net"), F.sum(PROFIT).alias("profit"))
+    dimensions = ("country", "segment", "product", "month")
+    members = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("member")) for d in dimensions])
+    per = (
+        cube.select("gross", "net", "profit", F.inline(members))
+        .where((F.col("dimension") != "month") | F.col("member").isNotNull())
+        .groupBy("dimension", "member")
+        .agg(F.sum("gross").alias("gross_revenue"), F.sum("net").alias("net_revenue"), F.sum("profit").alias("profit"))
+    )
+
+    def rank(measure: str) -> Column:
+        place = F.rank().over(Window.partitionBy("dimension").orderBy(F.col(measure).desc_nulls_last()))
+        return F.when(F.col(measure).isNotNull(), place).cast("int")
+
+    return per.select(
+        "dimension", "member", "gross_revenue", "net_revenue",
+        safe_ratio(F.col("profit"), F.col("gross_revenue")).alias("gross_margin"),
+        safe_ratio(F.col("profit"), F.col("net_revenue")).alias("net_margin"),
+        rank("gross_revenue").alias("gross_rank"), rank("net_revenue").alias("net_rank"),
+    )

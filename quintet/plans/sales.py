@@ -19,6 +19,12 @@ SALES_COLUMNS = (
     "custo_total", "lucro", "data", "mes", "ano", "cliente", "observacoes", "batch_id", "loaded_at",
 )
 
+SALES_SCHEMA = (
+    "tipos_de_clientes string, pais string, produto string, valor_total double, desconto double, "
+    "valor_total_c_desconto double, custo_total double, lucro double, data timestamp, mes string, ano int, "
+    "cliente string, observacoes string, batch_id bigint, loaded_at timestamp_ntz"
+)
+
 
 def plain_headers(raw: DataFrame) -> DataFrame:
     """Standard column names for an export, whether its headers are written plainly
@@ -73,9 +79,4 @@ def stored_sales(store: TableStore, table: str = "sales") -> DataFrame:
     """The current cleaned sales table written by :func:`clean_sales_job` or the
     dashboard refresh. Metrics computed from it skip re-parsing the export, and
     filters on ``ano`` prune whole partitions."""
-    schema = (
-        "tipos_de_clientes string, pais string, produto string, valor_total double, desconto double, "
-        "valor_total_c_desconto double, custo_total double, lucro double, data timestamp, mes string, ano int, "
-        "cliente string, observacoes string, batch_id bigint, loaded_at timestamp_ntz"
-    )
-    return store.read(table, schema=schema).select(*SALES_COLUMNS)
+    return store.read(table, schema=SALES_SCHEMA).select(*SALES_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quintet.contracts import SALES_CONTRACT, SALES_COUNTRY_CURRENCY
 from quintet.operators import calendar, columns
-from quintet.plans import approx, fx, geo, indicators, loads, metrics, models, quality
+from quintet.plans import approx, customers, dashboard, fx, geo, indicators, labels, loads, metrics, models, quality, recovery, row_ids
 from quintet.plans.sales import clean_sales_job, cleaned_sales, dedup_sales
 from quintet.plans.sales import sales_for_period as _sales_for_period
 from quintet.sources.store import TableStore
@@ -154,9 +154,53 @@ def revenue_trend_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.revenue_trend_by_country(_sales(spark, folder))
 
 
+def monthly_revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.monthly_revenue_as_known(_sales(spark, folder))
+
+
+def revenue_basis_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.revenue_basis_comparison(_sales(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.cohort_retention(_sales(spark, folder))
+
+
+def unify_sales_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.unify_labels(_sales(spark, folder))
+
+
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels as a stored table: its size is known before it is joined, so that Spark
+    can send it to the sales instead of shuffling them."""
+    return _store(spark).replace(unify_sales_labels(spark, folder), "sales_labels")
+
+
+def withdrawal_customer_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.withdrawal_impact(_sales(spark, folder), _labels(spark, folder))
+
+
+def real_revenue_growth_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    inflation = dashboard.yearly_inflation(_clean_indicators(spark, folder).table)
+    return dashboard.real_growth_by_country(spark, _sales(spark, folder), _labels(spark, folder), inflation)
+
+
+def dashboard_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the dashboard's fact table, replacing the earlier one; returns it as written."""
+    store = _store(spark)
+    rates = store.replace(_current_rates(spark, folder), "dashboard_rates")
+    inflation = store.replace(dashboard.yearly_inflation(_clean_indicators(spark, folder).table), "dashboard_inflation")
+    fact = dashboard.sales_fact(_raw_sales(spark, folder), _labels(spark, folder), rates, inflation)
+    return store.replace(fact, "dashboard_sales")
+
+
 # --- cleaning and data quality ------------------------------------------------------
 
 
+def recover_sales_values(spark: SparkSession, folder: str) -> DataFrame:
+    return recovery.recover_sales(_raw_sales(spark, folder))
+
+
 
 def _raw_sales(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw(spark, folder, "billing_raw")
@@ -206,6 +250,10 @@ def batch_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.batch_load_audit(_sales(spark, folder))
 
 
+def sales_row_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return row_ids.with_row_ids(_raw_sales(spark, folder))
+
+
 def sales_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_sales(_raw_sales(spark, folder))
 
@@ -392,7 +440,11 @@ def export_sales_partitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_sales_load(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.incremental_sales_load(spark, _raw_sales(spark, folder), _state_dir(spark, "incremental_sales", folder))
+    return loads.incremental_sales_load(spark, _raw_sales(spark, folder), _state_dir(spark, "sales_table", folder))
+
+
+def shared_sales_table(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.shared_sales_load(spark, folder, _state_dir(spark, "shared_sales_table", folder))
 
 
 def refresh_all_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,7 +471,7 @@ def approx_heavy_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_sales_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.stratified_sales_sample(_sales(spark, folder))
+    return approx.stratified_sales_sample(_raw_sales(spark, folder))
 
 
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,7 +491,9 @@ def _stream_dirs(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
 
 
 def stream_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    sink, checkpoint = _stream_dirs(spark, "stream_clean_sales", folder)
+    """Append what the batch load hasn't brought to the same sales table; returns the table."""
+    sink = _state_dir(spark, "sales_table", folder)
+    checkpoint = f"{sink}/stream-progress"
     sales_stream.run_clean_sales(spark, folder, sink, checkpoint)
     return sales_stream.read_clean_sales_sink(spark, sink)
 

@@ -89,6 +89,10 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.load(path)
 
+    def replace(self, df: DataFrame, table: str) -> DataFrame:
+        """``df`` written as the new version of ``table`` and read back from just that one."""
+        return self.spark.read.schema(df.schema).parquet(self.write(df, table))
+
     def path(self, table: str) -> str:
         """A plain folder under the store for state that manages itself (streaming
         checkpoints and sinks, commit logs)."""

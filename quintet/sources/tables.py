@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quintet.functions.text import header_key
+
 RAW_TABLES: dict[str, str] = {
     # Sales export: every business value is text.
     "billing_raw": (
@@ -50,7 +52,10 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     schema = T.StructType.fromDDL(RAW_TABLES[name])
     path = table_path(folder, name, fmt)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        landed = spark.read.parquet(path)
+        if set(schema.names) <= set(landed.columns):
+            return spark.read.schema(schema).parquet(path)
+        return match_headers(landed, schema)
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     if fmt == "csv":
@@ -69,6 +74,21 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def match_headers(landed: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` from a table whose headers may be written in another way,
+    such as 'País' or 'VALOR TOTAL C/ DESCONTO'. A column that no header names is NULL;
+    two headers for one column are an error."""
+    found: dict[str, str] = {}
+    for name in landed.columns:
+        if found.setdefault(header_key(name), name) != name:
+            raise ValueError(f"columns {found[header_key(name)]!r} and {name!r} both name {header_key(name)!r}")
+    named = {f.name: found.get(header_key(f.name)) for f in schema}
+    return landed.select(
+        *[(F.lit(None) if named[f.name] is None else F.col(f"`{named[f.name].replace('`', '``')}`")).cast(f.dataType).alias(f.name)
+          for f in schema]
+    )
+
+
 def read_raw_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read landed table ``name`` as a stream of Parquet files.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from quintet.functions.numbers import safe_ratio
 from quintet.operators.audit import negative_rows
 from quintet.operators.joins import join_on_keys
 from quintet.plans.quality import NEGATIVE_REPORT_COLUMNS
-from quintet.plans.sales import SALES_COLUMNS, clean_sales
+from quintet.plans.sales import SALES_COLUMNS, SALES_SCHEMA, clean_sales
+from quintet.sources.sales_table import SalesTable
 from quintet.sources.tables import read_raw_stream
 from quintet.streaming.snapshots import finish, snapshot_before, write_snapshot
 
@@ -41,22 +44,21 @@ def run_clean_sales(
     max_files_per_trigger: int | None = None,
     timeout_s: float | None = None,
 ):
-    """Clean sales files as they land and append them to the Parquet table at
-    ``sink``. The file sink commits each micro-batch in its own log, so readers
-    of ``sink`` never see a partial batch and a restart from ``checkpoint``
-    neither loses nor repeats rows. Returns the streaming query."""
-    writer = (
-        _cleaned_stream(spark, landing, max_files_per_trigger)
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _run(writer, available_now, timeout_s)
+    """Clean sales files as they land and append them to the shared sales table at ``sink``.
+    Each micro-batch is one commit of that table, so readers never see a part of it and a
+    restart from ``checkpoint`` neither loses nor repeats rows. Batches that another writer
+    has brought are left out. Returns the streaming query."""
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def append(rows: DataFrame, epoch: int) -> None:
+        SalesTable(rows.sparkSession, sink, SALES_SCHEMA).append_epoch(rows.select(*SALES_COLUMNS), stream, epoch)
+
+    cleaned = _cleaned_stream(spark, landing, max_files_per_trigger)
+    return _run(cleaned.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), available_now, timeout_s)
 
 
 def read_clean_sales_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*SALES_COLUMNS)
+    return SalesTable(spark, sink, SALES_SCHEMA).read().select(*SALES_COLUMNS)
 
 
 def run_negative_alerts(

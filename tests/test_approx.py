@@ -73,10 +73,11 @@ def test_heavy_customers_with_a_small_summary(spark, sales):
             assert c not in got
 
 
-def test_stratified_sample_bounds_and_reproducibility(sales):
+def test_stratified_sample_bounds_and_reproducibility(spark, sf001, sales):
     f = 0.01
-    sample = approx.stratified_sales_sample(sales, f, seed=11)
-    assert multiset(sample) == multiset(approx.stratified_sales_sample(sales, f, seed=11))
+    raw = read_raw(spark, sf001, "billing_raw")
+    sample = approx.stratified_sales_sample(raw, f, seed=11)
+    assert multiset(sample) == multiset(approx.stratified_sales_sample(raw, f, seed=11))
     sizes = {key(r[0]): r[1] for r in sales.groupBy("pais").count().collect()}
     picked = {key(r[0]): r[1] for r in sample.groupBy("pais").count().collect()}
     for c, n in sizes.items():

@@ -47,16 +47,30 @@ def test_accented_headers_give_the_same_table(spark, sf0001):
     assert accented.exceptAll(clean_sales(raw).table).isEmpty() and accented.count() == raw.count()
 
 
+def test_an_export_with_other_headers_reads_alike(spark, sf0001, scratch_dir):
+    raw = read_raw(spark, sf0001, "billing_raw").limit(500)
+    forms = {"pais": "País", "mes": " MÊS ", "valor_total_c_desconto": "Valor Total c/ Desconto", "ano": "Ano"}
+    raw.withColumnsRenamed(forms).drop("observacoes").write.parquet(f"{scratch_dir}/billing_raw.parquet")
+    back = read_raw(spark, scratch_dir, "billing_raw")
+    assert back.schema == raw.schema
+    expected = raw.withColumn("observacoes", F.lit(None).cast("string"))
+    assert sorted(map(str, back.collect())) == sorted(map(str, expected.collect()))
+    raw.withColumn("País", F.lit("x")).drop("lucro").write.parquet(f"{scratch_dir}/twice/billing_raw.parquet")
+    with pytest.raises(ValueError, match="both name"):
+        read_raw(spark, f"{scratch_dir}/twice", "billing_raw")
+
+
 def test_final_line_break_is_no_number(spark):
     row = spark.createDataFrame([("12.5\n", "2023\n")], "a string, y string").select(parse_amount(F.col("a")), parse_digits_int(F.col("y")))
     assert tuple(row.first()) == (None, None)
 
 
 def test_text_after_a_json_object_is_malformed(spark):
-    bodies = ['{"source": "USD", "quotes": {"USDBRL": 5.1}}', '{"quotes": {}} x', '{"quotes": {}} {}', "{'quotes': {}}", "[1]"]
+    good = ['{"source": "USD", "quotes": {"USDBRL": 5.1}}', '{"source": "EUR", "quotes": {"USDBRL": 5.0, "USDBRL": 5.1}, "source": "USD"}']
+    bodies = [*good, '{"quotes": {}} x', '{"quotes": {}} {}', '{"quotes": {}}, {}', "{'quotes': {}}", "[1]", "5", "null", '"x"', "", "]["]
     rows = [(i, "2022-01-01", 200, b) for i, b in enumerate(bodies)]
     got = fx.response_triage(spark.createDataFrame(rows, "request_id long, request_date string, status int, body string"))
-    assert [r.outcome for r in got.orderBy("request_id").collect()] == ["ok", *["malformed"] * 4]
+    assert [r.outcome for r in got.orderBy("request_id").collect()] == ["ok"] * 2 + ["malformed"] * 10
 
 
 def test_zero_rate_gives_null(spark):

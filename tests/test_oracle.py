@@ -9,9 +9,17 @@ import pytest
 from helpers import assert_same_rows, duck_for
 
 from quintet import queries as q
-from quintet.plans import fx_sql, geo_sql, loads_sql, quality_sql, sales_sql
+from quintet.plans import dashboard_sql, fx_sql, geo_sql, loads_sql, quality_sql, sales_sql
 
 PAIRS = {
+    "unify_sales_labels": (q.unify_sales_labels, dashboard_sql.UNIFY_SALES_LABELS_SQL),
+    "recover_sales_values": (q.recover_sales_values, dashboard_sql.RECOVER_SALES_VALUES_SQL),
+    "dashboard_sales_fact": (q.dashboard_sales_fact, dashboard_sql.DASHBOARD_SALES_FACT_SQL),
+    "real_revenue_growth_by_country": (q.real_revenue_growth_by_country, dashboard_sql.REAL_REVENUE_GROWTH_SQL),
+    "withdrawal_customer_impact": (q.withdrawal_customer_impact, dashboard_sql.WITHDRAWAL_CUSTOMER_IMPACT_SQL),
+    "monthly_revenue_as_known": (q.monthly_revenue_as_known, dashboard_sql.MONTHLY_REVENUE_AS_KNOWN_SQL),
+    "customer_cohort_retention": (q.customer_cohort_retention, dashboard_sql.CUSTOMER_COHORT_RETENTION_SQL),
+    "revenue_basis_comparison": (q.revenue_basis_comparison, dashboard_sql.REVENUE_BASIS_COMPARISON_SQL),
     "clean_sales": (q.clean_sales, sales_sql.CLEAN_SALES_SQL),
     "clean_fx_rates": (q.clean_fx_rates, fx_sql.CLEAN_FX_RATES_SQL),
     "clean_indicators": (q.clean_indicators, geo_sql.CLEAN_INDICATORS_SQL),
@@ -100,7 +108,9 @@ def test_query_matches_sql(spark, sf001, duck, name):
     assert_same_rows(job(spark, sf001), duck.sql(sql).df())
 
 
-ODD_CHECKS = ("clean_sales", "monthly_kpis", "customer_concentration", "customer_pareto_set", "fx_rates_upsert",
+ODD_CHECKS = ("unify_sales_labels", "recover_sales_values", "dashboard_sales_fact", "real_revenue_growth_by_country",
+              "withdrawal_customer_impact", "monthly_revenue_as_known", "customer_cohort_retention", "revenue_basis_comparison",
+              "clean_sales", "monthly_kpis", "customer_concentration", "customer_pareto_set", "fx_rates_upsert",
               "build_country_currency", "clean_indicators", "duplicate_sales_rows", "segment_focus_scorecard",
               "fx_cross_rates", "indicator_coverage", "sales_summary_rollup", "cast_loss_report",
               "sales_validation_quarantine", "fx_response_triage", "fx_rate_gap_fill", "indicator_conflicts",
