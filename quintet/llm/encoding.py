@@ -1,8 +1,8 @@
 """Token ids of whole texts through a table of words already encoded.
 
 A word-level vocabulary encodes what stands between blanks by itself, so a text's
-ids are those of its words in a row. Each Python worker keeps the words it has
-met, up to a fixed number, which leaves one lookup per word.
+ids are those of its words in a row. Each Python worker keeps the words it has met
+lately, up to a fixed number, which leaves one lookup per word.
 """
 
 from __future__ import annotations
@@ -12,40 +12,80 @@ from itertools import filterfalse
 
 import numpy as np
 
-#: Words a worker keeps unless told otherwise; the table starts anew when it is full.
+#: Words a worker keeps unless told otherwise.
 KEPT_WORDS = 300_000
-#: Texts whose new words are encoded in one call.
-TEXTS = 500
+#: Bytes of text whose new words are encoded in one call.
+BATCH_BYTES = 2 << 20
+#: Marks that make a piece of their own after a word of letters.
+MARKS = b".,;:!?"
 
 
 class WordIds:
     """Words (UTF-8) and their ids as little-endian unsigned 32-bit integers.
 
-    ``encode`` gives the ids for a list of words."""
+    ``encode`` gives the ids for a list of words. Once half of ``kept_words`` are new, the
+    words that weren't used since the last time are forgotten."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], kept_words: int = KEPT_WORDS):
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._encode = encode
         self._kept_words = kept_words
 
+    def _learn(self, words: Iterable[bytes]) -> None:
+        """Takes up words that aren't known; of a word of letters with a mark after it,
+        both parts are looked up or encoded by themselves."""
+        known, older = self._known, self._older
+        new, marked = set(), []
+        for word in words:
+            if word in older:
+                known[word] = older[word]
+            elif word[-1] in MARKS and word[:-1].isalpha():
+                marked.append(word)
+                new.update((word[:-1], word[-1:]))
+            else:
+                new.add(word)
+        fresh = [w for w in new if w not in known and w not in older]
+        known.update(zip(fresh, self._encode([w.decode("utf-8", "replace") for w in fresh])))
+        for word in marked:
+            known[word] = b"".join(known[w] if w in known else older[w] for w in (word[:-1], word[-1:]))
+
     def texts(self, texts: Sequence[bytes | None]) -> Iterator[bytes]:
         """The ids of whole texts, one after the other. New words of many texts are
         encoded together."""
-        known = self._known
-        for at in range(0, len(texts), TEXTS):
-            some = [(text or b"").split() for text in texts[at : at + TEXTS]]
-            if len(known) >= self._kept_words:
-                known.clear()
+        at = 0
+        while at < len(texts):
+            some, size = [], 0
+            while at < len(texts) and size < BATCH_BYTES:
+                some.append((texts[at] or b"").split())
+                size += len(texts[at] or b"")
+                at += 1
+            if len(self._known) >= self._kept_words // 2:
+                self._older, self._known = self._known, {}
+            known = self._known
             new: set[bytes] = set()
             for words in some:
                 new.update(filterfalse(known.__contains__, words))
-            if new:
-                listed = list(new)
-                known.update(zip(listed, self._encode([w.decode("utf-8", "replace") for w in listed])))
+            self._learn(new)
             for words in some:
                 yield b"".join(map(known.__getitem__, words))
 
 
+#: Characters that a byte-level vocabulary writes bytes with: printed ones stand for themselves.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
+
+def one_piece(word: str) -> str | None:
+    """The byte-level characters of a word that the vocabulary's rules only lower-case and
+    leave in one piece; nothing for other words."""
+    if not word.isalpha():
+        return None
+    if word.isascii():
+        return word.lower()
+    return word.lower().encode().decode("latin-1").translate(BYTE_CHARACTERS) if max(word) < "Ā" else None
+
+
 _OPEN: dict[str, WordIds] = {}
 
 
@@ -57,24 +97,14 @@ def library_ids(vocabulary: str) -> WordIds:
         tokenizer = Tokenizer.from_file(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        names = tokenizer.get_vocab()
-        ends = np.zeros(max(names.values()) + 1, bool)
-        ends[[i for name, i in names.items() if name.endswith("</w>")]] = True
-
-        def encode(words: list[str]) -> Iterable[bytes]:
-            # One call for all: a word of letters ends with one end-of-word token, a mark after it adds another.
-            plain = [w for w in words if w.isalpha() or (w[-1] in ".,;:!?" and w[:-1].isalpha())]
-            ids = np.array(tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
-            last = np.flatnonzero(ends[ids]) + 1
-            upto = np.cumsum([1 if w.isalpha() else 2 for w in plain], dtype=np.int64)
-            found = {}
-            if len(plain) and len(last) == upto[-1]:
-                data, to = ids.tobytes(), (4 * last[upto - 1]).tolist()
-                found = {w: data[a:b] for w, a, b in zip(plain, [0, *to], to)}
-            return (found[w] if w in found else one(w) for w in words)
-
-        def one(word: str) -> bytes:
-            return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        model = tokenizer.model
+
+        def encode(words: list[str]) -> Iterator[bytes]:
+            for word in words:
+                piece = one_piece(word)
+                # The model alone takes half the time of the whole chain of rules.
+                ids = [t.id for t in model.tokenize(piece)] if piece else tokenizer.encode(word, add_special_tokens=False).ids
+                yield np.array(ids, "<u4").tobytes()
 
         _OPEN[vocabulary] = WordIds(encode)
     return _OPEN[vocabulary]

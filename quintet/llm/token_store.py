@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quintet.llm.encoding import library_ids
@@ -120,47 +120,51 @@ def write_tokens(
     ordered.mapInPandas(blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
 
 
-def read_tokens(blocks: DataFrame, dictionary: bytes) -> DataFrame:
-    """(doc_id, start, ids) of every document in ``blocks``; ``start`` counts the ids
-    of all documents before it."""
-    shared = blocks.sparkSession.sparkContext.broadcast(dictionary)
+def _read(spark: SparkSession, path: str, columns: Callable, schema: str) -> DataFrame:
+    """doc_id, start and what ``columns`` makes of the ids of some documents."""
+    dictionaries = {r.hash: bytes(r.dictionary) for r in spark.read.parquet(f"{path}/dictionary").collect()}
+    blocks = spark.read.parquet(f"{path}/blocks")
     # One row for each written partition, so the running total is a small window.
     totals = blocks.groupBy("bucket").agg(F.sum("n_ids").alias("n"))
     before = totals.select("bucket", (F.sum("n").over(Window.orderBy("bucket")) - F.col("n")).alias("before"))
 
     def unpack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        opener = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(shared.value) if shared.value else None)
+        openers = {name: _opener(data) for name, data in dictionaries.items()}
         for frame in frames:
             for row in frame.itertuples(index=False):
-                ends = [0, *row.ends]
+                ends, opener = [0, *row.ends], openers[row.dictionary]
                 ids = [_ids(opener.decompress(row.data[a:b])).tobytes() for a, b in zip(ends, ends[1:])]
                 yield pd.DataFrame(
-                    {"doc_id": pd.array(row.doc_ids, "Int64"), "start": np.asarray(row.starts) + row.before, "ids": ids}
+                    {"doc_id": pd.array(row.doc_ids, "Int64"), "start": np.asarray(row.starts) + row.before, **columns(ids)}
                 )
 
-    return blocks.join(F.broadcast(before), "bucket").select("before", "data", "doc_ids", "starts", "ends").mapInPandas(
-        unpack, "doc_id long, start long, ids binary"
-    )
+    return blocks.join(F.broadcast(before), "bucket").select(
+        "before", "dictionary", "data", "doc_ids", "starts", "ends"
+    ).mapInPandas(unpack, f"doc_id long, start long, {schema}")
+
 
+def _opener(dictionary: bytes) -> zstandard.ZstdDecompressor:
+    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
 
-def open_tokens(spark, path: str) -> DataFrame:
-    """All documents of a store written by :func:`write_tokens`."""
-    dictionary = bytes(spark.read.parquet(f"{path}/dictionary").first().dictionary)
-    return read_tokens(spark.read.parquet(f"{path}/blocks"), dictionary)
 
+def open_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, ids) of every document in a store written by :func:`write_tokens`;
+    ``start`` counts the ids of all documents before it. Each block is read with the
+    dictionary whose hash it names."""
+    return _read(spark, path, lambda ids: {"ids": ids}, "ids binary")
 
-def document_ids(spark, path: str, doc_id: int) -> list[int]:
+
+def document_ids(spark: SparkSession, path: str, doc_id: int) -> list[int]:
     """The ids of one document: the index names its block and place, and only that
     document is decompressed."""
     index = spark.read.parquet(f"{path}/blocks")
     at = F.array_position("doc_ids", F.lit(doc_id).cast("long")).cast("int")
     part = F.expr("substring(data, coalesce(get(ends, at - 2), 0) + 1, ends[at - 1] - coalesce(get(ends, at - 2), 0))")
-    row = index.withColumn("at", at).where("at > 0").select(part.alias("part")).first()
+    row = index.withColumn("at", at).where("at > 0").select("dictionary", part.alias("part")).first()
     if row is None:
         raise KeyError(doc_id)
-    dictionary = bytes(spark.read.parquet(f"{path}/dictionary").first().dictionary)
-    opener = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-    return _ids(opener.decompress(bytes(row.part))).tolist()
+    dictionary = spark.read.parquet(f"{path}/dictionary").where(F.col("hash") == row.dictionary).first().dictionary
+    return _ids(_opener(bytes(dictionary)).decompress(bytes(row.part))).tolist()
 
 
 def stored_token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -169,10 +173,7 @@ def stored_token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     path = TableStore(docs.sparkSession).new_version_dir("llm/tokens")
     write_tokens(docs, vocabulary, path)
 
-    @F.pandas_udf("long")
-    def crc32(ids: pd.Series) -> pd.Series:
-        return ids.map(zlib.crc32).astype("int64")
+    def digests(ids: list[bytes]) -> dict[str, list]:
+        return {"n_tokens": [len(x) // 4 for x in ids], "ids_crc32": [zlib.crc32(x) for x in ids]}
 
-    return open_tokens(docs.sparkSession, path).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32")
-    )
+    return _read(docs.sparkSession, path, digests, "n_tokens long, ids_crc32 long")
