@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -21,15 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quintet.llm.encoding import WordIds
+from quintet.llm.encoding import WordIds, one_piece
 
 #: Stands for the vocabulary's end-of-word suffix; byte-level text never holds it.
 END = "\n"
-_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
-#: Byte-level characters: printed bytes stand for themselves, the others follow from U+0100 on.
-BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 #: Words a worker keeps; a new one costs more here than with the library.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 600_000
 #: Pair tests a worker keeps.
 KEPT_PAIRS = 500_000
 
@@ -47,6 +45,7 @@ class PrefixEncoder:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.rank = {(self._marked(a), self._marked(b)): n for n, (a, b) in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.specials = re.compile(f"({'|'.join(map(re.escape, self.special)) or '(?!)'})")
         self.names = {i: t for t, i in spec["model"]["vocab"].items()} | {i: t for t, i in self.special.items()}
         self.apart: dict[tuple[str, str], bool] = {}
         self.built: dict[str, tuple[bool, list, list]] = {}
@@ -123,17 +122,16 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; strings of special tokens in it count as those tokens."""
-        found = [(text.find(s), s) for s in self.special if s in text]
-        if found:
-            at, s = min(found)
-            return self.encode(text[:at]) + [self.special[s]] + self.encode(text[at + len(s) :])
-        mark = text[-1] if len(text) > 1 and text[-1] in ".,;:!?" else ""
-        word = text[: len(text) - len(mark)]
-        if word.isalpha() and max(word) < "\u0100":  # the common case: the rules leave one piece, lower-cased
-            ids = self.piece(word.lower().encode().decode("latin-1").translate(BYTE_CHARACTERS))
-            return ids + self.piece(mark) if mark else ids
-        cut = self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(text))
-        return [i for piece, _ in cut for i in self.piece(piece)]
+        ids: list[int] = []
+        for part in self.specials.split(text):
+            if part in self.special:
+                ids.append(self.special[part])
+            elif piece := one_piece(part):
+                ids += self.piece(piece)
+            elif part:
+                cut = self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part))
+                ids += [i for piece, _ in cut for i in self.piece(piece)]
+        return ids
 
 
 def packed(ids: list[int]) -> bytes:
@@ -152,17 +150,22 @@ def _encoder(vocabulary: str) -> tuple[WordIds, np.ndarray]:
     return _OPEN[vocabulary]
 
 
-def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, ids): the ids of every whole text, as little-endian unsigned 32-bit
-    integers in one binary value. A null or empty text has none."""
+def _encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, columns: Callable, schema: str) -> DataFrame:
+    """doc_id and what ``columns`` makes of the ids of some texts and the token texts."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, _ = _encoder(vocabulary)
+        words, names = _encoder(vocabulary)
         for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": list(words.texts(frame["text"]))})
+            yield pd.DataFrame({"doc_id": frame["doc_id"], **columns(list(words.texts(frame["text"])), names)})
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInPandas(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
+    return rows.mapInPandas(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {schema}")
+
+
+def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, ids): the ids of every whole text, as little-endian unsigned 32-bit
+    integers in one binary value. A null or empty text has none."""
+    return _encoded(docs, vocabulary, id_col, text_col, lambda ids, _: {"ids": ids}, "ids binary")
 
 
 def decode_ids(ids: bytes, names: np.ndarray) -> bytes:
@@ -182,18 +185,14 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def round_trip_digests(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: doc_id, n_tokens and the SHA-256 of its ids and of its decoded
-    text, both from one pass over the ids."""
-
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(ids: pd.Series) -> pd.DataFrame:
-        _, names = _encoder(vocabulary)
-        return pd.DataFrame(
-            {
-                "n_tokens": [len(x) // 4 for x in ids],
-                "ids_sha256": [hashlib.sha256(x).hexdigest() for x in ids],
-                "decoded_sha256": [hashlib.sha256(decode_ids(x, names)).hexdigest() for x in ids],
-            }
-        )
-
-    return encode(docs, vocabulary, id_col, text_col).select("doc_id", digests("ids").alias("d")).select("doc_id", "d.*")
+    """Per document: doc_id, n_tokens and the SHA-256 of its ids and of their decoded
+    text, all from the pass that encodes it. Rows that share an id stay apart."""
+
+    def digests(ids: list[bytes], names: np.ndarray) -> dict[str, list]:
+        return {
+            "n_tokens": [len(x) // 4 for x in ids],
+            "ids_sha256": [hashlib.sha256(x).hexdigest() for x in ids],
+            "decoded_sha256": [hashlib.sha256(decode_ids(x, names)).hexdigest() for x in ids],
+        }
+
+    return _encoded(docs, vocabulary, id_col, text_col, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
