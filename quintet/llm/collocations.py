@@ -29,10 +29,10 @@ BREAK = b"\xff"
 PLAIN = bytes(
     b + 32 if 65 <= b <= 90 else 255 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256)
 )
-#: Words counted together, and states added up together, in one task.
-WORDS = 2_000_000
-STATES = 4_000_000
-#: Passages that the cuts are chosen from, and their characters.
+#: Bytes of text counted together, and states added up at once, in one task.
+TEXT_BYTES = 8 << 20
+STATES = 1_500_000
+#: About how many passages the cuts are chosen from, and their characters.
 PASSAGES = 4_000
 PASSAGE_CHARS = 200
 
@@ -58,7 +58,7 @@ class Automaton(NamedTuple):
         number.default_factory = number.__len__
         found, langs = [], []
         for lang, words in texts:
-            found.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
+            found.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
             langs.append(number[lang])
         listed = list(number)
         order = sorted(range(len(listed)), key=listed.__getitem__)
@@ -67,7 +67,7 @@ class Automaton(NamedTuple):
         rank[-1] = -1
         if BREAK in number:
             rank[number[BREAK]] = -1
-        text = rank[np.concatenate([*found, np.full(longest, -1)])]
+        text = rank[np.concatenate([*found, np.full(longest, -1, np.int32)])]
         lang = rank[np.repeat(langs, [len(x) for x in found])] if found else text[:0]
         at = np.flatnonzero(text >= 0)
         label, parent = lang[at], np.zeros(len(at), np.int64)
@@ -180,14 +180,12 @@ def _cuts(rows: DataFrame, parts: int) -> list[tuple[bytes, ...]]:
     counts are the same for any."""
     size = F.length("text")
     start = F.pmod(F.xxhash64("text"), F.greatest(size - PASSAGE_CHARS, F.lit(0)) + 1).cast("int") + 1
-    sample = rows.where("text is not null").select(
-        "lang", F.substring("text", start, F.lit(PASSAGE_CHARS)).alias("passage"), F.xxhash64("text", F.lit(1)).alias("pick")
-    )
-    found = []
-    for r in sample.orderBy("pick", "passage").limit(PASSAGES).collect():
+    passages = rows.where("text is not null").select("lang", F.substring("text", start, F.lit(PASSAGE_CHARS)).alias("passage"))
+    some = set()
+    for r in passages.sample(min(1.0, PASSAGES / max(rows.count(), 1)), seed=1).collect():
         words = words_of(r.passage.encode())
-        found += [(r.lang.encode(), a, b) for a, b in zip(words, words[1:]) if BREAK not in (a, b)]
-    found.sort()
+        some.update((r.lang.encode(), a, b) for a, b in zip(words, words[1:]) if BREAK not in (a, b))
+    found = sorted(some)
     return sorted({found[len(found) * i // parts] for i in range(1, parts)}) if found else []
 
 
@@ -201,20 +199,20 @@ def phrase_counts(
     cuts = _cuts(rows, max(1, rows.rdd.getNumPartitions()))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple[bytes, list[bytes]]] = []
+        held: list[tuple[bytes, bytes | None]] = []
         size = 0
 
         def parted() -> pd.DataFrame:
-            whole = Automaton.of_texts(held, longest)
+            whole = Automaton.of_texts(((lang, words_of(text)) for lang, text in held), longest)
             places = [[0] * (longest + 1), *map(whole.before, cuts), [len(s) for s in whole.states]]
             some = [(i, a, b) for i, (a, b) in enumerate(zip(places, places[1:])) if a != b]
             return pd.DataFrame({"part": [i for i, *_ in some], "data": [whole.between(a, b).packed() for _, a, b in some]})
 
         for frame in frames:
             for lang, text in frame.itertuples(index=False, name=None):
-                held.append((lang.encode(), words_of(text)))
-                size += len(held[-1][1])
-                if size >= WORDS:
+                held.append((lang.encode(), text))
+                size += len(text or b"")
+                if size >= TEXT_BYTES:
                     yield parted()
                     held, size = [], 0
         if held:
@@ -222,11 +220,14 @@ def phrase_counts(
 
     def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[Automaton] = []
+        waiting, joined = 0, 0
         for frame in frames:
             for data in frame["data"]:
                 held.append(Automaton.unpacked(data))
-                if len(held) > 1 and sum(len(s) for a in held for s in a.states) >= STATES:
+                waiting += sum(map(len, held[-1].states))
+                if waiting >= max(STATES, joined):  # as many as are joined already, so that each is seldom joined anew
                     held = [Automaton.union(held)]
+                    waiting, joined = 0, sum(map(len, held[0].states))
         if held:
             yield Automaton.union(held).paths(least)
 
