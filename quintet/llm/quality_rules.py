@@ -2,7 +2,8 @@
 
 Each line is judged by itself first: lines of symbols, navigation bars, shouted
 or endlessly repeated text, notices that sites print on every page and lines
-without any sentence mark fail and are removed. A document is rejected when it is
+without any sentence mark fail and are removed, unless a sentence runs on over a
+line break. A document is rejected when it is
 too short, repeats itself, or loses too much of its text with its failed lines.
 
 Everything is a DataFrame expression over one row: no shuffle, no Python.
@@ -21,10 +22,16 @@ SYMBOLS = "#*$%&|<>"
 BAR_MARKS = "|»›•·"
 #: Phrases of the notices that sites print on every page, in lower case.
 NOTICES = (
-    "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie", "enable javascript",
-    "click here", "subscribe to", "sign up for", "log in", "read more", "share this", "lorem ipsum",
+    "all rights reserved", "terms of use", "terms of service", "privacy policy", "use cookies", "uses cookies",
+    "accept cookies", "accept all cookies", "cookie policy", "cookie settings", "enable javascript", "click here",
+    "subscribe to our", "sign up for our", "log in to", "read more", "share this", "lorem ipsum",
 )
-SENTENCE_MARK = r"[.!?:;…。！？]"
+#: Marks that end sentences or parts of them, also in Arabic, Urdu, Hindi, Armenian, Ethiopic and Chinese.
+SENTENCE_MARK = r"[.!?:;…؟؛۔।॥։።。！？；]"
+#: How a line begins that may continue the one before: with a small letter, or one of a script without capitals.
+RUNS_ON = r"^[ \t]*[\p{Ll}\p{Lo}]"
+#: Characters from which on a line may have been broken for its length.
+WRAPPED_CHARS = 40
 WINDOW = 8
 
 
@@ -50,19 +57,21 @@ def passing_lines(lines: Column, notice_words: int = 30) -> Column:
         for phrase in NOTICES:
             notice = notice | e["small"].contains(phrase)
         return ~(
-            ~line.rlike(SENTENCE_MARK)
+            (~line.rlike(SENTENCE_MARK) & ~(e["broken"] & (F.length(line) >= WRAPPED_CHARS)))
             | (e["symbols"] * 10 > F.length(line))
             | ((e["bars"] >= 3) & (e["bars"] * 5 >= words))
             | ((words >= 5) & (line == F.upper(line)) & (line != e["small"]))
-            | ((words >= 15) & F.when(words <= 500, kinds * 3 < words).otherwise(kinds * 10 < words))
+            # Running text has ever fewer new words as it goes on, but more than twice the root of all.
+            | ((words >= 15) & (kinds * kinds < 4 * words))
             | ((words <= notice_words) & notice)
         )
 
     counted = F.transform(
         lines,
-        lambda x: F.struct(
+        lambda x, i: F.struct(
             x.alias("line"), (_count(x, " ") + 1).alias("words"), _count(x, SYMBOLS).alias("symbols"),
             _count(x, BAR_MARKS).alias("bars"), F.lower(x).alias("small"),
+            (((i > 0) & x.rlike(RUNS_ON)) | F.coalesce(F.get(lines, i + 1).rlike(RUNS_ON), F.lit(False))).alias("broken"),
         ),
     )
     return F.transform(F.filter(counted, passes), lambda e: e["line"])
