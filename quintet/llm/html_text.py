@@ -4,9 +4,9 @@ A page's text blocks are grouped by their path of tags from the root. Text lengt
 and punctuation per block of a path tell running text from the rest; both are
 smoothed over neighbouring blocks, multiplied and compared with their spread. The
 blocks above it are content and show where the article is: in the smallest element
-that holds them, or the <article> or <main> around it. Of the blocks there, the
-page's text leaves out links, short blocks whose own path is no running text, and
-parts that are marked as something else.
+that holds them, or the <article> or <main> around it. The page's text runs from the
+first to the last block of running text there and leaves out links and parts that
+are marked as something else.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL
 )
+#: For the rest of a page once a quotation mark without its twin has been met.
+PLAIN_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)([^>]*)>", re.DOTALL)
 ATTRIBUTES = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements whose content is no markup, or never text of the page.
@@ -62,20 +64,29 @@ PUNCTUATION = re.compile(r"[.,;:!?。，；：！？]")
 
 class _Element:
     """``hidden`` elements are never text of the page; ``apart`` is the innermost element
-    from here up that looks like something other than the article."""
+    from here up that looks like something other than the article. ``path`` numbers the
+    tags from the root, of which ``block`` is the last."""
 
-    __slots__ = ("tag", "parent", "depth", "path", "hidden", "apart", "core", "article", "linked")
+    __slots__ = ("tag", "parent", "depth", "paths", "path", "block", "hidden", "apart", "titled", "core", "article", "linked")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: str = ""):
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
+        self.paths: dict[tuple[int, str], int] = parent.paths if parent else {}
         # Inline elements share the path of their block.
-        self.path = tag if parent is None else f"{parent.path}/{tag}" if tag in BLOCKS else parent.path
+        if parent is None or tag in BLOCKS:
+            self.block = tag
+            self.path = self.paths.setdefault((parent.path if parent else -1, tag), len(self.paths))
+        else:
+            self.block, self.path = parent.block, parent.path
         self.core = tag in CORE or bool(parent and parent.core)
         self.article = self if tag == "article" else parent and parent.article
         self.linked = tag == "a" or bool(parent and parent.linked)
         self.hidden = bool(parent and parent.hidden) or tag in NOT_CONTENT or (tag == "header" and not self.core)
         self.apart = parent.apart if parent else None
+        self.titled = False
+        if tag in ("h1", "main") and self.apart:
+            self.apart.titled = True
         if tag in FORMS:
             self.apart = self
         if attributes and tag not in ("html", "body"):
@@ -109,7 +120,8 @@ def text_blocks(page: str) -> list[_Block]:
     """The visible text blocks of a page in order, also those that stand apart."""
     root = _Element("#", None)
     stack, blocks, parts = [root], [], []
-    at, end = 0, len(page)
+    is_open: Counter[str] = Counter()
+    at, end, last, tags = 0, len(page), page.rfind(">"), TAG
 
     def close_block() -> None:
         block = _block(parts.copy(), stack[-1])
@@ -117,9 +129,24 @@ def text_blocks(page: str) -> list[_Block]:
         if block.text:
             blocks.append(block)
 
+    def close_from(i: int) -> None:
+        is_open.subtract(e.tag for e in stack[i:])
+        del stack[i:]
+
+    def close_up_to(name: str) -> None:
+        i = len(stack) - 1
+        while stack[i].tag != name:
+            i -= 1
+        close_from(i)
+
     while at < end:
-        tag = TAG.search(page, at)
-        upto = tag.start() if tag else end
+        upto, tag = page.find("<", at, last), None
+        while upto >= 0 and not (tag := tags.match(page, upto)):
+            if tags is TAG and page[upto + 1 : upto + 2].strip("/").isalpha():
+                tags = PLAIN_TAG
+            else:
+                upto = page.find("<", upto + 1, last)
+        upto = upto if tag else end
         if upto > at and not stack[-1].hidden:
             parts.append((page[at:upto], stack[-1]))
         if not tag:
@@ -131,13 +158,12 @@ def text_blocks(page: str) -> list[_Block]:
         if tag[1]:
             if name in BLOCKS:
                 close_block()
-                if any(e.tag == name for e in stack):
-                    while stack.pop().tag != name:
-                        pass
+                if is_open[name] > 0:
+                    close_up_to(name)
             elif stack[-1].tag == name:
                 if name in NOT_CONTENT:
                     close_block()
-                stack.pop()
+                close_from(-1)
             continue
         if name in OPAQUE:
             if not tag[3].endswith("/"):
@@ -146,26 +172,27 @@ def text_blocks(page: str) -> list[_Block]:
             continue
         if name in BLOCKS:
             close_block()
-            if any(e.tag == "p" for e in stack):  # a paragraph holds no other block
-                while stack.pop().tag != "p":
-                    pass
+            if is_open["p"] > 0:  # a paragraph holds no other block
+                close_up_to("p")
             group, holder = SIBLINGS.get(name, ((), ()))
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag in holder:
-                    break
+            i = len(stack) - 1
+            while i > 0 and stack[i].tag not in holder and any(is_open[g] > 0 for g in group):
                 if stack[i].tag in group:
-                    del stack[i:]
+                    close_from(i)
+                i -= 1
         elif name == "br":
             parts.append((" ", stack[-1]))
         if name not in VOID:
             stack.append(_Element(name, stack[-1], tag[3]))
+            is_open[name] += 1
     close_block()
     return blocks
 
 
-def _content(blocks: list[_Block]) -> tuple[np.ndarray, np.ndarray]:
-    """Which blocks lie in running text, and which belong to it by their own path."""
-    paths: dict[str, np.ndarray] = {}
+def _content(blocks: list[_Block]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which blocks lie in running text, which belong to it by their own path, and which
+    have a path that isn't mostly links."""
+    paths: dict[int, np.ndarray] = {}
     for text, e, parts in blocks:
         plain = sum(len(t) for t, x in parts if not x.linked) / sum(len(t) for t, _ in parts)
         sums = paths.setdefault(e.path, np.zeros(4))
@@ -175,54 +202,67 @@ def _content(blocks: list[_Block]) -> tuple[np.ndarray, np.ndarray]:
     smooth = 0.25 * around[:, :-2] + 0.5 * around[:, 1:-1] + 0.25 * around[:, 2:]
     fused, own = smooth[0] * (1 + smooth[1]), length * (1 + marks)
     least = min(fused.std(), fused.max())
-    short_part = np.array([e.path.rpartition("/")[2] in SHORT_PARTS for _, e, _ in blocks])
+    short_part = np.array([e.block in SHORT_PARTS for _, e, _ in blocks])
     text = (own >= min(least, own.max())) | (2 * length > every) & (short_part | (length >= LINE))
-    return fused >= least, text
+    return fused >= least, text, 2 * length > every
 
 
 def _without_parts_apart(blocks: list[_Block]) -> list[_Block]:
-    """The blocks without what stands apart. An element that holds most of the page's
-    running text is the article or lies around it, whatever its marks say; only a single
-    block beside unmarked text may be a notice that is longer than a short article."""
+    """The blocks without what stands apart. Where no running text is left beside such parts,
+    one that holds most of the page's is the article or lies around it, whatever its marks
+    say; so does one with the page's title. A single block beside other text is never it."""
     if all(e.apart is None for b in blocks for _, e in b.parts):
         return blocks
-    held: Counter[_Element] = Counter()
-    size: Counter[_Element] = Counter()
-    total = 0
-    beside = any(b.element.apart is None for b in blocks)
-    for block, content in zip(blocks, _content(blocks)[0]):
+    held: Counter[_Element] = Counter()  # running text
+    beside: Counter[_Element | None] = Counter()  # sentences that are in no part further in
+    size: Counter[_Element | None] = Counter()
+    for block, there in zip(blocks, _content(blocks)[0]):
         e = block.element
-        while e := e.apart:
-            size[e] += 1
-            e = e.parent
-        for text, e in block.parts if content else ():
-            total += len(text)
-            while e := e.apart:
-                held[e] += len(text)
-                e = e.parent
-
-    def stays(e: _Element) -> bool:
-        while e := e.apart:
-            if 2 * held[e] <= total or (beside and size[e] < 2):
-                return False
-            e = e.parent
-        return True
-
-    left = [_block([p for p in b.parts if stays(p[1])], b.element) for b in blocks]
+        size[e.apart] += 1
+        if not e.linked and PUNCTUATION.search(block.text):
+            beside[e.apart] += len(block.text)
+        for text, e in block.parts:
+            held[e.apart] += len(text) * bool(there)
+    total = sum(held.values())
+    marked = {e for e in held if e}
+    for e in list(marked):
+        while (e := e.parent.apart) and e not in marked:
+            marked.add(e)
+    for e in sorted(marked, key=lambda e: -e.depth):
+        held[e.parent.apart] += held[e]
+        size[e.parent.apart] += size[e]
+    stays: dict[_Element | None, bool] = {None: True}
+    for e in sorted(marked, key=lambda e: e.depth):
+        around = beside[e.parent.apart]
+        article = 2 * held[e] > total and around < LINE and not (around and size[e] < 2)
+        stays[e] = stays[e.parent.apart] and (e.titled or article)
+    left = [_block([p for p in b.parts if stays[p[1].apart]], b.element) for b in blocks]
     return [b for b in left if b.text]
 
 
-def _without_lone_headings(blocks: list[_Block], text: np.ndarray) -> list[_Block]:
-    """The blocks that are text, without headings that only blocks follow which aren't."""
-    left, follows = [], None
-    for block, is_text in zip(reversed(blocks), reversed(text.tolist())):
-        if block.element.path.rpartition("/")[2] in HEADINGS:
-            is_text, follows = is_text and follows is not False, None
+def _without_lone_headings(blocks: list[_Block], text: np.ndarray) -> np.ndarray:
+    """Which blocks are text, without headings that only blocks follow which aren't."""
+    left, follows = text.copy(), None
+    for i in range(len(blocks) - 1, -1, -1):
+        if blocks[i].element.block in HEADINGS:
+            left[i], follows = text[i] and follows is not False, None
         else:
-            follows = is_text or bool(follows)
-        if is_text:
-            left.append(block)
-    return left[::-1]
+            follows = bool(text[i]) or bool(follows)
+    return left
+
+
+def _smallest_around(elements: list[_Element]) -> _Element:
+    """The innermost element that holds all of ``elements``."""
+    held = Counter(elements)
+    around = set(held)
+    for e in elements:
+        while (e := e.parent) and e not in around:
+            around.add(e)
+    for e in sorted(around, key=lambda e: -e.depth):
+        if held[e] == len(elements):
+            return e
+        held[e.parent] += held[e]
+    raise ValueError("no elements")
 
 
 def main_text(page: str | None) -> str:
@@ -230,32 +270,36 @@ def main_text(page: str | None) -> str:
     blocks = _without_parts_apart(text_blocks(page or ""))
     if not blocks:
         return ""
-    content, text = _content(blocks)
-    holder, articles = None, set()
+    content, text, plain = _content(blocks)
+    chosen, articles = [], set()
     for (_, e, _), there in zip(blocks, content & text if (content & text).any() else content):
         if there:
             articles.add(e.article)
             while e.parent and (e.tag == "p" or e.tag not in BLOCKS):
                 e = e.parent
-            holder = _shared(holder, e) if holder else e
+            chosen.append(e)
+    holder = _smallest_around(chosen)
     while holder.parent and holder.tag not in CORE and holder.parent.core:
         holder = holder.parent  # an article's parts belong together
+    within = {holder: True, None: False}
+
+    def is_within(e: _Element | None) -> bool:
+        way = []
+        while e not in within:
+            way.append(e)
+            e = e.parent
+        within.update(dict.fromkeys(way, within[e]))
+        return within[e]
+
     # An article within, but without running text, announces another page.
-    inside = [
-        _shared(holder, e) is holder and (e.article is holder.article or e.article in articles) for _, e, _ in blocks
-    ]
-    found = _without_lone_headings([b for b, i in zip(blocks, inside) if i], text[inside])
-    return "\n\n".join(b.text for b in found)
-
-
-def _shared(a: _Element, b: _Element) -> _Element:
-    """The innermost element around both."""
-    while a is not b:
-        if a.depth >= b.depth:
-            a = a.parent
-        else:
-            b = b.parent
-    return a
+    inside = np.array([is_within(e) and (e.article is holder.article or e.article in articles) for _, e, _ in blocks])
+    there = [b for b, i in zip(blocks, inside) if i]
+    found = _without_lone_headings(there, text[inside])
+    # Between the first and the last block of the text, short ones belong to it as well.
+    upto = np.flatnonzero(found)
+    if len(upto):
+        found[upto[0] : upto[-1]] |= plain[inside][upto[0] : upto[-1]]
+    return "\n\n".join(b.text for b, f in zip(there, found) if f)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -34,6 +35,21 @@ def test_quality_measures(make_docs, odd_texts):
     assert [r.doc_id for r in rows if r.kept] == [0, 4]
 
 
+HINDI = "सुबह की पहली नाव देर से आई और किसी ने शिकायत नहीं की। दोपहर तक कोहरा छँट गया और टापू सामने था। सब लोग चुपचाप किनारे पर उतर गए।"
+ARABIC = "وصل القارب الأول متأخرا في الصباح ولم يتذمر أحد؟ ثم انقشع الضباب عند الظهر وظهرت الجزيرة أمامنا؟ نزل الجميع إلى الشاطئ بهدوء؟"
+BAKING = "Roll each cookie thin and leave it to cool on the tray. A cookie with too much butter spreads, so chill the dough for an hour first."
+WRAPPED = "The harbour was quiet when the first boats came\nback from the night and nobody had counted the\ncrates, so the clerk started again at the top."
+NOTICES = "We use cookies to improve your visit, and you can change this.\nAll rights reserved by the island press."
+
+
+def test_ordinary_texts_are_kept_and_boilerplate_goes(make_docs, odd_texts):
+    texts = [HINDI, ARABIC, BAKING, WRAPPED, f"{NOTICES}\n{odd_texts[0]}", NOTICES + " " + "buy now. " * 40]
+    docs = make_docs(texts)
+    assert [r.doc_id for r in quality_rules.quality_report(docs).collect() if r.kept] == [0, 1, 2, 3, 4]
+    cleaned = {r.doc_id: r.text for r in quality_rules.cleaned_documents(docs).collect()}
+    assert cleaned == dict(enumerate([*texts[:4], odd_texts[0]]))
+
+
 def test_cleaning_removes_failed_lines_only(make_docs, odd_texts):
     text = f"{odd_texts[10]}\n{odd_texts[0]}"
     out = quality_rules.cleaned_documents(make_docs([text, None])).collect()
@@ -241,3 +257,31 @@ LINKS = "<h3>Read on</h3><ul><li><a href='/1'>Ten quiet harbours</a></li><li><a
 ])
 def test_path_ratios_choose_the_text_on_every_page(page):
     assert html_text.main_text(page).split("\n\n") == ["An island", *re.findall("<p>(.*?)</p>", STORY)]
+
+
+TALK = "".join(f"<p>Reader {i} says that the island is far too windy in any month, and that no ferry was ever on time.</p>" for i in range(8))
+
+
+@pytest.mark.parametrize("page", [
+    f"<article><h1>An island</h1>{STORY}</article><section id='comments'>{TALK}</section>",
+    f"<div class='cookie-notice'>{TALK[:230]}</div><div><h1>An island</h1>{STORY}</div>",
+    f"<div class='share-page'><h1>An island</h1>{STORY}<div class='comment-list'>{TALK}</div></div>",
+])
+def test_comments_and_notices_go_however_long(page):
+    assert html_text.main_text(page).split("\n\n") == ["An island", *re.findall("<p>(.*?)</p>", STORY)]
+
+
+def test_short_blocks_within_the_article_stay():
+    first, last = re.findall("<p>.*?</p>", STORY)
+    page = f"<nav><a href='/'>Home</a></nav><article><h1>An island</h1><div>A day out.</div>{first}<div>He sighed.</div>{last}</article>"
+    assert html_text.main_text(page).split("\n\n") == [
+        "An island", "A day out.", first[3:-4], "He sighed.", last[3:-4]
+    ]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '\">", "<div>", "<div class=ad>x", "<b><li>", "<!", "</p><td>", "a < b "])
+def test_broken_pages_take_little_time(part):
+    page = part * (1_000_000 // len(part)) + f">{STORY}"
+    began = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - began < 30  # quadratic time would take hours
