@@ -137,9 +137,17 @@ def held_out(doc_id: Column, folds: int = 3, fold: int = 1) -> Column:
 def language_samples(docs: DataFrame) -> dict[str, bytes]:
     """Plain text of each language: one passage from somewhere in each of ``PASSAGES``
     documents, picked by a hash. ``docs`` has text and lang without nulls."""
+    # Bounded shares of each language's rows, so that no task has to order all of them.
+    n = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+    if not n:
+        return {}
+    share = F.create_map(*[F.lit(x) for lang, rows in n.items() for x in (lang, min(1.0, 4 * PASSAGES / rows))])
+    even = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
     size = F.length("text")
     start = F.pmod(F.xxhash64("text"), F.greatest(size - PASSAGE_CHARS, F.lit(0)) + 1).cast("int") + 1
-    passages = docs.select("lang", F.xxhash64("text", F.lit(1)).alias("pick"), F.substring("text", start, F.lit(PASSAGE_CHARS)).alias("passage"))
+    passages = docs.select("lang", even.alias("pick"), F.substring("text", start, F.lit(PASSAGE_CHARS)).alias("passage")).where(
+        F.col("pick") < share[F.col("lang")]
+    )
     first = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "passage"))
     found: dict[str, list[bytes]] = {}
     for r in passages.withColumn("n", first).where(F.col("n") <= PASSAGES).orderBy("lang", "n").collect():

@@ -99,9 +99,9 @@ def plain_collocations(rows, longest: int, least: int, within: int, top: int) ->
     return sorted(out)
 
 
-@pytest.mark.parametrize(("longest", "words"), [(3, 2_000_000), (4, 500)])
-def test_collocations_equal_plain_counts(corpus, monkeypatch, longest, words):
-    monkeypatch.setattr(collocations, "WORDS", words)
+@pytest.mark.parametrize(("longest", "size"), [(3, 8 << 20), (4, 3000)])
+def test_collocations_equal_plain_counts(corpus, monkeypatch, longest, size):
+    monkeypatch.setattr(collocations, "TEXT_BYTES", size)
     rows, docs = corpus
     found = collocations.collocations(docs, longest=longest, least=5, top=150)
     assert sorted(tuple(r) for r in found.collect()) == plain_collocations(rows, longest, 5, 50, 150)
