@@ -102,10 +102,12 @@ def customer_value_clusters(sales: DataFrame, k: int = 4, seed: int = 7) -> Data
     standardized features: log revenue, margin, log purchase count and discount
     rate. Margins and rates are clipped to [-1, 1] so a tiny refund-dominated
     customer cannot become its own cluster. Output: one row per customer with its
-    cluster and features."""
+    cluster and features; none without sales."""
     # k-means passes over the features many times; a reliable checkpoint computes
     # the customer aggregation once and cuts the lineage back to the sales scan.
     feats = customer_features(sales).checkpoint(eager=True)
+    if feats.isEmpty():
+        return feats.select("cliente", F.lit(0).alias("cluster"), "segment", "revenue", "margin", "rows", "discount_rate", "months_active")
     prepared = feats.select(
         "*",
         F.log1p(F.greatest(F.col("revenue"), F.lit(0.0))).alias("f_revenue"),
