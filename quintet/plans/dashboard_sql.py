@@ -121,3 +121,16 @@ FROM (SELECT dimension, member, sum(valor_total) AS gross_revenue, sum(valor_tot
       FROM (SELECT 'country' AS dimension, pais AS member, * FROM s UNION ALL SELECT 'segment', tipos_de_clientes, * FROM s
             UNION ALL SELECT 'product', produto, * FROM s UNION ALL SELECT 'month', strftime(data, '%Y-%m'), * FROM s WHERE data IS NOT NULL)
       GROUP BY 1, 2)""")
+
+FINAL_REVENUE_ESTIMATE_SQL = over_sales("""
+SELECT strftime(m, '%Y-%m') AS month, known, estimate, actual, CASE WHEN actual <> 0 THEN round(estimate / actual - 1, 4) END AS error
+FROM (WITH r AS (SELECT date_trunc('month', data) AS m, greatest(date_diff('month', data, loaded_at), 0) AS age, valor_total_c_desconto AS v
+                 FROM s WHERE data >= '2022-09-01' AND data < '2024-01-01'),
+  months AS (SELECT unnest(range(TIMESTAMP '2022-09-01', TIMESTAMP '2024-01-01', INTERVAL 1 MONTH)) AS m),
+  c AS (SELECT months.m, date_diff('month', months.m, DATE '2023-12-01') AS l, a, coalesce(sum(v) FILTER (WHERE age <= a), 0) AS c
+        FROM months CROSS JOIN range(16) x(a) LEFT JOIN r ON r.m = months.m GROUP BY ALL),
+  g AS (SELECT x.a, CASE WHEN sum(x.c) <> 0 THEN sum(y.c) / sum(x.c) ELSE 1 END AS g
+        FROM c x JOIN c y ON x.m = y.m AND y.a = x.a + 1 WHERE x.l > x.a GROUP BY 1)
+  SELECT c.m, c.c AS known, c.c * coalesce((SELECT product(g) FROM g WHERE g.a >= c.l), 1) AS estimate,
+    coalesce((SELECT sum(v) FROM r WHERE r.m = c.m), 0) AS actual
+  FROM c WHERE c.a = c.l)""")

@@ -65,6 +65,48 @@ def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3, z: float = 1.96
     )
 
 
+def final_revenue_estimate(sales: DataFrame, first_month: str = "2022-09", last_month: str = "2023-12") -> DataFrame:
+    """What each month's revenue will be once its late sales have landed, judged at the end
+    of ``last_month``: what is known by then, times the growth that older months showed from
+    the same age on. ``actual`` and ``error`` tell how good the estimate was.
+
+    Sales are added up by month and age, in months, at which they landed. All that follows
+    runs on one row per month."""
+    start, end = (int(m[:4]) * 12 + int(m[5:]) - 1 for m in (first_month, last_month))
+    months = end - start + 1
+
+    def number(ts: str) -> Column:
+        return F.year(ts) * 12 + F.month(ts) - 1
+
+    age = F.least(F.greatest(number("loaded_at") - number("data"), F.lit(0)), F.lit(months))
+    landed = (
+        sales.where(number("data").between(start, end))
+        .groupBy(number("data").alias("no"), age.alias("age"))
+        .agg(F.sum("valor_total_c_desconto").alias("r"))
+    )
+    ages = range(months)
+    by_month = landed.groupBy("no").agg(
+        F.sum("r").alias("all"), *[F.sum(F.when(F.col("age") <= a, F.col("r"))).alias(f"by_{a}") for a in ages]
+    )
+    spine = sales.sparkSession.range(start, end + 1).select(F.col("id").cast("int").alias("no"))
+    known = spine.join(by_month, "no", "left").fillna(0.0)
+    reached = F.lit(end) - F.col("no")  # the age that a month has reached
+    every = Window.partitionBy()  # one row per month
+
+    def growth(a: int) -> Column:
+        older = [F.sum(F.when(reached > a, F.col(f"by_{b}"))).over(every) for b in (a + 1, a)]
+        return F.coalesce(safe_ratio(*older), F.lit(1.0))
+
+    grown = known.select("*", *[growth(a).alias(f"growth_{a}") for a in ages[:-1]])
+    estimate = so_far = F.array(*[F.col(f"by_{a}") for a in ages])[reached]
+    for a in ages[:-1]:
+        estimate = estimate * F.when(reached <= a, F.col(f"growth_{a}")).otherwise(1.0)
+    month = F.format_string("%04d-%02d", F.floor(F.col("no") / 12).cast("int"), (F.col("no") % 12 + 1).cast("int"))
+    return grown.select(month.alias("month"), so_far.alias("known"), estimate.alias("estimate"), F.col("all").alias("actual")).withColumn(
+        "error", F.round(safe_ratio(F.col("estimate"), F.col("actual")) - 1, 4)
+    )
+
+
 def customer_features(sales: DataFrame) -> DataFrame:
     """Per customer: revenue, margin, rows (purchase frequency), discount_rate,
     months_active and main segment. Aggregates only; the hot customer is one row

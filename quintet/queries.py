@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from quintet.contracts import SALES_CONTRACT, SALES_COUNTRY_CURRENCY
 from quintet.operators import calendar, columns
-from quintet.plans import approx, customers, dashboard, fx, geo, indicators, labels, loads, metrics, models, quality, recovery, row_ids
+from quintet.plans import (
+    approx, customers, dashboard, decisions, fx, geo, indicators, invoices, labels, loads, metrics, models, quality, recovery, row_ids,
+)
 from quintet.plans.sales import clean_sales_job, cleaned_sales, dedup_sales
 from quintet.plans.sales import sales_for_period as _sales_for_period
 from quintet.sources.store import TableStore
@@ -185,13 +187,36 @@ def real_revenue_growth_by_country(spark: SparkSession, folder: str) -> DataFram
     return dashboard.real_growth_by_country(spark, _sales(spark, folder), _labels(spark, folder), inflation)
 
 
-def dashboard_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the dashboard's fact table, replacing the earlier one; returns it as written."""
+def _sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's fact table, not yet written; its lookups are."""
     store = _store(spark)
     rates = store.replace(_current_rates(spark, folder), "dashboard_rates")
     inflation = store.replace(dashboard.yearly_inflation(_clean_indicators(spark, folder).table), "dashboard_inflation")
-    fact = dashboard.sales_fact(_raw_sales(spark, folder), _labels(spark, folder), rates, inflation)
-    return store.replace(fact, "dashboard_sales")
+    return dashboard.sales_fact(_raw_sales(spark, folder), _labels(spark, folder), rates, inflation)
+
+
+def dashboard_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the dashboard's fact table, replacing the earlier one; returns it as written."""
+    return _store(spark).replace(_sales_fact(spark, folder), "dashboard_sales")
+
+
+def withdrawal_plans(spark: SparkSession, folder: str) -> DataFrame:
+    return decisions.withdrawal_plans(_sales_fact(spark, folder))
+
+
+def profit_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return decisions.profit_change_drivers(_sales_fact(spark, folder))
+
+
+# --- invoices -----------------------------------------------------------------------
+
+
+def refund_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return invoices.reconcile_refunds(read_raw(spark, folder, "invoice_lines"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return invoices.products_bought_together(read_raw(spark, folder, "invoice_lines"))
 
 
 # --- cleaning and data quality ------------------------------------------------------
@@ -478,6 +503,10 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.monthly_revenue_forecast(_sales(spark, folder))
 
 
+def final_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return models.final_revenue_estimate(_sales(spark, folder))
+
+
 def customer_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.customer_value_clusters(_sales(spark, folder))
 

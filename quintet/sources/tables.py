@@ -24,6 +24,11 @@ RAW_TABLES: dict[str, str] = {
     "fx_responses": (
         "request_id bigint, run_id bigint, request_date string, status int, body string, fetched_at timestamp_ntz"
     ),
+    # Invoice ledger: one row per line of an invoice or credit note.
+    "invoice_lines": (
+        "line_id bigint, invoice_id bigint, reverses_line_id bigint, cliente string, produto string, "
+        "valor_total_c_desconto double, data timestamp_ntz"
+    ),
     # Economic indicator observations, long format.
     "indicator_obs": "country string, code string, obs_date string, value double",
     # Country catalogue (ISO 3166 style).

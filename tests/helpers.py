@@ -8,7 +8,7 @@ import pandas as pd
 
 TABLES = (
     "billing_raw", "fx_responses", "indicator_obs", "country_catalog", "currency_catalog", "currency_lists",
-    "territory_names",
+    "territory_names", "invoice_lines",
 )
 
 

@@ -9,9 +9,14 @@ import pytest
 from helpers import assert_same_rows, duck_for
 
 from quintet import queries as q
-from quintet.plans import dashboard_sql, fx_sql, geo_sql, loads_sql, quality_sql, sales_sql
+from quintet.plans import dashboard_sql, decisions_sql, fx_sql, geo_sql, invoices_sql, loads_sql, quality_sql, sales_sql
 
 PAIRS = {
+    "refund_reconciliation": (q.refund_reconciliation, invoices_sql.REFUND_RECONCILIATION_SQL),
+    "products_bought_together": (q.products_bought_together, invoices_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "withdrawal_plans": (q.withdrawal_plans, decisions_sql.WITHDRAWAL_PLANS_SQL),
+    "profit_change_drivers": (q.profit_change_drivers, decisions_sql.PROFIT_CHANGE_DRIVERS_SQL),
+    "final_revenue_estimate": (q.final_revenue_estimate, dashboard_sql.FINAL_REVENUE_ESTIMATE_SQL),
     "unify_sales_labels": (q.unify_sales_labels, dashboard_sql.UNIFY_SALES_LABELS_SQL),
     "recover_sales_values": (q.recover_sales_values, dashboard_sql.RECOVER_SALES_VALUES_SQL),
     "dashboard_sales_fact": (q.dashboard_sales_fact, dashboard_sql.DASHBOARD_SALES_FACT_SQL),
@@ -108,7 +113,8 @@ def test_query_matches_sql(spark, sf001, duck, name):
     assert_same_rows(job(spark, sf001), duck.sql(sql).df())
 
 
-ODD_CHECKS = ("unify_sales_labels", "recover_sales_values", "dashboard_sales_fact", "real_revenue_growth_by_country",
+ODD_CHECKS = ("refund_reconciliation", "products_bought_together", "withdrawal_plans", "profit_change_drivers", "final_revenue_estimate",
+              "unify_sales_labels", "recover_sales_values", "dashboard_sales_fact", "real_revenue_growth_by_country",
               "withdrawal_customer_impact", "monthly_revenue_as_known", "customer_cohort_retention", "revenue_basis_comparison",
               "clean_sales", "monthly_kpis", "customer_concentration", "customer_pareto_set", "fx_rates_upsert",
               "build_country_currency", "clean_indicators", "duplicate_sales_rows", "segment_focus_scorecard",
