@@ -1,10 +1,10 @@
 """Packing documents into training sequences of several permitted lengths.
 
 Documents are packed whole, longest first, each into the open sequence with the
-least room that still takes it. Where none does, a new one is opened. The lengths
-to open are chosen jointly: each permitted length is tried as the largest to
-open, every sequence is finally cut down to the smallest permitted length that
-holds its contents, and the trial with the least total cost stands.
+least room that still takes it. Where none does, a new one is opened, of the permitted
+length that costs least for each token that the waiting documents would put in it.
+Finally every sequence is cut down to the smallest permitted length that holds its
+contents.
 """
 
 from __future__ import annotations
@@ -26,15 +26,41 @@ SEQUENCE_COST = 16
 GROUP_DOCS = 50_000
 
 
-def best_fit(lengths: np.ndarray, capacities: tuple[int, ...], largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """(sequence of each item, contents of each sequence) where sequences are opened
-    with length ``largest``, or the smallest that takes a longer item."""
+def cheapest_size(n: int, capacities: tuple[int, ...], waiting: list[int], lengths: int) -> int:
+    """The permitted length to open for an item of ``n`` tokens: the one that costs least for
+    each token it would hold if the longest waiting items that fit were put in at once.
+
+    ``waiting`` counts the items of each length; bit l of ``lengths`` is set if it has any."""
+    best = None
+    for size in capacities:
+        if size < n:
+            continue
+        room, below = size - n, lengths
+        while below := below & ((2 << room) - 1):
+            longest = below.bit_length() - 1
+            room -= longest * min(waiting[longest], room // longest)
+            below ^= 1 << longest
+        held = size - room
+        cost = (next(c for c in capacities if c >= held) + SEQUENCE_COST) / held
+        if best is None or cost <= best[0]:
+            best = cost, size
+    return best[1]
+
+
+def pack(lengths: np.ndarray, capacities: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """(sequence of each item, length of each sequence). ``lengths`` are from 1 to the
+    largest capacity."""
     room_of: dict[int, list[int]] = {}  # room left -> open sequences
     rooms = 0  # bit r is set while a sequence has room r
+    waiting = np.bincount(lengths, minlength=capacities[-1] + 1).tolist()
+    unplaced = sum(1 << n for n, count in enumerate(waiting) if count)
     used: list[int] = []
     place = np.empty(len(lengths), np.int64)
     for item in np.argsort(-lengths, kind="stable").tolist():
         n = int(lengths[item])
+        waiting[n] -= 1
+        if not waiting[n]:
+            unplaced ^= 1 << n
         fitting = rooms >> n
         if fitting:
             room = n + (fitting & -fitting).bit_length() - 1
@@ -42,26 +68,15 @@ def best_fit(lengths: np.ndarray, capacities: tuple[int, ...], largest: int) ->
             if not room_of[room]:
                 rooms ^= 1 << room
         else:
-            room, at = next(c for c in capacities if c >= max(n, largest)), len(used)
+            room, at = cheapest_size(n, capacities, waiting, unplaced), len(used)
             used.append(0)
         used[at] += n
         place[item] = at
         if room > n:
             room_of.setdefault(room - n, []).append(at)
             rooms |= 1 << (room - n)
-    return place, np.array(used, np.int64)
-
-
-def pack(lengths: np.ndarray, capacities: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """(sequence of each item, length of each sequence) at the least total cost."""
-    sizes, best = np.array(capacities), None
-    for largest in capacities:
-        place, used = best_fit(lengths, capacities, largest)
-        cut = sizes[np.searchsorted(sizes, used)]
-        cost = int(cut.sum()) + SEQUENCE_COST * len(cut)
-        if best is None or cost <= best[0]:
-            best = cost, place, cut
-    return best[1], best[2]
+    sizes = np.array(capacities)
+    return place, sizes[np.searchsorted(sizes, np.array(used, np.int64))]
 
 
 def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -157,6 +157,65 @@ def test_packing_places_every_token(spark):
     assert packing.pack_documents(counts.limit(0)).count() == 0
 
 
+def partitions(items):
+    """Every way to split the items into groups."""
+    if not items:
+        yield []
+        return
+    for groups in partitions(items[1:]):
+        yield [[items[0]], *groups]
+        for i, group in enumerate(groups):
+            yield [*groups[:i], [items[0], *group], *groups[i + 1 :]]
+
+
+def test_packing_costs_little_more_than_the_best_of_all_packings():
+    draw, capacities, over = np.random.default_rng(3), (64, 128, 256), []
+    for _ in range(60):
+        lengths = draw.integers(1, 257, 6)
+
+        def cost(sums):
+            return sum(next(c for c in capacities if c >= n) + packing.SEQUENCE_COST for n in sums)
+
+        place, sizes = packing.pack(lengths, capacities)
+        held = np.bincount(place, weights=lengths)
+        assert sizes.tolist() == [next(c for c in capacities if c >= n) for n in held]
+        best = min(cost(map(sum, groups)) for groups in partitions(lengths.tolist()) if max(map(sum, groups)) <= 256)
+        over.append((int(sizes.sum()) + packing.SEQUENCE_COST * len(sizes)) / best)
+    assert min(over) >= 1 and np.mean(over) < 1.03 and max(over) < 1.3
+
+
+def test_a_new_sequence_has_the_size_that_costs_least():
+    waiting = [0] * 257
+    waiting[100], waiting[28] = 1, 1
+    lengths = 1 << 100 | 1 << 28
+    # 128 would be filled to the last token by 100 + 28, 256 only to 100 + 100 + 28.
+    assert packing.cheapest_size(100, (64, 128, 256), waiting, lengths) == 128
+    waiting[28] = 2
+    waiting[100] = 0
+    assert packing.cheapest_size(200, (64, 128, 256), waiting, 1 << 28) == 256
+
+
+def test_importance_weights_equal_plain_counts(spark, make_docs):
+    texts = ["a b a", "b c", "c c c d", None, "", "a b a", "d e f g a"] * 6
+    labels = spark.createDataFrame([(i, int(i % 7 < 2)) for i in range(42)], "doc_id long, quality int")
+    docs = make_docs(texts)
+    modelled = {r.doc_id for r in spark.range(42).selectExpr("id as doc_id", f"xxhash64(id, {resampling.SEED + 1}) % 2 = 0 as m").where("m").collect()}
+    every, target = Counter(), Counter()
+    for i, text in enumerate(texts):
+        found = resampling.features((text or "").encode()).tolist()
+        every.update(found)
+        if i in modelled and i % 7 < 2:
+            target.update(found)
+    n, t = resampling.FEATURES + sum(every.values()), sum(target.values())
+    share = {f: (1 + every[f]) / n for f in every}
+    ratio = {f: (target[f] + resampling.PRIOR) / (t * share[f] + resampling.PRIOR) for f in every}
+    unseen = (resampling.FEATURES - len(every)) / n * resampling.PRIOR / (t / n + resampling.PRIOR)
+    scale = unseen + sum(ratio[f] * share[f] for f in every)
+    for r in resampling.select_documents(docs, labels).collect():
+        plain = sum(math.log(ratio[f] / scale) for f in resampling.features((texts[r.doc_id] or "").encode()).tolist())
+        assert r.log_weight == pytest.approx(plain, abs=1e-9)
+
+
 def test_selection_finds_the_labelled_kind(spark):
     draw = np.random.default_rng(5)
     kinds = [("river stone cloud field lamp door".split(), 1), ("### buy!!! $$$ now*** win&&&".split(), 0)]
