@@ -28,14 +28,15 @@ def reconcile_refunds(lines: DataFrame) -> DataFrame:
     very many refunds is spread over tasks."""
     own = lines.select(
         "line_id", "reverses_line_id", "data", F.nanvl("valor_total_c_desconto", F.lit(None)).alias("valor_total_c_desconto")
-    ).dropDuplicates(["line_id"])
-    sales = own.where(~is_refund()).select(
+    )
+    # Copies are equal, so they can be parted into sales and refunds before they are counted once.
+    sales = own.where(~is_refund()).dropDuplicates(["line_id"]).select(
         F.col("line_id").alias("sale_line_id"), F.col("valor_total_c_desconto").alias("sale_amount"), F.col("data").alias("sold")
     )
-    refunds = own.where(is_refund()).select(
+    refunds = own.where(is_refund()).dropDuplicates(["line_id"]).select(
         "line_id", "reverses_line_id", "data", F.to_date("data").alias("day"), (-F.col("valor_total_c_desconto")).alias("refunded")
     )
-    tied = refunds.join(sales, F.col("reverses_line_id") == F.col("sale_line_id"), "left")
+    tied = refunds.join(sales, F.col("reverses_line_id") == F.col("sale_line_id"), "left").checkpoint()
 
     days = Window.partitionBy("sale_line_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     earlier = (
