@@ -33,8 +33,7 @@ def smallest_per_rule(
     negatives: DataFrame, columns: Sequence[str], n: int = 20, keep: Sequence[str] = ()
 ) -> DataFrame:
     """For each rule, the n matching rows with the smallest value in the rule's
-    column. Output: rule, value, then ``keep``. The per-rule top-n is salted, so no
-    single task has to sort all matches of a rule."""
+    column. Output: rule, value, then ``keep``."""
     value = None
     for c in columns:
         value = F.when(F.col("rule") == c, quoted(c)) if value is None else value.when(F.col("rule") == c, quoted(c))

@@ -1,4 +1,4 @@
-"""Top-N per group, exact, without sending a whole group to one task."""
+"""Top-N per group."""
 
 from __future__ import annotations
 
@@ -11,14 +11,7 @@ from quintet.operators.columns import quoted
 
 
 def top_n_per_group(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Column,
-    n: int,
-    *,
-    ties: bool = True,
-    rank_name: str | None = None,
-    salt_buckets: int = 64,
+    df: DataFrame, by: Sequence[str], order: Column, n: int, *, ties: bool = True, rank_name: str | None = None
 ) -> DataFrame:
     """Rows of each ``by`` group within the top ``n`` by ``order``.
 
@@ -27,22 +20,13 @@ def top_n_per_group(
     than n rows. With ``ties=False`` exactly min(n, group size) rows are kept and
     ties at the cut are broken arbitrarily.
 
-    Two stages keep a hot group from landing on one task: each row is hashed into
-    one of ``salt_buckets`` sub-groups, each sub-group keeps its own top ``n``
-    (any row of the final answer is in its sub-group's top ``n``), and the final
-    ranking runs over those candidates only (at most ``n * salt_buckets`` rows per
-    group, plus ties).
+    The filter on the rank lets Spark keep only each partition's own top ``n`` of a
+    group before the shuffle, so a large group never meets in one task.
     """
-    by_cols = [quoted(b) for b in by]
-    rank_fn = F.rank if ties else F.row_number
-    salt = F.pmod(F.xxhash64(*[quoted(c) for c in df.columns]), F.lit(salt_buckets))
-    staged = df.withColumn("__salt", salt)
-    local = Window.partitionBy(*by_cols, F.col("__salt")).orderBy(order)
-    candidates = staged.withColumn("__r", rank_fn().over(local)).where(F.col("__r") <= n).drop("__r", "__salt")
-    final = Window.partitionBy(*by_cols).orderBy(order) if by_cols else Window.orderBy(order)
     name = rank_name or "__rank"
-    out = candidates.withColumn(name, rank_fn().over(final).cast("int")).where(F.col(name) <= n)
-    return out if rank_name else out.drop(name)
+    place = F.rank() if ties else F.row_number()
+    top = df.withColumn(name, place.over(Window.partitionBy(*[quoted(b) for b in by]).orderBy(order))).where(F.col(name) <= n)
+    return top if rank_name else top.drop(name)
 
 
 def top_ties(df: DataFrame, measure: str) -> DataFrame:

@@ -18,13 +18,22 @@ q AS (SELECT request_id, request_date, fetched_at, body, coalesce(json_extract_s
              unnest(json_keys(body, '$.quotes')) AS pair
       FROM t WHERE outcome = 'ok'),
 v AS (SELECT *, json_extract_string(body, '$.quotes."' || pair || '"') AS value FROM q)
-SELECT request_id, request_date AS "Data", base AS "Base",
+SELECT request_id, request_date AS "Data", base AS "Base", pair,
        CASE WHEN starts_with(pair, base) THEN substr(pair, length(base) + 1) ELSE pair END AS "Moeda",
        CASE WHEN regexp_full_match(value, '\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*')
             THEN TRY_CAST(value AS DOUBLE) END AS "Taxa",
        fetched_at
 FROM v"""
 
+FX_RESPONSE_SCAN_SQL = """SELECT request_date, request_id, status, body, fetched_at
+FROM (SELECT strftime(d, '%Y-%m-%d') AS request_date
+      FROM range(DATE '2022-01-01', DATE '2024-01-01', INTERVAL 1 MONTH) r(d))
+LEFT JOIN fx_responses USING (request_date)"""
+
+FX_EXPLODE_QUOTES_SQL = f"""SELECT request_id, "Data", pair, "Taxa" FROM ({QUOTES_SQL})"""
+
+FX_QUOTE_CURRENCY_SQL = f"""SELECT DISTINCT "Base" AS base, pair, "Moeda" AS currency FROM ({QUOTES_SQL})"""
+
 FX_RESPONSE_TRIAGE_SQL = f"""WITH t AS ({TRIAGE_SQL})
 SELECT request_id, request_date, outcome,
        CAST(CASE WHEN outcome = 'ok' THEN len(json_keys(body, '$.quotes')) ELSE 0 END AS INTEGER) AS quotes

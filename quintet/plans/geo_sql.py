@@ -2,6 +2,9 @@ r"""DuckDB SQL stating what the country/currency and indicator jobs return."""
 
 from __future__ import annotations
 
+CATALOG_SCAN_SQL = """SELECT 'country' AS kind, alpha_2 AS code, name, NULL AS ordinal FROM country_catalog
+UNION ALL SELECT 'currency', code, name, ordinal FROM currency_catalog"""
+
 BUILD_COUNTRY_CURRENCY_SQL = """WITH first AS (
   SELECT alpha_2, arg_min(code, ordinal) AS first_code
   FROM (SELECT ordinal, code, unnest(countries) AS alpha_2 FROM currency_catalog) GROUP BY 1),

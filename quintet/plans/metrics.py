@@ -130,17 +130,14 @@ def discount_rate_by_product_segment(sales: DataFrame) -> DataFrame:
 def sales_summary_rollup(sales: DataFrame) -> DataFrame:
     """Country > segment > product totals with subtotals and a grand total; ``level``
     tells a rolled-up column (NULL) from a NULL label."""
-    labelled = sales.select(
-        F.col("pais").alias("country"), F.col("tipos_de_clientes").alias("segment"), F.col("produto").alias("product"),
-        NET, COST, PROFIT,
-    )
-    rolled = labelled.rollup("country", "segment", "product").agg(
+    # A rollup copies its input once per level, so it gets the totals and not the sales.
+    leaves = sales.groupBy(
+        F.col("pais").alias("country"), F.col("tipos_de_clientes").alias("segment"), F.col("produto").alias("product")
+    ).agg(_rows(), F.sum(NET).alias("revenue"), F.sum(COST).alias("cost"), F.sum(PROFIT).alias("profit"))
+    rolled = leaves.rollup("country", "segment", "product").agg(
         # grouping_id has one bit per rolled-up column.
         (F.lit(3) - F.bit_count(F.grouping_id())).cast("int").alias("level"),
-        _rows(),
-        F.sum(NET).alias("revenue"),
-        F.sum(COST).alias("cost"),
-        F.sum(PROFIT).alias("profit"),
+        *[F.sum(c).alias(c) for c in ("rows", "revenue", "cost", "profit")],
     )
     return rolled.select("level", "country", "segment", "product", "rows", "revenue", "cost", "profit")
 
@@ -384,7 +381,7 @@ def _customer_totals(sales: DataFrame) -> DataFrame:
 def customer_revenue_ranking(sales: DataFrame, n: int = 20) -> DataFrame:
     """The n customers with most revenue, ties at the cut all included. Customer
     totals are partially aggregated per task, so the hot customer costs one row
-    per task; the ranking is salted (see ``top_n_per_group``)."""
+    per task."""
     totals = _customer_totals(sales).where(F.col("revenue").isNotNull())
     top = top_n_per_group(totals, [], F.col("revenue").desc(), n, rank_name="rank")
     return top.select("cliente", "revenue", "profit", F.col("rows").cast("bigint").alias("rows"), "rank")

@@ -124,3 +124,7 @@ SALES_DEDUP_SQL = CLEAN_SALES_SQL.replace("FROM billing_raw", "FROM (SELECT DIST
 SALES_FOR_PERIOD_SQL = over_sales(
     "SELECT * FROM s WHERE data >= TIMESTAMP '2022-09-01 00:00:00' AND data < TIMESTAMP '2024-01-01 00:00:00'"
 )
+
+MONTH_SPINE_SQL = over_sales("""
+SELECT strftime(d, '%Y-%m-%d') AS month
+FROM (SELECT unnest(generate_series(date_trunc('month', min(data)), max(data), INTERVAL 1 MONTH)) AS d FROM s)""")

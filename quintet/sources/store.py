@@ -56,8 +56,13 @@ class TableStore:
         self, df: DataFrame, table: str, partition_by: Sequence[str] = (), fmt: str = "parquet", options=None
     ) -> str:
         """Write ``df`` as a new version of ``table``; it becomes current once Spark
-        has committed it. Returns the version folder."""
+        has committed it. Returns the version folder.
+
+        Rows of one partition are brought together first, else every task would write a
+        small file into each; Spark splits large partitions into files of even size."""
         version_dir = self.new_version_dir(table)
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.format(fmt).mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -265,6 +265,17 @@ def test_month_spine(spark):
     assert month_spine(spark, "2022-01-01", "2023-12-01").count() == 24
 
 
+def test_envelopes_of_odd_bodies(spark):
+    # Made-up response bodies.
+    bodies = ['{"source": "EUR", "quotes": {"EURBRL": 5.5, "EURUSD": "1.1"}}', '{"quotes": {}}', "[1]", None]
+    rows = [(i, 1, "2022-01-01", 200, body, dt.datetime(2024, 1, 1)) for i, body in enumerate(bodies)]
+    responses = spark.createDataFrame(
+        rows, "request_id long, run_id long, request_date string, status int, body string, fetched_at timestamp"
+    )
+    got = {r.request_id: (r.source, r.quotes) for r in fx.parse_envelope(responses).collect()}
+    assert got == {0: ("EUR", {"EURBRL": "5.5", "EURUSD": "1.1"}), 1: ("USD", {}), 2: ("USD", {}), 3: ("USD", {})}
+
+
 def test_command_line_lists_every_query():
     from quintet.__main__ import available
 

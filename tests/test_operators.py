@@ -29,7 +29,7 @@ def grouped_rows(seed: int, n: int = 600):
 def test_top_n_per_group_matches_brute_force(spark, seed, n, ties):
     rows = grouped_rows(seed)
     df = spark.createDataFrame(rows, "g string, k string, v double").repartition(7)
-    got = top_n_per_group(df, ["g"], F.col("v").desc(), n, ties=ties, rank_name="r", salt_buckets=4).collect()
+    got = top_n_per_group(df, ["g"], F.col("v").desc(), n, ties=ties, rank_name="r").collect()
     by_group = {}
     for g, k, v in rows:
         by_group.setdefault(g, []).append(v)

@@ -103,6 +103,11 @@ PAIRS = {
         q.stream_monthly_revenue_by_country, loads_sql.STREAM_MONTHLY_REVENUE_BY_COUNTRY_SQL),
     "stream_fx_latest_rates": (q.stream_fx_latest_rates, loads_sql.STREAM_FX_LATEST_RATES_SQL),
     "stream_negative_alerts": (q.stream_negative_alerts, loads_sql.STREAM_NEGATIVE_ALERTS_SQL),
+    "month_spine": (q.month_spine, quality_sql.MONTH_SPINE_SQL),
+    "catalog_scan": (q.catalog_scan, geo_sql.CATALOG_SCAN_SQL),
+    "fx_response_scan": (q.fx_response_scan, fx_sql.FX_RESPONSE_SCAN_SQL),
+    "fx_explode_quotes": (q.fx_explode_quotes, fx_sql.FX_EXPLODE_QUOTES_SQL),
+    "fx_quote_currency": (q.fx_quote_currency, fx_sql.FX_QUOTE_CURRENCY_SQL),
     "indicator_outer_merge": (q.indicator_outer_merge, geo_sql.BUILD_INDICATOR_PANEL_SQL),
 }
 
@@ -124,7 +129,8 @@ ODD_CHECKS = ("refund_reconciliation", "products_bought_together", "withdrawal_p
               "top_three_products_per_country", "customer_revenue_ranking", "unresolved_indicator_countries",
               "cleaned_tables_null_profile", "country_year_context", "sales_in_usd", "incremental_sales_load",
               "stream_monthly_revenue_by_country", "export_sales_partitions", "refresh_all_tables",
-              "sales_country_currency_check", "sales_in_usd_by_segment")
+              "sales_country_currency_check", "sales_in_usd_by_segment", "month_spine", "catalog_scan",
+              "fx_response_scan", "fx_explode_quotes", "fx_quote_currency")
 
 
 @pytest.mark.parametrize("name", ODD_CHECKS)
