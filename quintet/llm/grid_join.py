@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from quintet.llm.components import connected_components
 from quintet.llm.stored import stored
 
-#: Vectors of one interval.
-INTERVAL = 8192
+#: Least vectors of an interval, intervals to aim for, and most bytes of one. Every interval
+#: is sent to a task for each partner, so with more rows the intervals grow first, not their number.
+INTERVAL, INTERVALS, INTERVAL_BYTES = 8192, 64, 32 << 20
 #: Vectors compared at once.
 TILE = 1024
 #: Principal dimensions in the sort order, and in bounding boxes.
@@ -34,6 +35,10 @@ def _vectors(column: pd.Series, dim: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _interval_size(vectors: int, dim: int) -> int:
+    return min(max(INTERVAL, vectors // INTERVALS), max(TILE, INTERVAL_BYTES // (8 * dim)))
+
+
 def _valid_bytes(v: np.ndarray | None) -> bytes | None:
     if v is None:
         return None
@@ -118,7 +123,7 @@ def link_vectors(
     if not first.n:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), alone, F.lit(True).alias("kept"))
     dim, reach = first.bytes // 8, float(np.sqrt(2 - 2 * min_cosine)) + 1e-9
-    basis = _principal_basis(distinct, dim)
+    basis, size = _principal_basis(distinct, dim), _interval_size(first.n, dim)
 
     @F.pandas_udf("array<int>")
     def cells(column: pd.Series) -> pd.Series:
@@ -128,9 +133,9 @@ def link_vectors(
         held = pd.DataFrame()
         for frame in frames:
             held = pd.concat([held, frame], ignore_index=True)
-            while len(held) >= INTERVAL:
-                yield interval(held[:INTERVAL])
-                held = held[INTERVAL:].reset_index(drop=True)
+            while len(held) >= size:
+                yield interval(held[:size])
+                held = held[size:].reset_index(drop=True)
         if len(held):
             yield interval(held)
 
@@ -144,7 +149,7 @@ def link_vectors(
             }
         )
 
-    order = distinct.withColumn("cell", cells("v")).repartitionByRange(-(-first.n // INTERVAL), "cell", "node")
+    order = distinct.withColumn("cell", cells("v")).repartitionByRange(-(-first.n // size), "cell", "node")
     blocks = stored(
         order.sortWithinPartitions("cell", "node").select("v", "node", "copies").mapInPandas(
             intervals,

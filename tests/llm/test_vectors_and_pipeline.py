@@ -8,7 +8,9 @@ import pytest
 from quintet.llm import grid_join
 
 
-def test_links_equal_brute_force(spark):
+@pytest.mark.parametrize("size", [8192, 50])
+def test_links_equal_brute_force(spark, monkeypatch, size):
+    monkeypatch.setattr(grid_join, "_interval_size", lambda vectors, dim: size)
     draw = np.random.default_rng(3)
     base = draw.normal(size=(300, 12))
     near = base[:60] + draw.normal(scale=0.08, size=(60, 12))
@@ -28,6 +30,12 @@ def test_links_equal_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_intervals_grow_with_the_rows_up_to_their_bytes():
+    sizes = [grid_join._interval_size(n, 64) for n in (0, 50_000, 1_000_000, 10**9)]
+    assert sizes == [8192, 8192, 15_625, 65_536]
+    assert grid_join._interval_size(10**9, 1024) == 4096
+
+
 def test_pipeline_keeps_one_clean_copy(spark, scratch_dir, odd_texts):
     import corpus_pipeline
 
