@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quintet.llm.stored import stored
+from quintet.operators.prefix import running_totals
 
 FEATURES = 1 << 16
 SEED = 7
@@ -112,11 +113,6 @@ def _border_draw(drawn: DataFrame, max_labels: int) -> float:
     return _border(known["draw"].to_numpy(float), known["border"].to_numpy(float) == 1)
 
 
-def _kth_draw(drawn: DataFrame, k: int) -> float:
-    last = drawn.orderBy(F.desc("draw")).select("draw").offset(k - 1).limit(1).first()
-    return -np.inf if last is None else last.draw
-
-
 def select_documents(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
     max_labels: int = 20_000, k: int | None = None,
@@ -127,13 +123,19 @@ def select_documents(
     Without ``k``, it is the number of documents whose draw exceeds the border that
     best parts the labelled documents. At most ``max_labels`` labelled documents are
     used for the target model and the border; the counts of all text and the
-    selection cover every document. The noise depends on the id alone. Null and
-    empty texts have weight 0. Where labels of one kind are missing, all are kept.
+    selection cover every document. The noise depends on the id alone, so rows that
+    repeat an id and text tie; exactly ``k`` are kept all the same. Null and empty
+    texts have weight 0. Without ``k``, all are kept where labels of one kind are missing.
     """
     rows = _labelled(docs, labels, id_col, text_col, label_col, max_labels)
     drawn = stored(_drawn(rows, _fitted(rows), ["border"]), "importance")
-    least = _border_draw(drawn, max_labels) if k is None else _kth_draw(drawn, k)
-    return drawn.select("doc_id", "log_weight", "draw", (F.col("draw") >= F.lit(float(least))).alias("kept"))
+    if k is None:
+        kept = F.col("draw") >= F.lit(_border_draw(drawn, max_labels))
+    else:
+        order = [F.desc("draw"), F.col("doc_id"), F.col("row")]
+        drawn = running_totals(drawn.withColumn("row", F.monotonically_increasing_id()), order, "log_weight")
+        kept = F.col("position") <= k
+    return drawn.select("doc_id", "log_weight", "draw", kept.alias("kept"))
 
 
 def selected_rows(

@@ -230,6 +230,9 @@ def test_selection_finds_the_labelled_kind(spark):
     assert len(got) == 1201
     assert np.mean([got[i] == (i % 4 != 0) for i in range(1200)]) > 0.98
     assert sum(r.kept for r in resampling.select_documents(docs_df, labels_df, k=100).collect()) == 100
+    draws = resampling.select_documents(docs_df.union(docs_df), labels_df, k=75).collect()
+    least = sorted((r.draw for r in draws), reverse=True)[74]
+    assert sum(r.kept for r in draws) == 75 and all(r.draw >= least if r.kept else r.draw <= least for r in draws)
     assert all(r.kept for r in resampling.select_documents(docs_df, labels_df.limit(0)).collect())
 
 
