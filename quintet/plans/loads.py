@@ -132,12 +132,17 @@ def sales_validation_quarantine(
 class IncrementalSalesLoad:
     """Load the sales export into the shared sales table batch by batch.
 
-    Each commit appends up to ``batches_per_commit`` landing batches, in order of
-    (loaded_at, batch_id), and takes effect wholly or not at all. A run that stops at any
-    point leaves no half batch behind, and the next one appends what the table lacks,
-    whoever wrote the rest of it."""
+    Each commit appends landing batches in order of (loaded_at, batch_id) and takes effect
+    wholly or not at all. A run that stops at any point leaves no half batch behind, and the
+    next one appends what the table lacks, whoever wrote the rest of it.
 
-    def __init__(self, spark: SparkSession, root: str, batches_per_commit: int = 250):
+    Every commit reads the export once. So a run makes ``COMMITS`` of even size, however many
+    batches have landed; ``batches_per_commit`` sets their size instead."""
+
+    #: More commits lose less work when a run stops, and read the export more often.
+    COMMITS = 4
+
+    def __init__(self, spark: SparkSession, root: str, batches_per_commit: int | None = None):
         self.target = SalesTable(spark, root, SALES_SCHEMA)
         self.batches_per_commit = batches_per_commit
 
@@ -163,20 +168,27 @@ class IncrementalSalesLoad:
             landed = landed.where(F.col("first") < F.lit(landed_before).cast("timestamp_ntz"))
         pending = join_on_keys(landed, self.target.batches().select("batch_id"), ["batch_id"], "left_anti")
         # One row per pending batch: the numbering window runs over batch ids only.
-        place = F.row_number().over(Window.orderBy("loaded_at", "batch_id")) - 1
-        numbered = pending.select("batch_id", F.floor(place / self.batches_per_commit).alias("chunk")).checkpoint()
-        last = numbered.agg(F.max("chunk")).first()[0]
-        for chunk in range(0 if last is None else int(last) + 1)[:max_commits]:
-            # The few ids of a commit as literals, so that the scan skips other batches.
-            ids = [r.batch_id for r in numbered.where(F.col("chunk") == chunk).collect()]
-            member = F.col("batch_id").isin([i for i in ids if i is not None])
-            rows = raw.where(member | F.col("batch_id").isNull() if None in ids else member)
+        order = Window.orderBy("loaded_at", "batch_id")
+        if self.batches_per_commit is None:
+            chunk = F.ntile(self.COMMITS).over(order) - 1
+        else:
+            chunk = F.floor((F.row_number().over(order) - 1) / self.batches_per_commit)
+        # Stored, so that each commit finds its batches as they were numbered and Spark knows how few they are.
+        plan = TableStore(self.target.spark, self.target.root).write(
+            pending.select("batch_id", chunk.cast("long").alias("chunk")), "pending", partition_by=["chunk"]
+        )
+        numbered = self.target.spark.read.schema("batch_id bigint, chunk bigint").parquet(plan)
+        ranges = numbered.groupBy("chunk").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+        for part in sorted(ranges.collect(), key=lambda r: r.chunk)[:max_commits]:
+            # The range lets the scan skip files of other batches; the join picks the very ones.
+            near = raw.where(F.col("batch_id").between(part["first"], part["last"]) | F.col("batch_id").isNull())
+            rows = join_on_keys(near, numbered.where(F.col("chunk") == part.chunk).select("batch_id"), ["batch_id"], "left_semi")
             self.target.append_batches(clean_sales(rows).table.select(*SALES_COLUMNS))
         return self.commits()
 
 
 def incremental_sales_load(spark: SparkSession, raw: DataFrame, root: str, max_commits: int | None = None,
-                           batches_per_commit: int = 250) -> DataFrame:
+                           batches_per_commit: int | None = None) -> DataFrame:
     return IncrementalSalesLoad(spark, root, batches_per_commit).run(raw, max_commits)
 
 

@@ -68,6 +68,23 @@ def test_incremental_load_survives_stops(spark, sf0001, scratch_dir):
     assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
 
 
+def test_more_batches_don_t_take_more_reads_of_the_export(spark, scratch_dir):
+    columns = "tipos_de_clientes pais produto valor_total desconto valor_total_c_desconto custo_total lucro data mes ano cliente observacoes"
+    raw = spark.range(3000).select(
+        *[F.lit("1").alias(c) for c in columns.split()],
+        F.when(F.col("id") > 0, F.col("id") % 1500).alias("batch_id"),
+        F.lit("2023-01-01").cast("timestamp_ntz").alias("loaded_at"),
+    )
+    job = loads.IncrementalSalesLoad(spark, f"{scratch_dir}/load")
+    job.run(raw, max_commits=1)
+    assert 0 < job.commits().count() < 1501
+    done = job.run(raw)
+    assert len(job.target._committed()) <= 1 + job.COMMITS
+    expected = raw.groupBy("batch_id").agg(F.max("loaded_at"), F.count("*"))
+    assert multiset(done) == multiset(expected)
+    assert multiset(job.table().select(*SALES_COLUMNS)) == multiset(clean_sales(raw).table.select(*SALES_COLUMNS))
+
+
 def test_refresh_writes_four_tables(spark, sf0001, scratch_dir):
     store = TableStore(spark, scratch_dir)
     summary, profiles = loads.refresh_all_tables(spark, sf0001, store)
