@@ -51,10 +51,12 @@ def run_clean_sales(
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def append(rows: DataFrame, epoch: int) -> None:
-        SalesTable(rows.sparkSession, sink, SALES_SCHEMA).append_epoch(rows.select(*SALES_COLUMNS), stream, epoch)
+        # Cleaned here, so that only the rows that the table lacks are.
+        cleaned = clean_sales(rows).table.select(*SALES_COLUMNS)
+        SalesTable(rows.sparkSession, sink, SALES_SCHEMA).append_epoch(cleaned, stream, epoch)
 
-    cleaned = _cleaned_stream(spark, landing, max_files_per_trigger)
-    return _run(cleaned.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), available_now, timeout_s)
+    landed = read_raw_stream(spark, landing, "billing_raw", max_files_per_trigger)
+    return _run(landed.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), available_now, timeout_s)
 
 
 def read_clean_sales_sink(spark: SparkSession, sink: str) -> DataFrame:
