@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-import struct
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quintet.llm.encoding import WordIds, one_piece
+from quintet.llm.encoding import WordIds, one_piece, packed
 
 #: Stands for the vocabulary's end-of-word suffix; byte-level text never holds it.
 END = "\n"
@@ -134,10 +133,6 @@ class PrefixEncoder:
         return ids
 
 
-def packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 _OPEN: dict[str, tuple[WordIds, np.ndarray]] = {}
 
 

@@ -1,23 +1,32 @@
 """Token ids of whole texts through a table of words already encoded.
 
 A word-level vocabulary encodes what stands between blanks by itself, so a text's
-ids are those of its words in a row. Each Python worker keeps the words it has met
-lately, up to a fixed number, which leaves one lookup per word.
+ids are those of its words in a row. Many texts are cut into words together, as Arrow
+columns, and each different word is looked up once for all of them. Each Python worker
+keeps the words it has met lately, up to a fixed number.
 """
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import filterfalse
 
-import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words a worker keeps unless told otherwise.
-KEPT_WORDS = 300_000
-#: Bytes of text whose new words are encoded in one call.
-BATCH_BYTES = 2 << 20
-#: Marks that make a piece of their own after a word of letters.
-MARKS = b".,;:!?"
+KEPT_WORDS = 600_000
+#: Bytes of text whose words are looked up together.
+BATCH_BYTES = 8 << 20
+#: Marks that are encoded by themselves after a word of letters.
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Letters that a vocabulary's rules only lower-case and never join with a mark after them.
+LETTERS = "^[A-Za-zªµºÀ-ÖØ-öø-ÿ]+"
+NOTHING = pa.scalar(b"", pa.large_binary())
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordIds:
@@ -32,43 +41,42 @@ class WordIds:
         self._encode = encode
         self._kept_words = kept_words
 
-    def _learn(self, words: Iterable[bytes]) -> None:
-        """Takes up words that aren't known; of a word of letters with a mark after it,
-        both parts are looked up or encoded by themselves."""
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of some different words."""
+        if len(self._known) >= self._kept_words // 2:
+            self._older, self._known = self._known, {}
         known, older = self._known, self._older
-        new, marked = set(), []
-        for word in words:
-            if word in older:
-                known[word] = older[word]
-            elif word[-1] in MARKS and word[:-1].isalpha():
-                marked.append(word)
-                new.update((word[:-1], word[-1:]))
-            else:
-                new.add(word)
-        fresh = [w for w in new if w not in known and w not in older]
-        known.update(zip(fresh, self._encode([w.decode("utf-8", "replace") for w in fresh])))
-        for word in marked:
-            known[word] = b"".join(known[w] if w in known else older[w] for w in (word[:-1], word[-1:]))
+        different = words.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        missing = [w for w in different if w not in known]
+        known.update((w, older[w]) for w in missing if w in older)
+        new = [w for w in missing if w not in older]
+        known.update(zip(new, self._encode([w.decode("utf-8", "replace") for w in new])))
+        return pa.array([known[w] for w in different], pa.large_binary())
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """The ids of different words. Words of letters are looked up in lower case and marks
+        after them by themselves, so that one entry serves many spellings."""
+        letters = pc.ascii_rtrim(words, MARKS)
+        plain = pc.match_substring_regex(letters, f"{LETTERS}$")
+        firsts = pc.if_else(plain, pc.ascii_lower(letters), words)
+        marks = pc.if_else(plain, pc.replace_substring_regex(words, LETTERS, ""), "")
+        parts = pa.concat_arrays([firsts, marks]).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], NOTHING)
 
     def texts(self, texts: Sequence[bytes | None]) -> Iterator[bytes]:
-        """The ids of whole texts, one after the other. New words of many texts are
-        encoded together."""
+        """The ids of whole texts, one after the other."""
         at = 0
         while at < len(texts):
             some, size = [], 0
             while at < len(texts) and size < BATCH_BYTES:
-                some.append((texts[at] or b"").split())
-                size += len(texts[at] or b"")
+                some.append(texts[at] or b"")
+                size += len(some[-1])
                 at += 1
-            if len(self._known) >= self._kept_words // 2:
-                self._older, self._known = self._known, {}
-            known = self._known
-            new: set[bytes] = set()
-            for words in some:
-                new.update(filterfalse(known.__contains__, words))
-            self._learn(new)
-            for words in some:
-                yield b"".join(map(known.__getitem__, words))
+            words = pc.ascii_split_whitespace(pa.array(some, pa.binary()).view(pa.string()))
+            places = words.flatten().dictionary_encode()
+            ids = self._of_words(places.dictionary).take(places.indices)
+            yield from pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), NOTHING).to_pylist()
 
 
 #: Characters that a byte-level vocabulary writes bytes with: printed ones stand for themselves.
@@ -104,7 +112,7 @@ def library_ids(vocabulary: str) -> WordIds:
                 piece = one_piece(word)
                 # The model alone takes half the time of the whole chain of rules.
                 ids = [t.id for t in model.tokenize(piece)] if piece else tokenizer.encode(word, add_special_tokens=False).ids
-                yield np.array(ids, "<u4").tobytes()
+                yield packed(ids)
 
         _OPEN[vocabulary] = WordIds(encode)
     return _OPEN[vocabulary]

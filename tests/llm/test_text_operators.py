@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from quintet.llm import bpe, html_text, lattice_lm, packing, quality_rules, resampling, sharding, simhash, token_store
+from quintet.llm import bpe, encoding, html_text, lattice_lm, packing, quality_rules, resampling, sharding, simhash, token_store
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -93,6 +93,23 @@ def test_byte_pair_encoding_equals_the_library(make_docs, odd_texts, word_vocabu
         assert got[i].decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_spellings_of_a_word_are_encoded_once(word_vocabulary):
+    library, asked = Tokenizer.from_file(word_vocabulary), []
+
+    def ids(text: str) -> bytes:
+        return np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(words):
+        asked.extend(words)
+        return map(ids, words)
+
+    texts = ["Été harbour Harbour, HARBOUR!) été. (harbour", None, "", " harbour's\tx<|endoftext|>. İ. e\u0301. \n12.", "harbour"]
+    words = encoding.WordIds(encode, kept_words=8)
+    for _ in range(3):
+        assert list(words.texts([t and t.encode() for t in texts])) == [ids(t or "") for t in texts]
+    assert asked.count("harbour") == 1 and not {"Harbour", "Harbour,", "HARBOUR!)", "été."} & set(asked)
+
+
 def test_token_store_round_trip(spark, make_docs, odd_texts, word_vocabulary, scratch_dir):
     library, start = Tokenizer.from_file(word_vocabulary), 0
     path = f"{scratch_dir}/tokens"
