Keep sales_dedup from gathering whole input splits in memory

Symptom: sales_dedup spilled to disk on large exports.
Evidence: dropDuplicates gathered the distinct rows of each input split before the shuffle, which is nearly the whole split. Over 19.3 million rows on local[4] with 3 GB, these tasks peaked at 564 MB and spilled 1,377 MB to disk.
Fix: Rows are shuffled as they are read, and equal ones are brought together by sorting each shuffle partition, by a hash first.
Effect: at 1 GB of input CPU 778 -> 743 s, shuffle 3.23 -> 3.44 GB, spill 2.09 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 885 -> 185 MB; at 6 GB of input CPU 3783 -> 3374 s, shuffle 19.32 -> 20.60 GB, spill 12.90 -> 0.00 GB, read 5.76 -> 5.76 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 906 -> 336 MB; with hot keys, at 1 GB of input CPU 781 -> 765 s, shuffle 3.22 -> 3.45 GB, spill 2.09 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 885 -> 185 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quintet.contracts import AUDIT_COLUMNS, PERIOD_END, PERIOD_START, SALES_CONTRACT, SALES_HEADER_FORMS
 from quintet.operators.audit import negative_rows
 from quintet.operators.columns import normalize_columns
+from quintet.operators.distinct import distinct_rows
 from quintet.plans.cleaning import Cleaned, clean_table
 from quintet.sources.store import TableStore
 from quintet.sources.tables import read_raw
@@ -67,7 +68,7 @@ def clean_sales_job(spark: SparkSession, folder: str, store: TableStore) -> tupl
 def dedup_sales(raw: DataFrame) -> DataFrame:
     """Keep one copy of raw rows equal in every column (text compared by code
     points, NULL equal to NULL), then clean. One shuffle on the full row."""
-    return clean_sales(raw.dropDuplicates()).table
+    return clean_sales(distinct_rows(raw)).table
 
 
 def sales_for_period(sales: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:

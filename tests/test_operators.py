@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quintet.operators.distinct import distinct_rows
 from quintet.operators.prefix import running_totals
 from quintet.operators.ranking import top_n_per_group
 from quintet.plans import fx
@@ -95,3 +96,13 @@ def test_rate_merge_is_order_free_and_idempotent(spark, a, b):
     ba = fx.merge_rates(fx.merge_rates(None, right), left)
     again = fx.merge_rates(ab, left)
     assert rows_of(ab) == rows_of(ba) == rows_of(again)
+
+
+def test_distinct_rows_are_gathered_only_after_the_shuffle(spark):
+    rows = [("a", None, 1), ("a", None, 1), ("a ", None, 1), (None, None, None), (None, None, None), ("", "x", 2)] + [("hot", "y", 3)] * 300
+    df = spark.createDataFrame(rows, "`a.b` string, c string, n int").repartition(7)
+    distinct = distinct_rows(df)
+    before_the_shuffle = distinct._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
+    assert "Aggregate" not in before_the_shuffle and "Sort" not in before_the_shuffle
+    assert sorted(map(tuple, distinct.collect()), key=str) == sorted(set(rows), key=str)
+    assert distinct_rows(df.limit(0)).count() == 0
