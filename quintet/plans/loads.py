@@ -21,7 +21,7 @@ from quintet.plans import fx, geo, indicators
 from quintet.plans.cleaning import Cleaned, clean_table
 from quintet.plans.quality import QUARANTINE_COLUMNS, quarantine_reasons
 from quintet.plans.sales import SALES_COLUMNS, SALES_SCHEMA, clean_sales
-from quintet.sources.sales_table import SalesTable
+from quintet.sources.sales_table import SalesTable, batch_sizes
 from quintet.sources.store import TableStore
 from quintet.sources.tables import read_raw
 from quintet.streaming.sales_stream import run_clean_sales
@@ -157,13 +157,12 @@ class IncrementalSalesLoad:
     def table(self, schema=None) -> DataFrame:
         return self.target.read()
 
-    def run(self, raw: DataFrame, max_commits: int | None = None, landed_before: str | None = None) -> DataFrame:
+    def run(self, raw: DataFrame, max_commits: int | None = None, landed_before: str | None = None,
+            landed: DataFrame | None = None) -> DataFrame:
         """Load pending batches, at most ``max_commits`` commits in this run (None: all), and
-        only batches that began to land before ``landed_before``, if given. Returns the
-        records of every batch in the table."""
-        landed = raw.select("batch_id", "loaded_at").groupBy("batch_id").agg(
-            F.max("loaded_at").alias("loaded_at"), F.min("loaded_at").alias("first")
-        )
+        only batches that began to land before ``landed_before``, if given. ``landed`` are the
+        ``batch_sizes`` of ``raw``, if known. Returns the records of every batch in the table."""
+        landed = batch_sizes(raw) if landed is None else landed
         if landed_before is not None:
             landed = landed.where(F.col("first") < F.lit(landed_before).cast("timestamp_ntz"))
         pending = join_on_keys(landed, self.target.batches().select("batch_id"), ["batch_id"], "left_anti")
@@ -175,15 +174,16 @@ class IncrementalSalesLoad:
             chunk = F.floor((F.row_number().over(order) - 1) / self.batches_per_commit)
         # Stored, so that each commit finds its batches as they were numbered and Spark knows how few they are.
         plan = TableStore(self.target.spark, self.target.root).write(
-            pending.select("batch_id", chunk.cast("long").alias("chunk")), "pending", partition_by=["chunk"]
+            pending.select("batch_id", "loaded_at", "rows", chunk.cast("long").alias("chunk")), "pending", partition_by=["chunk"]
         )
-        numbered = self.target.spark.read.schema("batch_id bigint, chunk bigint").parquet(plan)
+        numbered = self.target.spark.read.schema("batch_id bigint, loaded_at timestamp_ntz, rows bigint, chunk bigint").parquet(plan)
         ranges = numbered.groupBy("chunk").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
         for part in sorted(ranges.collect(), key=lambda r: r.chunk)[:max_commits]:
             # The range lets the scan skip files of other batches; the join picks the very ones.
             near = raw.where(F.col("batch_id").between(part["first"], part["last"]) | F.col("batch_id").isNull())
-            rows = join_on_keys(near, numbered.where(F.col("chunk") == part.chunk).select("batch_id"), ["batch_id"], "left_semi")
-            self.target.append_batches(clean_sales(rows).table.select(*SALES_COLUMNS))
+            batches = numbered.where(F.col("chunk") == part.chunk).select("batch_id", "loaded_at", "rows")
+            rows = join_on_keys(near, batches.select("batch_id"), ["batch_id"], "left_semi")
+            self.target.append_batches(clean_sales(rows).table.select(*SALES_COLUMNS), batches=batches)
         return self.commits()
 
 
@@ -283,9 +283,11 @@ def shared_sales_load(spark: SparkSession, folder: str, root: str, stream_from:
     refresh. Started again after a stop, it ends with the same table."""
     raw = read_raw(spark, folder, "billing_raw")
     load = IncrementalSalesLoad(spark, root)
-    load.run(raw, landed_before=stream_from)
+    # Counted once for the batch load and the refresh.
+    landed = TableStore(spark, root).replace(batch_sizes(raw), "landed")
+    load.run(raw, landed_before=stream_from, landed=landed)
     run_clean_sales(spark, folder, root, f"{root}/stream-progress")
-    load.target.refresh(clean_sales(raw).table.select(*SALES_COLUMNS))
+    load.target.refresh(clean_sales(raw).table.select(*SALES_COLUMNS), batches=landed)
     appended = load.target.appended().select("batch_id", "writer", F.col("rows").alias("appended_rows"))
     now = load.target.read().groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
     return join_on_keys(appended, now, ["batch_id"], "left").select("batch_id", "writer", "appended_rows", "rows")

@@ -24,6 +24,14 @@ RECORD = (
 )
 
 
+def batch_sizes(sales: DataFrame) -> DataFrame:
+    """One row per landing batch in ``sales``: batch_id, the first and the last (loaded_at)
+    time its rows landed, and rows."""
+    return sales.groupBy("batch_id").agg(
+        F.min("loaded_at").alias("first"), F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("rows")
+    )
+
+
 class SalesTable:
     """The table under ``root``, whose rows have ``schema`` (as in SQL) with batch_id and loaded_at."""
 
@@ -83,15 +91,19 @@ class SalesTable:
         data = self.spark.read.schema(f"{self.schema}, commit string").option("basePath", f"{self.root}/data").parquet(
             *[f"{self.root}/data/commit={n}" for n in names]
         )
+        if len(names) == 1:  # after a refresh, say: all batches of a lone commit are its own
+            return data.drop("commit")
         valid = self._owned(self._records(names)).select("batch_id", "commit")
         return join_on_keys(data, valid, ["batch_id", "commit"], "left_semi").drop("commit")
 
-    def _commit(self, rows: DataFrame, writer: str, owner: str | None = None, replaced: list[str] | None = None, key: str = "") -> None:
+    def _commit(self, rows: DataFrame, writer: str, owner: str | None = None, replaced: list[str] | None = None, key: str = "",
+                batches: DataFrame | None = None) -> None:
         name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{key}-{writer}"
         rows.write.mode("errorifexists").parquet(f"{self.root}/data/commit={name}")
-        written = self.spark.read.schema(self.schema).parquet(f"{self.root}/data/commit={name}")
-        record = written.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("rows")).select(
-            "*", F.lit(name).alias("commit"), F.lit(owner or name).alias("owner"), F.lit(writer).alias("writer"),
+        if batches is None:
+            batches = batch_sizes(self.spark.read.schema(self.schema).parquet(f"{self.root}/data/commit={name}"))
+        record = batches.select(
+            "batch_id", "loaded_at", "rows", F.lit(name).alias("commit"), F.lit(owner or name).alias("owner"), F.lit(writer).alias("writer"),
             F.lit(None).cast("string").alias("replaced"),
         )
         if replaced:
@@ -99,9 +111,10 @@ class SalesTable:
             record = record.unionByName(self.spark.createDataFrame(empty, RECORD))
         record.write.mode("errorifexists").parquet(f"{self.root}/log/{name}")
 
-    def append_batches(self, rows: DataFrame, writer: str = "batch_load") -> None:
-        """Append whole batches in one commit."""
-        self._commit(rows, writer)
+    def append_batches(self, rows: DataFrame, writer: str = "batch_load", batches: DataFrame | None = None) -> None:
+        """Append whole batches in one commit. ``batches`` are the :func:`batch_sizes` of
+        ``rows``, if known; else the written rows are read again for them."""
+        self._commit(rows, writer, batches=batches)
 
     def append_epoch(self, rows: DataFrame, stream: str, epoch: int, writer: str = "stream") -> None:
         """Append a stream's micro-batch without the batches that others have brought.
@@ -113,6 +126,6 @@ class SalesTable:
         others = self._owned(self._records(self._current())).where(F.col("owner") != stream).select("batch_id").distinct()
         self._commit(join_on_keys(rows, others, ["batch_id"], "left_anti"), writer, owner=stream, key=key)
 
-    def refresh(self, rows: DataFrame) -> None:
-        """Replace the table's content by ``rows``."""
-        self._commit(rows, "refresh", replaced=self._committed())
+    def refresh(self, rows: DataFrame, batches: DataFrame | None = None) -> None:
+        """Replace the table's content by ``rows``; ``batches`` as for :meth:`append_batches`."""
+        self._commit(rows, "refresh", replaced=self._committed(), batches=batches)

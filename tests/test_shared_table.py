@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quintet.plans import approx, loads, row_ids
 from quintet.plans.sales import SALES_COLUMNS, SALES_SCHEMA, clean_sales
+from quintet.sources import sales_table
 from quintet.sources.sales_table import SalesTable
 from quintet.sources.tables import read_raw
 from quintet.streaming.sales_stream import run_clean_sales
@@ -33,6 +34,17 @@ def test_three_writers_end_with_every_sale_once(spark, sf0001, raw, scratch_dir)
     assert sorted(again) == sorted(out)
 
 
+def test_batches_are_counted_once(spark, sf0001, raw, scratch_dir, monkeypatch):
+    counted, sizes = [], sales_table.batch_sizes
+    monkeypatch.setattr(sales_table, "batch_sizes", lambda rows: counted.append(rows) or sizes(rows))
+    loads.shared_sales_load(spark, sf0001, f"{scratch_dir}/t")
+    assert len(counted) == 1  # what the stream wrote
+    table = SalesTable(spark, f"{scratch_dir}/t", SALES_SCHEMA)
+    assert multiset(table.batches().select("batch_id", "loaded_at", "rows")) == multiset(sizes(raw).select("batch_id", "loaded_at", "rows"))
+    assert "Join" not in table.read()._jdf.queryExecution().executedPlan().toString()
+    assert multiset(table.read()) == multiset(clean_sales(raw).table.select(*SALES_COLUMNS))
+
+
 def test_a_stop_in_any_write_loses_and_doubles_nothing(spark, sf0001, raw, scratch_dir, monkeypatch):
     load = loads.IncrementalSalesLoad(spark, f"{scratch_dir}/t", batches_per_commit=400)
     expected = multiset(clean_sales(raw).table)
